@@ -162,8 +162,32 @@ def reading_cadence(readings: DataFrame, keys: Sequence[str] = ("station",)) ->
                     F.col("min_interval_s").cast("bigint")))
 
 
-def most_frequent(combos: DataFrame, key: str, column: str, weight: str = "_n") -> DataFrame:
-    """Per key the most frequent non-null value of ``column`` (ties: the smallest)."""
-    counts = combos.where(F.col(column).isNotNull()).groupBy(key, column).agg(F.sum(weight).alias("_w"))
-    best = F.min(F.struct((-F.col("_w")).alias("_neg"), F.col(column).alias("v"))).alias("_b")
-    return counts.groupBy(key).agg(best).select(key, F.col("_b.v").alias(column))
+def station_catalog(parsed: DataFrame, attributes: Sequence[str], key: str = "location") -> DataFrame:
+    """Per key: the most frequent non-null value of each attribute (ties: the smallest), time span, line count.
+
+    ``parsed`` has the key, ``ts`` and the attributes (strings or doubles).
+    The first aggregation collapses lines to the few distinct attribute
+    combinations of each key; those are stacked into (attribute, value) rows
+    and voted on in two further small aggregations.
+    """
+    combos = (parsed.groupBy(key, *attributes)
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last")))
+    types = dict(parsed.dtypes)
+    slots = []
+    for a in attributes:
+        text = F.col(a) if types[a] == "string" else F.lit(None).cast("string")
+        number = F.col(a).cast("double") if types[a] != "string" else F.lit(None).cast("double")
+        slots.append(F.struct(F.lit(a).alias("k"), text.alias("s"), number.alias("d")))
+    stacked = combos.select(key, "_n", "_first", "_last", F.explode(F.array(*slots)).alias("e"))
+    votes = (stacked.groupBy(key, F.col("e.k").alias("k"), F.col("e.s").alias("s"), F.col("e.d").alias("d"))
+             .agg(F.sum("_n").alias("_w"), F.min("_first").alias("_first"), F.max("_last").alias("_last")))
+    first_attr = attributes[0]
+    aggs = [F.sum(F.when(F.col("k") == first_attr, F.col("_w"))).alias("n_lines"),
+            F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts")]
+    for a in attributes:
+        v = "s" if types[a] == "string" else "d"
+        pick = F.when((F.col("k") == a) & F.col(v).isNotNull(), F.struct((-F.col("_w")).alias("_neg"), F.col(v).alias("v")))
+        aggs.append(F.min(pick).alias(f"_{a}"))
+    out = votes.groupBy(key).agg(*aggs)
+    return out.select(key, *[F.col(f"_{a}.v").cast(types[a]).alias(a) for a in attributes],
+                      "first_ts", "last_ts", F.col("n_lines").cast("bigint").alias("n_lines"))

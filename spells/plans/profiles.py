@@ -75,22 +75,20 @@ def reading_cadence(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per station: most frequent name and position, first and last reading time, line count.
 
-    Lines are first counted per distinct (station, name, position) combination,
-    of which a station has only a few, so the rest works on small data.
+    Lines are counted per distinct (station, name, position) combination, of
+    which a station has only a few; the combinations are then stacked into one
+    row per attribute value and voted on, so the raw lines are read once.
     """
     lines = OBS.data_lines(obs_lines(spark, data_dir))
-    attrs = ["name", "latitude", "longitude", "altitude"]
     parsed = lines.select(
         OBS.field_value(field_by_name("location"), False).alias("location"),
         OBS.field_value(field_by_name("dtg"), False).alias("ts"),
-        *[OBS.field_value(field_by_name(a), False).alias(a) for a in attrs]).where(F.col("ts").isNotNull())
-    combos = (parsed.groupBy("location", *attrs)
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("ts").alias("_first"), F.max("ts").alias("_last")))
-    out = combos.groupBy("location").agg(F.min("_first").alias("first_ts"), F.max("_last").alias("last_ts"),
-                                         F.sum("_n").alias("n_lines"))
-    for a in attrs:
-        out = out.join(Q.most_frequent(combos, "location", a), "location", "left")
-    return out.select("location", *attrs, "first_ts", "last_ts", "n_lines")
+        *[OBS.field_value(field_by_name(a), False).alias(a) for a in CATALOG_ATTRIBUTES]
+    ).where(F.col("ts").isNotNull())
+    return Q.station_catalog(parsed, CATALOG_ATTRIBUTES)
+
+
+CATALOG_ATTRIBUTES = ["name", "latitude", "longitude", "altitude"]
 
 
 def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
