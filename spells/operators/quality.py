@@ -141,13 +141,18 @@ def reading_cadence(readings: DataFrame, keys: Sequence[str] = ("station",)) ->
     Intervals between neighbours are taken inside each day (a window over one
     key-day) and across day boundaries (a window over one row per key-day), so
     a station sending a reading every few seconds never lands in one task.
+    One window pass gives each timestamp its predecessor and each day its
+    first and last timestamp; every later step reads that same frame.
     """
     ts = readings.select(*keys, "ts").distinct().withColumn("_day", F.to_date("ts"))
     in_day = Window.partitionBy(*keys, "_day").orderBy("ts")
-    inner = (ts.withColumn("interval", _seconds_between(F.lag("ts").over(in_day), F.col("ts")))
-             .where(F.col("interval").isNotNull()).select(*keys, "interval"))
-    days = ts.groupBy(*keys, "_day").agg(F.min("ts").alias("_first"), F.max("ts").alias("_last"),
-                                         F.count(F.lit(1)).alias("_n"))
+    whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    stepped = (ts.withColumn("_prev", F.lag("ts").over(in_day))
+               .withColumn("_last", F.max("ts").over(whole_day))
+               .withColumn("_n", F.count(F.lit(1)).over(whole_day)))
+    inner = (stepped.where(F.col("_prev").isNotNull())
+             .select(*keys, _seconds_between(F.col("_prev"), F.col("ts")).alias("interval")))
+    days = stepped.where(F.col("_prev").isNull()).select(*keys, "_day", F.col("ts").alias("_first"), "_last", "_n")
     across_w = Window.partitionBy(*keys).orderBy("_day")
     across = (days.withColumn("interval", _seconds_between(F.lag("_last").over(across_w), F.col("_first")))
               .where(F.col("interval").isNotNull()).select(*keys, "interval"))
