@@ -86,7 +86,8 @@ class MonthlyWaves:
 
     - ``waves/batch=YYYY-MM``: waves found or grown in that batch, open ones included once they qualify;
     - ``carry/batch=YYYY-MM``: runs still open on the batch's last day, qualified or not;
-    - ``progress/batch=YYYY-MM``: the marker written last, so a batch counts as done only when complete.
+    - ``progress/upto=YYYY-MM``: the batch ids a run completed, written last, so a batch counts as done
+      only when all its outputs are complete.
 
     ``process`` runs one batch from its own rows and the previous carry;
     ``backfill`` produces the same per-batch folders for many months in one
@@ -122,7 +123,7 @@ class MonthlyWaves:
 
     def completed(self) -> list[str]:
         """Batch ids whose outputs are complete, ascending (one small row per month)."""
-        rows = self._read("progress", "done boolean, batch string").select("batch").distinct().collect()
+        rows = self._read("progress", "batch string, upto string").select("batch").distinct().collect()
         return sorted(r.batch for r in rows)
 
     # -- processing ------------------------------------------------------------------------
@@ -145,8 +146,8 @@ class MonthlyWaves:
         merged.where(R.qualifies(self.rule)).select(*cols).write.mode("overwrite").parquet(self._path("waves", batch))
         (merged.where(F.col("to_date") == F.last_day(first)).select(*cols)
          .write.mode("overwrite").parquet(self._path("carry", batch)))
-        self.spark.createDataFrame([(True,)], "done boolean").write.mode("overwrite").parquet(
-            self._path("progress", batch))
+        self.spark.createDataFrame([(batch,)], "batch string").write.mode("overwrite").parquet(
+            f"{self._path('progress')}/upto={batch}")
 
     def backfill(self, daily: DataFrame) -> None:
         """Process every month of ``daily`` after the last completed batch, in one job per output.
@@ -184,9 +185,10 @@ class MonthlyWaves:
          .option("partitionOverwriteMode", "dynamic").parquet(self._path("waves")))
         (state.where(F.col("to_date") == F.last_day("to_date")).write.partitionBy("batch").mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").parquet(self._path("carry")))
-        (days.select(month_label(F.col("date")).alias("batch")).distinct().withColumn("done", F.lit(True))
-         .write.partitionBy("batch").mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .parquet(self._path("progress")))
+        batches = days.select(month_label(F.col("date")).alias("batch")).distinct()
+        last = batches.agg(F.max("batch").alias("m")).collect()[0].m
+        if last is not None:
+            batches.coalesce(1).write.mode("overwrite").parquet(f"{self._path('progress')}/upto={last}")
 
     def waves(self, daily_schema) -> DataFrame:
         """The wave table after the last completed batch: the latest batch's version of each start date."""

@@ -43,6 +43,12 @@ SELECT series_id, station, CAST(try_strptime(arg_min(date_text, pos), '%Y-%m-%d'
 FROM runs GROUP BY series_id, station, run
 HAVING count(*) >= 5 AND count(CASE WHEN t >= 30.0 THEN 1 END) >= 3"""
 
+REJECTED_SERIES_SQL = """SELECT series_id, CASE WHEN dates IS NULL THEN 'null_dates'
+                          WHEN temperatures IS NULL THEN 'null_temperatures'
+                          ELSE 'unequal_lengths' END AS reason
+FROM series_arrays
+WHERE dates IS NULL OR temperatures IS NULL OR len(dates) <> len(temperatures)"""
+
 SERIES_ARRAY_CHECKS_SQL = """WITH p AS (
   SELECT series_id, dates, temperatures,
          list_transform(dates, lambda x: CASE WHEN regexp_full_match(x, '[0-9]{4}-[0-9]{2}-[0-9]{2}')

@@ -135,20 +135,22 @@ def waves_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 def waves_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly batches with the open run carried over; equals a full recompute.
 
-    The daily table is staged by month so each batch reads only its own
-    partition.  History up to the last month is backfilled in one job, the
-    last month then runs as an ordinary monthly batch on top of it.
+    The history before the newest month is backfilled from the daily table in
+    one job; the newest month then arrives as its own partition and runs as an
+    ordinary monthly batch that reads only that partition and the carried runs.
     """
     root = new_run_dir(spark, "waves_carry_over")
-    days = _values(spark, data_dir).withColumn("month", month_label(F.col("date")))
-    days.write.partitionBy("month").parquet(f"{root}/daily")
-    staged = spark.read.parquet(f"{root}/daily")
-    months = sorted(r.month for r in staged.select("month").distinct().collect())
+    days = _values(spark, data_dir)
     proc = INC.MonthlyWaves(spark, f"{root}/state", HEAT)
-    if months:
-        proc.backfill(staged.where(F.col("month") < F.lit(months[-1])).drop("month"))
-        proc.process(staged.where(F.col("month") == F.lit(months[-1])).drop("month"), months[-1])
-    return proc.waves(staged.drop("month").schema)
+    newest = days.agg(F.max("date").alias("d")).collect()[0].d
+    if newest is None:
+        return proc.waves(days.schema)
+    last = newest.strftime("%Y-%m")
+    proc.backfill(days.where(month_label(F.col("date")) < F.lit(last)))
+    incoming = f"{root}/incoming/month={last}"
+    days.where(month_label(F.col("date")) == F.lit(last)).write.parquet(incoming)
+    proc.process(spark.read.schema(days.schema).parquet(incoming), last)
+    return proc.waves(days.schema)
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:

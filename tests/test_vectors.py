@@ -32,7 +32,7 @@ DROP_LEADING = {
 
 
 @pytest.mark.parametrize("name", sorted(VECTORS))
-def test_reference_vectors(spark, name):
+def test_published_vectors(spark, name):
     values, expected = VECTORS[name]
     df = spark.createDataFrame(series(values), DAILY)
     assert rows_of(detect(df, HEAT), WAVE_COLS) == sorted(expected)
