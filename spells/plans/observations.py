@@ -16,7 +16,8 @@ from spells.operators import runs as R
 from spells.operators.daily import daily_extremes as _daily_extremes
 from spells.operators.daily import daily_max as _daily_max
 from spells.operators.waves import all_runs, waves_from_readings
-from spells.plans.sql import DATA_LINES_SQL, READINGS_SQL, number_sql, ts_sql, field_sql, waves_sql, with_readings
+from spells.functions.layout import OBSERVATION_LAYOUT
+from spells.plans.sql import DATA_LINES_SQL, DECIMAL_RE, READINGS_SQL, field_sql, number_sql, ts_sql, waves_sql, with_readings
 from spells.rules import COLD, HEAT
 from spells.session import read_table
 from spells.sources import observations as OBS
@@ -135,6 +136,18 @@ PARSE_OBSERVATIONS_SQL = "SELECT * FROM (SELECT file_name, " + ",\n  ".join(
         "t_dewp_sea_10", "t_dryb_sea_10", "tn_dryb_10", "t_wetb_10", "tx_dryb_10", "u_10", "u_sea_10")]
 ) + f"\nFROM ({DATA_LINES_SQL})) WHERE dtg IS NOT NULL"
 
+_BAD_NUMBER = " OR ".join(
+    f"({field_sql(f.name)} <> '' AND NOT regexp_full_match({field_sql(f.name)}, {DECIMAL_RE}) "
+    f"AND lower({field_sql(f.name)}) <> 'nan')"
+    for f in OBSERVATION_LAYOUT if f.kind == "double")
+
+BAD_LINES_SQL = f"""SELECT * FROM (
+  SELECT file_name, value,
+         CASE WHEN {ts_sql(field_sql('dtg'))} IS NULL THEN 'bad_timestamp'
+              WHEN length(regexp_replace(value, '\\r$', '')) < 329 THEN 'short_line'
+              WHEN {_BAD_NUMBER} THEN 'bad_number' END AS reason
+  FROM ({DATA_LINES_SQL})) WHERE reason IS NOT NULL"""
+
 PARSE_READINGS_SQL = with_readings(
     "SELECT CAST(ts AS DATE) AS date, station AS location, max_temperature FROM readings")
 
