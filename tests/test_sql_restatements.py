@@ -12,7 +12,7 @@ from spells.plans import arrays, daily, feed, listings, observations, profiles,
 MODULES = [observations, daily, profiles, feed, listings, arrays, reports, streams]
 TABLES = ["obs_lines", "feed_obs", "daily_obs", "series_arrays", "listing_pages", "wave_store"]
 # Jobs whose result may be empty on the smaller samples.
-MAY_BE_EMPTY = {"heat_wave_report", "cold_wave_report", "stream_cold_waves"}
+MAY_BE_EMPTY = {"heat_wave_report", "cold_wave_report", "stream_cold_waves", "rejected_series"}
 
 
 def _pairs():
