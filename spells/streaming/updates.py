@@ -76,12 +76,13 @@ def make_updater(rule: SpellRule = HEAT):
         station = key[0]
         st = json.loads(state.get[0]) if state.exists else {"pending": {}, "run": None}
         pending: dict = st["pending"]
-        for pdf in batches:
-            for date, mx, mn in zip(pdf["date"], pdf["max_temperature"], pdf["min_temperature"]):
+        for pdf in batches:  # Arrow batches of the group, folded one at a time: memory grows with days, not rows
+            per_day = pdf.groupby("date").agg(mx=("max_temperature", "max"), mn=("min_temperature", "min"))
+            for date, mx, mn in zip(per_day.index, per_day["mx"], per_day["mn"]):
                 d = pending.setdefault(str(date), {"max": None, "min": None})
-                if mx is not None and not pd.isna(mx):
+                if not pd.isna(mx):
                     d["max"] = float(mx) if d["max"] is None else max(d["max"], float(mx))
-                if mn is not None and not pd.isna(mn):
+                if not pd.isna(mn):
                     d["min"] = float(mn) if d["min"] is None else min(d["min"], float(mn))
         wm = state.getCurrentWatermarkMs()
         final_before = EPOCH + dt.timedelta(days=max(wm, 0) // DAY_MS)  # days before this one are complete
