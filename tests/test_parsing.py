@@ -147,3 +147,21 @@ def test_listing_status_and_manifest(spark):
     assert man["TENMIN_OBS_L2_201601010010.nc"].last_modified is None
     nxt = L.next_files(pages, "TENMIN_OBS_L2_201601010000.nc", 10).collect()
     assert [(r.filename, r.rank) for r in nxt] == [("TENMIN_OBS_L2_201601010010.nc", 1)]
+
+
+def test_text_files_to_readings_and_landing_manifest(spark, scratch):
+    import os
+
+    from spells.sources.landing import files_after, landed_files
+    from spells.sources.observations import read_observation_files
+
+    os.makedirs(f"{scratch}/in")
+    for name, ts in (("tot_201907_000.txt", "2019-07-01 00:00:00"), ("tot_201908_000.txt", "2019-08-01 00:00:00")):
+        with open(f"{scratch}/in/{name}", "w", encoding="utf-8") as fh:
+            fh.write("# header\n" + line(ts=ts) + ",extra,columns\n")
+    lines = read_observation_files(spark, f"{scratch}/in/tot_*.txt", first_field_only=True)
+    got = sorted((r.file_name, r.ts.month) for r in readings(lines, keep_file=True).collect())
+    assert got == [("tot_201907_000.txt", 7), ("tot_201908_000.txt", 8)]
+    files = landed_files(spark, f"{scratch}/in", "tot_*.txt")
+    assert [r.filename for r in files_after(files, "tot_201907_000.txt").collect()] == ["tot_201908_000.txt"]
+    assert all(r.size > 0 for r in files.collect())
