@@ -107,6 +107,18 @@ def heat_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return all_runs(_summer_days(spark, data_dir), HEAT)
 
 
+def cold_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every run of ice days (daily maximum below 0.0), qualified as a cold wave or not."""
+    days = _daily_extremes(_readings(spark, data_dir)).where(F.col("max_temperature").isNotNull())
+    return all_runs(days, COLD)
+
+
+def bad_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file and reason, how many lines the quarantine holds."""
+    return (OBS.bad_lines(obs_lines(spark, data_dir)).groupBy("file_name", "reason")
+            .agg(F.count(F.lit(1)).alias("n_lines")))
+
+
 def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's heat waves straight from the observation lines, in one plan."""
     return waves_from_readings(_readings(spark, data_dir), HEAT)
@@ -209,6 +221,18 @@ SELECT station, min(date) AS from_date, max(date) AS to_date, count(*) AS durati
        count(*) >= 5 AND count(CASE WHEN max_temperature >= 30.0 THEN 1 END) >= 3 AS is_wave
 FROM r GROUP BY station, run""")
 
+COLD_RUNS_SQL = with_readings(
+    """, daily AS (SELECT station, CAST(ts AS DATE) AS date, max(max_temperature) AS tx, min(min_temperature) AS tn
+               FROM readings GROUP BY 1, 2),
+ice AS (SELECT * FROM daily WHERE tx < 0.0),
+r AS (SELECT *, date - CAST(row_number() OVER (PARTITION BY station ORDER BY date) AS INTEGER) AS run FROM ice)
+SELECT station, min(date) AS from_date, max(date) AS to_date, count(*) AS duration_in_days,
+       count(CASE WHEN tn < -10.0 THEN 1 END) AS number_severe_frost_days, min(tn) AS min_temperature,
+       count(*) >= 5 AND count(CASE WHEN tn < -10.0 THEN 1 END) >= 3 AS is_wave
+FROM r GROUP BY station, run""")
+
+BAD_LINE_SUMMARY_SQL = f"SELECT file_name, reason, count(*) AS n_lines FROM ({BAD_LINES_SQL}) GROUP BY 1, 2"
+
 HEAT_WAVES_SQL = with_readings(", " + waves_sql(
     "SELECT station, CAST(ts AS DATE) AS date, max(max_temperature) AS tx FROM readings GROUP BY 1, 2",
     "tx >= 25.0", "tx >= 30.0", "max(tx)", "number_tropical_days", "max_temperature"))
