@@ -8,6 +8,6 @@ from Spark's own column expressions, joins, aggregations and windows, so Catalys
 plans it and it scales with the cluster.
 """
 
-from spells.rules import COLD, HEAT, SpellRule, Test
+from spells.rules import COLD, HEAT, SpellRule, Condition
 
-__all__ = ["COLD", "HEAT", "SpellRule", "Test"]
+__all__ = ["COLD", "HEAT", "SpellRule", "Condition"]

@@ -11,7 +11,7 @@ from spells.operators import store as ST
 from spells.operators.daily import daily_values, reduce_daily_table
 from spells.operators.waves import detect, detect_partitioned, validate_daily, wave_days as _wave_days
 from spells.plans.sql import DAILY_VALUES_SQL, HEAT_DAILY_SQL, waves_sql
-from spells.rules import COLD, HEAT, SpellRule, Test
+from spells.rules import COLD, HEAT, SpellRule, Condition
 from spells.session import new_run_dir, read_table
 
 
@@ -29,7 +29,7 @@ def daily_obs_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _flags(days: DataFrame) -> list:
-    def flag(test: Test):
+    def flag(test: Condition):
         return F.coalesce(test.expr(), F.lit(False))
     return [flag(HEAT.member).alias("is_summer_day"), flag(HEAT.severe).alias("is_tropical_day"),
             flag(COLD.member).alias("is_ice_day"), flag(COLD.severe).alias("is_severe_frost_day")]

@@ -21,7 +21,7 @@ _OPS = {
 
 
 @dataclass(frozen=True)
-class Test:
+class Condition:
     """``column op threshold`` on a daily value; a null value never passes."""
 
     column: str
@@ -48,8 +48,8 @@ class SpellRule:
     """
 
     kind: str
-    member: Test
-    severe: Test
+    member: Condition
+    severe: Condition
     min_days: int = 5
     min_severe: int = 3
     peak: str = "max"
@@ -70,7 +70,7 @@ class SpellRule:
     def columns(self) -> set[str]:
         return {self.member.column, self.severe.column, self.peak_column}
 
-    def reading_prefilter(self) -> Test | None:
+    def reading_prefilter(self) -> Condition | None:
         """A filter on single readings that keeps every member day's result intact.
 
         When members are days whose maximum reaches a threshold and nothing else
@@ -94,8 +94,8 @@ class SpellRule:
 # The heat-wave definition: 5+ days with a maximum of 25.0 or more, 3+ of them 30.0 or more.
 HEAT = SpellRule(
     kind="heat",
-    member=Test("max_temperature", ">=", 25.0),
-    severe=Test("max_temperature", ">=", 30.0),
+    member=Condition("max_temperature", ">=", 25.0),
+    severe=Condition("max_temperature", ">=", 30.0),
     min_days=5,
     min_severe=3,
     peak="max",
@@ -107,8 +107,8 @@ HEAT = SpellRule(
 # The cold-wave definition: 5+ ice days (maximum below 0.0), 3+ of them with a minimum below -10.0.
 COLD = SpellRule(
     kind="cold",
-    member=Test("max_temperature", "<", 0.0),
-    severe=Test("min_temperature", "<", -10.0),
+    member=Condition("max_temperature", "<", 0.0),
+    severe=Condition("min_temperature", "<", -10.0),
     min_days=5,
     min_severe=3,
     peak="min",
