@@ -86,6 +86,23 @@ class SpellRule:
                 return m
         return None
 
+    @staticmethod
+    def of(member: tuple[str, str, float], severe: tuple[str, str, float], min_days: int = 5, min_severe: int = 3,
+           peak: tuple[str, str] = ("max", "max"), kind: str = "spell") -> "SpellRule":
+        """A rule from plain parameters: tests as (``'max'`` or ``'min'``, comparison, threshold), and the peak
+        as (``'max'`` or ``'min'`` aggregate, ``'max'`` or ``'min'`` daily value).
+
+        ``SpellRule.of(("max", "<", 0.0), ("min", "<", -10.0), peak=("min", "min"))`` is the cold rule.
+        """
+        def column(side: str) -> str:
+            if side not in ("max", "min"):
+                raise ValueError(f"a test reads the daily 'max' or 'min', got {side!r}")
+            return f"{side}_temperature"
+
+        return SpellRule(kind, Condition(column(member[0]), member[1], member[2]),
+                         Condition(column(severe[0]), severe[1], severe[2]), min_days, min_severe,
+                         peak[0], column(peak[1]), "number_severe_days", "peak_temperature")
+
     def renamed(self, severe_name: str, peak_name: str) -> "SpellRule":
         return SpellRule(self.kind, self.member, self.severe, self.min_days, self.min_severe,
                          self.peak, self.peak_column, severe_name, peak_name)

@@ -174,3 +174,25 @@ def test_array_nan_and_null_break_runs(spark):
     v = [31.0, 31.0, float("nan"), 31.0, 26.0, 26.0, None, 31.0, 31.0]
     df = spark.createDataFrame([(1, "S", _dates(len(v)), v)], ARRAYS)
     assert waves_from_arrays(df).count() == 0
+
+
+def test_rule_from_parameters_equals_presets(spark):
+    from spells.rules import SpellRule
+
+    cold = SpellRule.of(("max", "<", 0.0), ("min", "<", -10.0), peak=("min", "min"))
+    assert (cold.member, cold.severe, cold.peak, cold.peak_column) == (COLD.member, COLD.severe, "min",
+                                                                       "min_temperature")
+    heat = SpellRule.of(("max", ">=", 25.0), ("max", ">=", 30.0))
+    assert (heat.member, heat.severe, heat.peak_column) == (HEAT.member, HEAT.severe, "max_temperature")
+    with pytest.raises(ValueError):
+        SpellRule.of(("mean", ">=", 1.0), ("max", ">=", 2.0))
+
+
+def test_drop_missing_and_cursor(spark):
+    from spells.operators.readings import drop_missing
+    from spells.sources.listings import cursor_for
+
+    df = spark.createDataFrame([("S", 1.0), ("S", None), ("S", float("nan"))], "station string, max_temperature double")
+    assert drop_missing(df).count() == 1
+    c = spark.createDataFrame([(dt.date(2016, 1, 1),)], "d date").select(cursor_for("TENMIN_OBS_L2_", F.col("d")).alias("c"))
+    assert c.collect()[0].c == "TENMIN_OBS_L2_20160101"
