@@ -7,6 +7,7 @@ table after each month equals a full recompute over all data up to it.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -82,17 +83,22 @@ def rolling_pairs(daily: DataFrame, rule: SpellRule = HEAT, keys: Sequence[str]
 class MonthlyWaves:
     """Wave detection month by month with the open run carried between batches.
 
-    Layout below ``root`` (one folder per batch, so a replay rewrites only its own):
+    Storage below ``root`` is append-only; every run of a batch writes a new
+    attempt folder and nothing is ever deleted or overwritten:
 
-    - ``waves/batch=YYYY-MM``: waves found or grown in that batch, open ones included once they qualify;
-    - ``carry/batch=YYYY-MM``: runs still open on the batch's last day, qualified or not;
-    - ``progress/upto=YYYY-MM``: the batch ids a run completed, written last, so a batch counts as done
-      only when all its outputs are complete.
+    - ``waves/attempt=A/batch=YYYY-MM``: waves found or grown in that batch, open ones once they qualify;
+    - ``carry/attempt=A/batch=YYYY-MM``: runs still open on the batch's last day, qualified or not;
+    - ``progress/attempt=A``: the batch ids attempt A completed, written last.
+
+    Readers only see attempts recorded in ``progress``, so a batch counts as
+    done only when all its outputs are complete, and an attempt that failed
+    half-way is invisible.  A replayed batch writes a second, identical
+    attempt; readers collapse identical rows, so it changes nothing.
 
     ``process`` runs one batch from its own rows and the previous carry;
-    ``backfill`` produces the same per-batch folders for many months in one
-    job, for history.  ``waves`` reads the table after the last completed
-    batch: per start date, the version of the latest batch.
+    ``backfill`` writes the same per-batch outputs for many months in one job,
+    for history.  ``waves`` reads the table after the last completed batch:
+    per start date, the version of the latest batch.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: SpellRule = HEAT, keys: Sequence[str] = ("station",)):
@@ -103,15 +109,15 @@ class MonthlyWaves:
         shared_root(spark)  # makes sure checkpoint() has its shared folder
 
     # -- storage ---------------------------------------------------------------------------
-    def _path(self, part: str, batch: str | None = None) -> str:
-        return f"{self.root}/{part}" + (f"/batch={batch}" if batch else "")
+    def _path(self, part: str) -> str:
+        return f"{self.root}/{part}"
 
     def _schema(self, daily_schema) -> str:
         types = {f.name: f.dataType.simpleString() for f in daily_schema.fields}
         key_types = ", ".join(f"{k} {types[k]}" for k in self.keys)
         r = self.rule
         return (f"{key_types}, from_date date, to_date date, duration_in_days bigint, "
-                f"{r.severe_name} bigint, {r.peak_name} double, batch string")
+                f"{r.severe_name} bigint, {r.peak_name} double, attempt string, batch string")
 
     def _read(self, part: str, schema: str) -> DataFrame:
         try:
@@ -121,33 +127,50 @@ class MonthlyWaves:
                 return self.spark.createDataFrame([], schema)
             raise
 
+    def _progress(self) -> DataFrame:
+        return self._read("progress", "batch string, attempt string")
+
+    def _committed(self, part: str, schema: str) -> DataFrame:
+        """Rows of attempts whose batch is recorded as complete; identical attempts collapse."""
+        rows = self._read(part, schema).join(self._progress(), ["attempt", "batch"], "left_semi")
+        return rows.drop("attempt").distinct()
+
     def completed(self) -> list[str]:
         """Batch ids whose outputs are complete, ascending (one small row per month)."""
-        rows = self._read("progress", "batch string, upto string").select("batch").distinct().collect()
+        rows = self._progress().select("batch").distinct().collect()
         return sorted(r.batch for r in rows)
 
+    @staticmethod
+    def _attempt() -> str:
+        return uuid.uuid4().hex
+
     # -- processing ------------------------------------------------------------------------
     def _fragments(self, days: DataFrame) -> DataFrame:
         members = member_days(days, self.rule).withColumn("batch", month_label(F.col("date")))
         return R.summarise_runs(members, self.rule, self.keys, extra_keys=["batch"])
 
+    def _carry_before(self, schema: str, done: list[str]) -> DataFrame:
+        carry = self._committed("carry", schema)
+        return carry.where(F.col("batch") == F.lit(done[-1])) if done else carry.limit(0)
+
     def process(self, daily_month: DataFrame, batch: str) -> None:
         """Process month ``batch`` ('yyyy-MM') from its own daily rows and the carried runs."""
         schema = self._schema(daily_month.schema)
         done = [b for b in self.completed() if b < batch]
-        carry = self._read("carry", schema)
-        carry = carry.where(F.col("batch") == F.lit(done[-1])) if done else carry.limit(0)
+        carry = self._carry_before(schema, done)
         days = daily_month.where(month_label(F.col("date")) == F.lit(batch))
         frags = self._fragments(days)
         merged = R.merge_fragments(frags.drop("batch").unionByName(carry.drop("batch")), self.rule, self.keys)
         first = F.to_date(F.lit(batch + "-01"))
         merged = merged.where(F.col("to_date") >= first)
         cols = wave_columns(self.rule, self.keys)
-        merged.where(R.qualifies(self.rule)).select(*cols).write.mode("overwrite").parquet(self._path("waves", batch))
-        (merged.where(F.col("to_date") == F.last_day(first)).select(*cols)
-         .write.mode("overwrite").parquet(self._path("carry", batch)))
-        self.spark.createDataFrame([(batch,)], "batch string").write.mode("overwrite").parquet(
-            f"{self._path('progress')}/upto={batch}")
+        attempt = self._attempt()
+        merged.where(R.qualifies(self.rule)).select(*cols).write.parquet(
+            f"{self._path('waves')}/attempt={attempt}/batch={batch}")
+        merged.where(F.col("to_date") == F.last_day(first)).select(*cols).write.parquet(
+            f"{self._path('carry')}/attempt={attempt}/batch={batch}")
+        self.spark.createDataFrame([(batch,)], "batch string").write.parquet(
+            f"{self._path('progress')}/attempt={attempt}")
 
     def backfill(self, daily: DataFrame) -> None:
         """Process every month of ``daily`` after the last completed batch, in one job per output.
@@ -160,8 +183,7 @@ class MonthlyWaves:
         done = self.completed()
         days = daily if not done else daily.where(month_label(F.col("date")) > F.lit(done[-1]))
         frags = self._fragments(days)
-        carry = self._read("carry", schema)
-        carry = carry.where(F.col("batch") == F.lit(done[-1])) if done else carry.limit(0)
+        carry = self._carry_before(schema, done)
         r = self.rule
         allf = frags.unionByName(carry.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
         w = R.series_window(self.keys, "from_date")
@@ -181,19 +203,17 @@ class MonthlyWaves:
                          F.col("_days").alias("duration_in_days"), F.col("_severe").alias(r.severe_name),
                          F.col("_peak").alias(r.peak_name), "batch"))
         state = state.checkpoint(eager=True)
-        (state.where(R.qualifies(r)).write.partitionBy("batch").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(self._path("waves")))
-        (state.where(F.col("to_date") == F.last_day("to_date")).write.partitionBy("batch").mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").parquet(self._path("carry")))
+        attempt = self._attempt()
+        state.where(R.qualifies(r)).write.partitionBy("batch").parquet(f"{self._path('waves')}/attempt={attempt}")
+        (state.where(F.col("to_date") == F.last_day("to_date")).write.partitionBy("batch")
+         .parquet(f"{self._path('carry')}/attempt={attempt}"))
         batches = days.select(month_label(F.col("date")).alias("batch")).distinct()
-        last = batches.agg(F.max("batch").alias("m")).collect()[0].m
-        if last is not None:
-            batches.coalesce(1).write.mode("overwrite").parquet(f"{self._path('progress')}/upto={last}")
+        batches.coalesce(1).write.parquet(f"{self._path('progress')}/attempt={attempt}")
 
     def waves(self, daily_schema) -> DataFrame:
         """The wave table after the last completed batch: the latest batch's version of each start date."""
         r = self.rule
-        stored = self._read("waves", self._schema(daily_schema))
+        stored = self._committed("waves", self._schema(daily_schema))
         cols = ["to_date", "duration_in_days", r.severe_name, r.peak_name]
         latest = F.max(F.struct("batch", *cols)).alias("_v")
         return (stored.groupBy(*self.keys, "from_date").agg(latest)

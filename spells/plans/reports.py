@@ -3,23 +3,24 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spells.functions.formatting import cold_wave_line, heat_wave_line
 from spells.operators.readings import filter_stations
 from spells.operators.waves import waves_from_readings
 from spells.plans.observations import COLD_WAVES_SQL, HEAT_WAVES_SQL, _readings
 from spells.rules import COLD, HEAT
-from spells.session import new_run_dir
-from spells.sources.report import write_report
+from spells.session import shared_root
+from spells.sources.report import read_report, write_report
 
 
 def _report(spark: SparkSession, data_dir: str, station: str, rule, line, job: str, path: str | None) -> DataFrame:
+    """Write the station's report as the new version at ``path`` (by default the station's report folder
+    below the shared root) and return the report's lines."""
     readings = filter_stations(_readings(spark, data_dir), [station])
     waves = waves_from_readings(readings, rule)
-    path = path or new_run_dir(spark, job)
+    path = path or f"{shared_root(spark)}/spells/reports/{job}/station={station}"
     write_report(waves, line, path)
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return read_report(spark, path)
 
 
 def heat_wave_report(spark: SparkSession, data_dir: str, station: str = "701_T_a",

@@ -1,15 +1,49 @@
-"""Plain-text wave reports: one UTF-8 line per wave, in date order, replacing the previous report."""
+"""Plain-text wave reports: one UTF-8 line per wave, in date order.
+
+A report folder keeps every version it was given, each in its own
+``version=...`` folder named so that names sort by time; the newest version
+is the report.  Writing a report therefore replaces the previous one for
+every reader without deleting anything.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import datetime as dt
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
-def write_report(waves: DataFrame, line: Column, path: str, order: tuple[str, ...] = ("from_date",)) -> None:
-    """Write ``line`` of every wave to a text report at ``path``, sorted, replacing what was there.
+def write_report(waves: DataFrame, line: Column, path: str, order: tuple[str, ...] = ("from_date",)) -> str:
+    """Write ``line`` of every wave, sorted, as the new version of the report at ``path``; returns its folder.
 
     A report holds the waves of one station, a few lines per year, so it is
     written as a single ordered file.
     """
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    out = f"{path.rstrip('/')}/version={version}"
     (waves.select(*order, line.alias("value")).orderBy(*order).coalesce(1)
-     .select("value").write.mode("overwrite").option("encoding", "UTF-8").text(path))
+     .select("value").write.option("encoding", "UTF-8").text(out))
+    return out
+
+
+def report_versions(spark: SparkSession, path: str) -> list[str]:
+    """The version folders of a report, oldest first (a listing of one folder, done on the driver)."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(folder) if st.isDirectory()]
+    done = [n for n in names if n.startswith("version=")
+            and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS"))]
+    return sorted(f"{path.rstrip('/')}/{n}" for n in done)
+
+
+def read_report(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the newest complete version of the report at ``path``."""
+    versions = report_versions(spark, path)
+    if not versions:
+        return spark.createDataFrame([], "line string")
+    return spark.read.text(versions[-1]).select(F.col("value").alias("line"))

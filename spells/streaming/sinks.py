@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,13 +31,13 @@ def run_to_table(stream: DataFrame, table: str, checkpoint: str, output_mode: st
 class LatestReadingsTable:
     """A table of the current delivery of every ``(station, ts)``, kept up to date from a stream.
 
-    Each micro-batch is reduced to its latest deliveries and written to its
-    own folder ``delta/batch=N`` (a replayed batch rewrites the same folder, so
-    it is harmless).  Every ``compact_every`` batches the deltas are merged
-    into a new base ``base/upto=N``.  Since "latest delivery wins" is an
-    associative and commutative choice, the table is the same choice over the
+    Each micro-batch is reduced to its latest deliveries and written to a new
+    folder ``delta/batch=N/attempt=A``; every ``compact_every`` batches the
+    deltas are merged into a new base ``base/upto=N/attempt=A``.  Nothing is
+    overwritten or deleted.  Since "latest delivery wins" is an associative,
+    commutative and idempotent choice, the table is the same choice over the
     newest base and the deltas after it, whatever the order or split of the
-    batches.
+    batches, and a replayed batch (a second identical attempt) changes nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, compact_every: int = 20):
@@ -45,10 +47,10 @@ class LatestReadingsTable:
 
     def _read(self, part: str, extra: str) -> DataFrame:
         try:
-            return self.spark.read.schema(f"{FEED_SCHEMA}, {extra}").parquet(f"{self.root}/{part}")
+            return self.spark.read.schema(f"{FEED_SCHEMA}, {extra}, attempt string").parquet(f"{self.root}/{part}")
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return self.spark.createDataFrame([], f"{FEED_SCHEMA}, {extra}")
+                return self.spark.createDataFrame([], f"{FEED_SCHEMA}, {extra}, attempt string")
             raise
 
     def _base(self, before: int | None = None) -> tuple[DataFrame, int]:
@@ -62,8 +64,8 @@ class LatestReadingsTable:
         return bases.where(F.col("upto") == last), last
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        latest_readings(batch.select(*FEED_COLUMNS)).write.mode("overwrite").parquet(
-            f"{self.root}/delta/batch={batch_id}")
+        latest_readings(batch.select(*FEED_COLUMNS)).write.parquet(
+            f"{self.root}/delta/batch={batch_id}/attempt={uuid.uuid4().hex}")
         if self.compact_every and (batch_id + 1) % self.compact_every == 0:
             self.compact(batch_id)
 
@@ -72,7 +74,7 @@ class LatestReadingsTable:
         base, last = self._base(before=upto)
         deltas = self._read("delta", "batch bigint").where((F.col("batch") > last) & (F.col("batch") <= upto))
         merged = latest_readings(base.select(*FEED_COLUMNS).unionByName(deltas.select(*FEED_COLUMNS)))
-        merged.write.mode("overwrite").parquet(f"{self.root}/base/upto={upto}")
+        merged.write.parquet(f"{self.root}/base/upto={upto}/attempt={uuid.uuid4().hex}")
 
     def current(self) -> DataFrame:
         base, last = self._base()
@@ -91,8 +93,11 @@ class LateRowsCapture:
     """Keeps the feed rows a watermark of ``delay`` would drop, for a later batch repair.
 
     The watermark is the largest ``ts`` of all earlier micro-batches minus the
-    delay, as Spark computes it; each batch writes its late rows and its
-    running maximum to folders named by batch id, so a replay is harmless.
+    delay, as Spark computes it.  Each batch writes its late rows to
+    ``late/batch=N/attempt=A`` and then its running maximum to
+    ``marks/batch=N/attempt=A``, which commits the attempt; readers take one
+    committed attempt per batch, so a replay or a half-written attempt never
+    doubles or leaks rows.  Nothing is overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, root: str, delay_seconds: int = 2 * 86400):
@@ -100,16 +105,20 @@ class LateRowsCapture:
         self.root = root.rstrip("/")
         self.delay_seconds = delay_seconds
 
-    def _previous_max(self, batch_id: int):
-        if batch_id == 0:
-            return None
+    def _marks(self) -> DataFrame:
         try:
-            rows = self.spark.read.parquet(f"{self.root}/marks/batch={batch_id - 1}").collect()
+            return self.spark.read.schema("max_ts timestamp, batch bigint, attempt string").parquet(
+                f"{self.root}/marks")
         except Exception as e:
             if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return None
+                return self.spark.createDataFrame([], "max_ts timestamp, batch bigint, attempt string")
             raise
-        return rows[0].max_ts if rows else None
+
+    def _previous_max(self, batch_id: int):
+        if batch_id == 0:
+            return None
+        rows = self._marks().where(F.col("batch") == batch_id - 1).agg(F.max("max_ts").alias("m")).collect()
+        return rows[0].m if rows else None
 
     def capture(self, batch: DataFrame, batch_id: int) -> None:
         prev = self._previous_max(batch_id)
@@ -119,11 +128,12 @@ class LateRowsCapture:
             late = rows.where(F.col("ts") < wm).withColumn("watermark", wm)
         else:
             late = rows.limit(0).withColumn("watermark", F.lit(None).cast("timestamp"))
-        late.write.mode("overwrite").parquet(f"{self.root}/late/batch={batch_id}")
+        attempt = uuid.uuid4().hex
+        late.write.parquet(f"{self.root}/late/batch={batch_id}/attempt={attempt}")
         top = rows.agg(F.max("ts").alias("m")).collect()[0].m
         best = max([t for t in (prev, top) if t is not None], default=None)
-        self.spark.createDataFrame([(best,)], "max_ts timestamp").write.mode("overwrite").parquet(
-            f"{self.root}/marks/batch={batch_id}")
+        self.spark.createDataFrame([(best,)], "max_ts timestamp").write.parquet(
+            f"{self.root}/marks/batch={batch_id}/attempt={attempt}")
 
     def follow(self, feed: DataFrame, checkpoint: str):
         q = (feed.writeStream.foreachBatch(self.capture).option("checkpointLocation", checkpoint)
@@ -132,14 +142,20 @@ class LateRowsCapture:
         return q
 
     def late_rows(self) -> DataFrame:
-        return self.spark.read.schema(f"{FEED_SCHEMA}, watermark timestamp, batch bigint").parquet(
+        """Late rows of one committed attempt per batch."""
+        chosen = self._marks().groupBy("batch").agg(F.max("attempt").alias("attempt"))
+        late = self.spark.read.schema(f"{FEED_SCHEMA}, watermark timestamp, batch bigint, attempt string").parquet(
             f"{self.root}/late")
+        return late.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def run_updates(stream: DataFrame, root: str, checkpoint: str):
-    """Write each micro-batch of an update-mode stream to ``updates/batch=N`` (a replay rewrites its own folder)."""
+    """Write each micro-batch of an update-mode stream to a new folder ``updates/batch=N/attempt=A``.
+
+    A replayed batch adds an identical attempt, which ``latest_updates`` collapses.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/updates/batch={batch_id}")
+        batch.write.parquet(f"{root}/updates/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     q = (stream.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -149,7 +165,7 @@ def run_updates(stream: DataFrame, root: str, checkpoint: str):
 
 def latest_updates(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
     """The newest reported version of every key across all update batches."""
-    updates = spark.read.schema(f"{schema}, batch bigint").parquet(f"{root}/updates")
+    updates = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(f"{root}/updates").drop("attempt")
     cols = [c for c in updates.columns if c not in keys and c != "batch"]
     newest = F.max(F.struct("batch", *cols)).alias("_v")
     return updates.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])

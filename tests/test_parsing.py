@@ -13,7 +13,7 @@ from spells.rules import HEAT
 from spells.sources import listings as L
 from spells.sources.ingest import ingest, landing_lines, read_ingested, read_quarantine
 from spells.sources.observations import bad_lines, parse_observations, parse_readings, readings
-from spells.sources.report import write_report
+from spells.sources.report import read_report, write_report
 
 
 def render(values: dict) -> str:
@@ -90,9 +90,9 @@ def test_report_round_trip(spark, scratch):
         rows.append(line(ts=f"{day.isoformat()} 12:00:00", tx=tx))
     rows = rows + rows  # repeated lines change nothing
     waves = waves_from_readings(readings(lines_df(spark, rows)), HEAT)
-    write_report(waves, heat_wave_line(), f"{scratch}/report")
-    write_report(waves, heat_wave_line(), f"{scratch}/report")  # replaces, not appends
-    got = [r.value for r in spark.read.text(f"{scratch}/report").collect()]
+    write_report(waves.limit(0), heat_wave_line(), f"{scratch}/report")
+    write_report(waves, heat_wave_line(), f"{scratch}/report")  # the new version replaces the old one
+    got = [r.line for r in read_report(spark, f"{scratch}/report").collect()]
     assert got == ["From date: 2003-07-31, to date: 2003-08-04, duration: 5, Number Tropical Days: 3, "
                    "Max Temperature: 32.5"]
     comma = waves.select(heat_wave_line(decimal_comma=True).alias("l")).collect()[0].l
