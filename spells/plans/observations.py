@@ -84,11 +84,12 @@ def daily_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def summer_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Station-days whose maximum reaches 25.0, with a flag for 30.0 or more."""
-    days = _daily_max(_readings(spark, data_dir).where(HEAT.member.expr()))
+    days = _summer_days(spark, data_dir)
     return days.select("station", "date", "max_temperature", HEAT.severe.expr().alias("is_tropical"))
 
 
 def _summer_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-days whose maximum reaches the heat threshold; cooler readings are dropped before the shuffle."""
     return _daily_max(_readings(spark, data_dir).where(HEAT.member.expr()))
 
 

@@ -146,7 +146,8 @@ class LateRowsCapture:
         chosen = self._marks().groupBy("batch").agg(F.max("attempt").alias("attempt"))
         late = self.spark.read.schema(f"{FEED_SCHEMA}, watermark timestamp, batch bigint, attempt string").parquet(
             f"{self.root}/late")
-        return late.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+        kept = late.join(chosen, ["batch", "attempt"], "left_semi")
+        return kept.select(*FEED_COLUMNS, "watermark", "batch")
 
 
 def run_updates(stream: DataFrame, root: str, checkpoint: str):
