@@ -153,3 +153,15 @@ def test_wave_updates_report_an_open_wave(spark, scratch):
     batch = batch_waves(spark, rows, HEAT)[0]
     assert (final[0].from_date, final[0].to_date, final[0].duration_in_days, final[0].number_tropical_days,
             final[0].max_temperature) == batch[1:]
+
+
+def test_out_of_order_rows_within_delay_still_count(spark, scratch):
+    rows = feed_rows(HEAT_DAYS)
+    # the hottest day's readings arrive a day late, after the next day's, but within the delay
+    hot_day = dt.datetime(2019, 7, 4, tzinfo=UTC).date()
+    shifted = [(s, ts, rec + dt.timedelta(days=1, hours=1) if ts.date() == hot_day else rec, t, tn, tx, u, f)
+               for s, ts, rec, t, tn, tx, u, f in rows]
+    deliver(spark, shifted, f"{scratch}/landing")
+    stream = feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
+    run_to_table(J.stream_waves(stream, HEAT, "3 days"), f"{scratch}/out", f"{scratch}/ckpt")
+    assert rows_of(spark.read.parquet(f"{scratch}/out")) == batch_waves(spark, rows, HEAT)
