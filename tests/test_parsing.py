@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from spells.functions.formatting import heat_wave_line
 from spells.functions.layout import OBSERVATION_LAYOUT
