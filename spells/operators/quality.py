@@ -142,9 +142,12 @@ def reading_cadence(readings: DataFrame, keys: Sequence[str] = ("station",)) ->
     key-day) and across day boundaries (a window over one row per key-day), so
     a station sending a reading every few seconds never lands in one task.
     One window pass gives each timestamp its predecessor and each day its
-    first and last timestamp; every later step reads that same frame.
+    first and last timestamp.  The distinct timestamps, a small fraction of
+    the raw lines, are checkpointed to the shared folder first, so the two
+    branches re-read them instead of scanning and parsing the lines twice.
     """
-    ts = readings.select(*keys, "ts").distinct().withColumn("_day", F.to_date("ts"))
+    distinct = readings.select(*keys, "ts").distinct().checkpoint(eager=True)
+    ts = distinct.withColumn("_day", F.to_date("ts"))
     in_day = Window.partitionBy(*keys, "_day").orderBy("ts")
     whole_day = in_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     stepped = (ts.withColumn("_prev", F.lag("ts").over(in_day))
