@@ -59,19 +59,21 @@ def rolling_pairs(daily: DataFrame, rule: SpellRule = HEAT, keys: Sequence[str]
     """The rolling recipe: detect in every window of months m and m+1, keep the latest window's wave per start.
 
     A window exists for each month in which the series has a date.  Each day
-    is copied into its own month's window and, when the series has a date in
-    the previous month, into that one's; a run starting on the first day of the
+    belongs to its own month's window and, when the series has a date in the
+    previous month, to that one's too; a run starting on the first day of the
     window's month m is dropped as possibly partial.  A wave touching three
-    months is cut short, which is the recipe's known limit.
+    months is cut short, which is the recipe's known limit.  Whether the
+    previous month has data comes from a window over the series' months, so
+    the table is read once and the days are shuffled once, by series.
     """
-    month = F.trunc("date", "month")
-    days = daily.withColumn("_m", month)
-    present = days.select(*[F.col(k).alias(f"_p_{k}") for k in keys], F.col("_m").alias("_pm")).distinct()
-    own = days.withColumn("_w", F.col("_m"))
-    prev = days.withColumn("_w", F.add_months("_m", -1))
-    cond = [prev[k] == present[f"_p_{k}"] for k in keys] + [prev["_w"] == present["_pm"]]
-    prev = prev.join(present, cond, "left_semi")
-    windows = own.unionByName(prev)
+    month_index = F.year("date") * 12 + F.month("date")
+    earlier = (Window.partitionBy(*keys).orderBy("_mi")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    days = (daily.withColumn("_mi", month_index)
+            .withColumn("_prev_mi", F.max("_mi").over(earlier)))
+    own = F.trunc("date", "month")
+    pairs = F.when(F.col("_prev_mi") == F.col("_mi") - 1, F.array(own, F.add_months(own, -1))).otherwise(F.array(own))
+    windows = days.withColumn("_w", F.explode(pairs))
     runs = R.summarise_runs(member_days(windows, rule), rule, keys, extra_keys=["_w"])
     runs = runs.where(~(F.col("from_date") == F.col("_w")) & R.qualifies(rule))
     cols = ["to_date", "duration_in_days", rule.severe_name, rule.peak_name]

@@ -108,3 +108,13 @@ def test_rolling_recipe_cuts_three_month_waves(spark):
     rolled = rolling_pairs(df, HEAT).collect()
     assert full[0].duration_in_days == 40
     assert max(r.duration_in_days for r in rolled) < 40
+
+
+def test_rolling_recipe_loses_a_wave_after_an_empty_month(spark):
+    rows = [("S", dt.date(2004, 6, 10), 20.0, 10.0)]
+    rows += [("S", dt.date(2004, 8, 1) + dt.timedelta(days=i), 31.0, 20.0) for i in range(5)]
+    df = spark.createDataFrame(rows, DAILY)
+    assert detect(df, HEAT).count() == 1
+    assert rolling_pairs(df, HEAT).count() == 0
+    with_july = df.unionByName(spark.createDataFrame([("S", dt.date(2004, 7, 20), 20.0, 10.0)], DAILY))
+    assert rows_of(rolling_pairs(with_july, HEAT), ["from_date", "duration_in_days"]) == [(dt.date(2004, 8, 1), 5)]
