@@ -43,6 +43,40 @@ def detect(daily: DataFrame, rule: SpellRule = HEAT, keys: Sequence[str] = ("sta
     return runs.where(R.qualifies(rule)).select(*wave_columns(rule, keys))
 
 
+def detect_kinds(daily: DataFrame, rules: Sequence[SpellRule], keys: Sequence[str] = ("station",)) -> DataFrame:
+    """Spells of several rules in one pass, one row per spell marked by the rule's ``kind``.
+
+    Each day is copied once for every rule it is a member of, with that
+    rule's severe flag and peak value; runs are then found per series and
+    kind, so the daily table is read and shuffled once for all rules.
+    Columns: keys, kind, from_date, to_date, duration_in_days, number_severe_days, peak_temperature.
+    """
+    tagged = []
+    for r in rules:
+        member = F.coalesce(r.member.expr(), F.lit(False))
+        tagged.append(F.when(member, F.struct(F.lit(r.kind).alias("kind"),
+                                              F.coalesce(r.severe.expr(), F.lit(False)).alias("severe"),
+                                              F.col(r.peak_column).alias("value"))))
+    days = daily.select(*keys, "date", F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("t"))
+    days = days.select(*keys, "date", "t.kind", "t.severe", "t.value")
+    part = [*keys, "kind"]
+    runs = (days.withColumn("_run", R.run_id(part))
+            .groupBy(*part, "_run")
+            .agg(F.min("date").alias("from_date"), F.max("date").alias("to_date"),
+                 F.count(F.lit(1)).alias("duration_in_days"),
+                 F.count_if("severe").alias("number_severe_days"),
+                 F.max("value").alias("_max"), F.min("value").alias("_min")))
+    keep = F.lit(False)
+    peak = F.lit(None).cast("double")
+    for r in rules:
+        is_kind = F.col("kind") == F.lit(r.kind)
+        keep = keep | (is_kind & (F.col("duration_in_days") >= r.min_days)
+                       & (F.col("number_severe_days") >= r.min_severe))
+        peak = F.when(is_kind, F.col("_max" if r.peak == "max" else "_min")).otherwise(peak)
+    return runs.where(keep).select(*keys, "kind", "from_date", "to_date", "duration_in_days", "number_severe_days",
+                                   peak.alias("peak_temperature"))
+
+
 def bucket_column(bucket: str | int) -> Column:
     """The split unit of a series: 'month', 'year', 'week' or a number of days."""
     if isinstance(bucket, int):

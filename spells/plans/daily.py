@@ -9,7 +9,8 @@ from spells.functions.dates import month_label
 from spells.operators import incremental as INC
 from spells.operators import store as ST
 from spells.operators.daily import daily_values, reduce_daily_table
-from spells.operators.waves import detect, detect_partitioned, validate_daily, wave_days as _wave_days
+from spells.operators.waves import detect, detect_kinds, detect_partitioned, validate_daily
+from spells.operators.waves import wave_days as _wave_days
 from spells.plans.sql import DAILY_VALUES_SQL, HEAT_DAILY_SQL, waves_sql
 from spells.rules import COLD, HEAT, SpellRule, Condition
 from spells.session import new_run_dir, read_table
@@ -75,14 +76,8 @@ def spells_by_rule(spark: SparkSession, data_dir: str, rule: SpellRule = HEAT) -
 
 
 def all_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Heat and cold waves of every station in one table, marked by kind."""
-    days = _values(spark, data_dir)
-    parts = []
-    for rule in (HEAT, COLD):
-        generic = rule.renamed("number_severe_days", "peak_temperature")
-        parts.append(detect(days, generic).select("station", F.lit(rule.kind).alias("kind"), "from_date", "to_date",
-                                                  "duration_in_days", "number_severe_days", "peak_temperature"))
-    return parts[0].unionByName(parts[1])
+    """Heat and cold waves of every station in one table, marked by kind, from one pass over the days."""
+    return detect_kinds(_values(spark, data_dir), [HEAT, COLD])
 
 
 def heat_waves_of_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +93,9 @@ def wave_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def yearly_wave_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and year with data: number of heat waves, their days, the longest and the hottest."""
-    raw = _daily(spark, data_dir)
-    years = raw.select("station", F.year("date").alias("year")).distinct()
-    waves = detect(daily_values(raw), HEAT)
+    days = reduce_daily_table(_daily(spark, data_dir))
+    years = days.select("station", F.year("date").alias("year")).distinct()
+    waves = detect(days.where(F.col("max_temperature").isNotNull()), HEAT)
     stats = (waves.groupBy("station", F.year("from_date").alias("year"))
              .agg(F.count(F.lit(1)).alias("n_waves"), F.sum("duration_in_days").alias("wave_days"),
                   F.max("duration_in_days").alias("longest"), F.max("max_temperature").alias("hottest")))
@@ -193,7 +188,7 @@ def daily_obs_quality(spark: SparkSession, data_dir: str, lo: float = -60.0, hi:
                      F.sum(F.isnan(mx).cast("long") + F.isnan(mn).cast("long")).alias("nan_values"),
                      F.sum((~F.isnan(mx) & ~mx.between(lo, hi)).cast("long")
                            + (~F.isnan(mn) & ~mn.between(lo, hi)).cast("long")).alias("out_of_range")))
-    span = raw.groupBy("station").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    span = per_date.groupBy("station").agg(F.min("date").alias("first"), F.max("date").alias("last"))
     year = F.year("date")
     per_year = (per_date.groupBy("station", year.alias("year"))
                 .agg(F.sum("rows").alias("n_rows"), F.count(F.lit(1)).alias("n_dates"),

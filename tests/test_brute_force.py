@@ -103,3 +103,16 @@ def test_arrays_match_brute_force(spark):
     df = spark.createDataFrame(series, "series_id bigint, station string, dates array<string>, temperatures array<double>")
     got = sorted(tuple(r) for r in waves_from_arrays(df).collect())
     assert got == sorted(expected)
+
+
+def test_detect_kinds_equals_one_rule_at_a_time(spark):
+    from spells.operators.waves import detect_kinds
+
+    rows = random_series(3)
+    df = spark.createDataFrame(rows, DAILY)
+    got = sorted(tuple(r) for r in detect_kinds(df, RULES).collect())
+    want = []
+    for rule in RULES:
+        for st, a, b, n, sev, peak in brute_force(rows, rule):
+            want.append((st, rule.kind, a, b, n, sev, peak))
+    assert got == sorted(want)
