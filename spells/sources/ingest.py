@@ -4,8 +4,9 @@ A Structured Streaming file source over the landing folder remembers in its
 checkpoint which files it has read, and the file sink commits its output in
 a metadata log, so a run with ``trigger(availableNow=True)`` loads exactly
 the files not loaded before, and a run stopped at any point resumes without
-loss or duplicates.  Lines with an invalid timestamp go to a quarantine
-table through a second query with its own checkpoint.
+loss or duplicates.  One query reads each file once: parsed rows land in
+``kind=row`` partitions by month, lines with an invalid timestamp in
+``kind=quarantine`` with the raw line and the reason.
 """
 
 from __future__ import annotations
@@ -14,10 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spells.functions.layout import OBSERVATION_LAYOUT
-from spells.sources.observations import parse_observations, quarantine
+from spells.sources.observations import data_lines, parsed_fields
 
-ROWS = "rows"
-QUARANTINE = "quarantine"
+LINES = "lines"
 
 
 def observation_table_schema() -> str:
@@ -41,25 +41,36 @@ def with_month(observations: DataFrame) -> DataFrame:
 def ingest(lines: DataFrame, table: str, checkpoint: str) -> None:
     """Load every line of the files in the ``lines`` stream not yet loaded, then stop.
 
-    ``table`` receives ``rows/`` (partitioned by month) and ``quarantine/``;
-    ``checkpoint`` holds the progress of both queries.  Run it again whenever
-    new files have landed.
+    ``table`` receives ``lines/`` partitioned by kind and month; ``checkpoint``
+    holds the query's progress.  Run it again whenever new files have landed.
     """
-    rows = with_month(parse_observations(lines))
-    q_rows = (rows.writeStream.format("parquet").partitionBy("month")
-              .option("checkpointLocation", f"{checkpoint}/{ROWS}")
-              .trigger(availableNow=True).start(f"{table}/{ROWS}"))
-    q_bad = (quarantine(lines).writeStream.format("parquet")
-             .option("checkpointLocation", f"{checkpoint}/{QUARANTINE}")
-             .trigger(availableNow=True).start(f"{table}/{QUARANTINE}"))
-    q_rows.awaitTermination()
-    q_bad.awaitTermination()
+    parsed = data_lines(lines).select("file_name", "value", *parsed_fields(True))
+    bad = F.col("dtg").isNull()
+    out = with_month(parsed).select(
+        "file_name", *[f.name for f in OBSERVATION_LAYOUT],
+        F.when(bad, F.col("value")).alias("line"),
+        F.when(bad, F.lit("bad_timestamp")).alias("reason"),
+        F.when(bad, F.lit("quarantine")).otherwise(F.lit("row")).alias("kind"),
+        "month")
+    q = (out.writeStream.format("parquet").partitionBy("kind", "month")
+         .option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start(f"{table}/{LINES}"))
+    q.awaitTermination()
+
+
+def _lines(spark: SparkSession, table: str) -> DataFrame:
+    schema = observation_table_schema().replace(", month string", "")
+    schema += ", line string, reason string, kind string, month string"
+    return spark.read.schema(schema).parquet(f"{table}/{LINES}")
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The loaded observations; only files committed by the sink are visible."""
-    return spark.read.schema(observation_table_schema()).parquet(f"{table}/{ROWS}")
+    cols = [c.split(" ")[0] for c in observation_table_schema().split(", ")]
+    return _lines(spark, table).where(F.col("kind") == "row").select(*cols)
 
 
 def read_quarantine(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.schema("file_name string, value string, reason string").parquet(f"{table}/{QUARANTINE}")
+    """Lines the loader set aside because their timestamp is invalid."""
+    return (_lines(spark, table).where(F.col("kind") == "quarantine")
+            .select("file_name", F.col("line").alias("value"), "reason"))
