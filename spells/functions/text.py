@@ -14,6 +14,8 @@ PADDING = " \t\r"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 # Not-a-number as written by the stations, in any letter case.
 NAN_PATTERN = r"^(?i)nan$"
+# Either of the two: the text of a usable numeric field.
+NUMBER_OR_NAN_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)|[nN][aA][nN])$"
 # The only accepted timestamp shape, checked before the calendar check of the cast.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # An ISO calendar date.
@@ -43,7 +45,7 @@ def parse_decimal(text: Column, keep_nan: bool = False) -> Column:
 
 
 def is_decimal_or_nan(text: Column) -> Column:
-    return text.rlike(DECIMAL_PATTERN) | text.rlike(NAN_PATTERN)
+    return text.rlike(NUMBER_OR_NAN_PATTERN)
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from spells.operators.waves import waves_from_readings
@@ -45,10 +47,11 @@ def batch_waves(spark, rows, rule):
     return rows_of(waves_from_readings(r, rule, day=F.col("date")))
 
 
-def test_stream_waves_equal_batch_after_flush(spark, scratch):
+@pytest.mark.parametrize("files_per_trigger", [1, 2, 20])
+def test_stream_waves_equal_batch_after_flush(spark, scratch, files_per_trigger):
     rows = feed_rows(HEAT_DAYS)
     deliver(spark, rows, f"{scratch}/landing")
-    stream = feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=2)
+    stream = feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=files_per_trigger)
     run_to_table(J.stream_waves(stream, HEAT, "1 day"), f"{scratch}/out", f"{scratch}/ckpt")
     got = rows_of(spark.read.parquet(f"{scratch}/out"))
     assert got == batch_waves(spark, rows, HEAT)
