@@ -27,6 +27,7 @@ def render(values: dict) -> str:
 
 
 def line(ts="2019-07-01 12:00:00", station="260_T_a", t=21.5, tn=20.0, tx=22.5, **extra):
+    # A made-up observation line for the tests; the station, name and values are invented.
     vals = {"dtg": ts, "location": station, "name": "DE BILT AWS", "latitude": 52.1, "longitude": 5.18,
             "altitude": 19.0, "t_dryb_10": t, "tn_dryb_10": tn, "tx_dryb_10": tx, "u_10": 80}
     vals.update(extra)
@@ -124,6 +125,7 @@ PAGES = "page_id bigint, requested_at timestamp, start_after string, body string
 
 
 def test_listing_status_and_manifest(spark):
+    # Made-up listing responses, including an error body and one cut off mid-way.
     t0 = dt.datetime(2016, 1, 1, tzinfo=dt.timezone.utc)
     ok = {"isTruncated": True, "resultCount": 2, "maxResults": 10, "files": [
         {"filename": "TENMIN_OBS_L2_201601010000.nc", "size": 5, "created": "x", "lastModified": "2016-01-01T01:00:00+01:00"},

@@ -22,7 +22,7 @@ COLD_DAYS = [-2, -3, -4, -2, -1, -1, 3, 4, 5, 5, 6, 6, 6, 6]
 
 
 def feed_rows(maxima, station="S", start=dt.datetime(2019, 7, 1, tzinfo=UTC), minima_offset=8.0, late_hours=0):
-    rows = []
+    rows = []  # made-up feed deliveries, four per day
     for day, mx in enumerate(maxima):
         for hour in range(0, 24, 6):
             ts = start + dt.timedelta(days=day, hours=hour)
