@@ -52,8 +52,8 @@ def feed_as_readings(feed: DataFrame) -> DataFrame:
 
 def late_rows(feed: DataFrame, delay_seconds: int = 3600) -> DataFrame:
     """Per station and UTC day: rows, late rows (arrived more than ``delay`` after ``ts``), largest lateness."""
-    lateness = F.unix_seconds("received_at") - F.unix_seconds("ts")
+    lateness = F.unix_micros("received_at") - F.unix_micros("ts")  # exact, microseconds
     return (feed.groupBy("station", utc_date(F.col("ts")).alias("date"))
             .agg(F.count(F.lit(1)).alias("n_rows"),
-                 F.count_if(lateness > delay_seconds).alias("n_late"),
-                 F.max(F.floor(lateness / F.lit(60))).cast("bigint").alias("max_lateness_minutes")))
+                 F.count_if(lateness > F.lit(delay_seconds * 1_000_000)).alias("n_late"),
+                 F.max(F.floor(lateness / F.lit(60_000_000))).cast("bigint").alias("max_lateness_minutes")))

@@ -166,3 +166,15 @@ def test_text_files_to_readings_and_landing_manifest(spark, scratch):
     files = landed_files(spark, f"{scratch}/in", "tot_*.txt")
     assert [r.filename for r in files_after(files, "tot_201907_000.txt").collect()] == ["tot_201908_000.txt"]
     assert all(r.size > 0 for r in files.collect())
+
+
+def test_lateness_uses_fractions_of_seconds(spark):
+    from spells.sources.feed import FEED_SCHEMA, late_rows
+
+    t = dt.datetime(2019, 7, 1, 0, 0, 0, 700000, tzinfo=dt.timezone.utc)
+    rows = [("S", t, t + dt.timedelta(seconds=3600.5), 1.0, 1.0, 1.0, 1.0, "a"),   # late by half a second
+            ("S", t, t + dt.timedelta(seconds=599.5), 1.0, 1.0, 1.0, 1.0, "b")]    # 9 whole minutes
+    r = late_rows(spark.createDataFrame(rows, FEED_SCHEMA)).collect()[0]
+    assert (r.n_rows, r.n_late, r.max_lateness_minutes) == (2, 1, 60)
+    one = late_rows(spark.createDataFrame(rows[1:], FEED_SCHEMA)).collect()[0]
+    assert one.max_lateness_minutes == 9
