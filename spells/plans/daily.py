@@ -80,6 +80,20 @@ def all_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_kinds(_values(spark, data_dir), [HEAT, COLD])
 
 
+def station_wave_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station over its whole daily history: heat and cold wave counts, the longest heat wave, the hottest
+    and the coldest wave peak, and the first and last year with any wave."""
+    spells = detect_kinds(_values(spark, data_dir), [HEAT, COLD])
+    heat = F.col("kind") == F.lit("heat")
+    cold = F.col("kind") == F.lit("cold")
+    return (spells.groupBy("station")
+            .agg(F.count_if(heat).alias("heat_waves"), F.count_if(cold).alias("cold_waves"),
+                 F.max(F.when(heat, F.col("duration_in_days"))).alias("longest_heat_wave"),
+                 F.max(F.when(heat, F.col("peak_temperature"))).alias("hottest"),
+                 F.min(F.when(cold, F.col("peak_temperature"))).alias("coldest"),
+                 F.min(F.year("from_date")).alias("first_year"), F.max(F.year("from_date")).alias("last_year")))
+
+
 def heat_waves_of_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect(_values(spark, data_dir), HEAT)
 
@@ -260,6 +274,14 @@ SELECT station, 'cold' AS kind, from_date, to_date, duration_in_days,
        number_severe_frost_days AS number_severe_days, min_temperature AS peak_temperature
 FROM ({COLD_WAVES_DAILY_SQL})"""
 
+STATION_WAVE_HISTORY_SQL = f"""SELECT station,
+       count(CASE WHEN kind = 'heat' THEN 1 END) AS heat_waves, count(CASE WHEN kind = 'cold' THEN 1 END) AS cold_waves,
+       max(CASE WHEN kind = 'heat' THEN duration_in_days END) AS longest_heat_wave,
+       max(CASE WHEN kind = 'heat' THEN peak_temperature END) AS hottest,
+       min(CASE WHEN kind = 'cold' THEN peak_temperature END) AS coldest,
+       CAST(min(year(from_date)) AS INTEGER) AS first_year, CAST(max(year(from_date)) AS INTEGER) AS last_year
+FROM ({ALL_SPELLS_SQL}) GROUP BY station"""
+
 WAVE_DAYS_SQL = f"""SELECT d.station, d.date, w.from_date, CAST(d.date - w.from_date + 1 AS INTEGER) AS day_number,
        d.max_temperature, d.max_temperature >= 30.0 AS is_tropical
 FROM ({HEAT_WAVES_OF_DAILY_SQL}) w
