@@ -38,6 +38,11 @@ def late_rows_report(spark: SparkSession, data_dir: str, delay_seconds: int = 36
     return FD.late_rows(_feed(spark, data_dir), delay_seconds)
 
 
+def feed_station_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and UTC day of the feed: rows, readings against the 144 expected, resends, corrections, late rows."""
+    return FD.station_day_health(_feed(spark, data_dir))
+
+
 _LATEST = """SELECT station, ts, received_at, t_dryb_10, tn_dryb_10, tx_dryb_10, u_10, source_file FROM (
   SELECT *, row_number() OVER (PARTITION BY station, ts ORDER BY received_at DESC, tx_dryb_10 DESC NULLS LAST,
          tn_dryb_10 DESC NULLS LAST, t_dryb_10 DESC NULLS LAST, u_10 DESC NULLS LAST, source_file DESC) AS rn
@@ -72,3 +77,13 @@ LATE_ROWS_REPORT_SQL = f"""SELECT station, {_UTC_DAY} AS date, count(*) AS n_row
        count(CASE WHEN epoch(received_at) - epoch(ts) > 3600 THEN 1 END) AS n_late,
        CAST(max(floor((epoch(received_at) - epoch(ts)) / 60)) AS BIGINT) AS max_lateness_minutes
 FROM feed_obs GROUP BY 1, 2"""
+
+FEED_STATION_HEALTH_SQL = f"""WITH v AS (
+  SELECT station, ts, count(*) AS n,
+         count(CASE WHEN epoch(received_at) - epoch(ts) > 3600 THEN 1 END) AS late
+  FROM feed_obs GROUP BY station, ts, t_dryb_10, tn_dryb_10, tx_dryb_10, u_10),
+r AS (SELECT station, ts, sum(n) AS n, count(*) AS versions, sum(late) AS late FROM v GROUP BY station, ts)
+SELECT station, {_UTC_DAY} AS date, CAST(sum(n) AS BIGINT) AS n_rows, count(*) AS n_readings,
+       CAST(144 AS BIGINT) AS expected, CAST(sum(n - versions) AS BIGINT) AS resends,
+       CAST(sum(versions - 1) AS BIGINT) AS corrections, CAST(sum(late) AS BIGINT) AS late_rows
+FROM r GROUP BY 1, 2"""

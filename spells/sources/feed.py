@@ -57,3 +57,26 @@ def late_rows(feed: DataFrame, delay_seconds: int = 3600) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(lateness > F.lit(delay_seconds * 1_000_000)).alias("n_late"),
                  F.max(F.floor(lateness / F.lit(60_000_000))).cast("bigint").alias("max_lateness_minutes")))
+
+
+def station_day_health(feed: DataFrame, cadence_minutes: int = 10, delay_seconds: int = 3600) -> DataFrame:
+    """Per station and UTC day: rows received, distinct reading times against the expected count, identical
+    resends, corrections (extra versions of a reading) and late arrivals.
+
+    Deliveries are first grouped per reading and version, then per reading,
+    then per day; each step combines map-side, so a busy station never lands
+    whole in one task.
+    """
+    values = ["t_dryb_10", "tn_dryb_10", "tx_dryb_10", "u_10"]
+    late = (F.unix_micros("received_at") - F.unix_micros("ts")) > F.lit(delay_seconds * 1_000_000)
+    versions = (feed.groupBy("station", "ts", *values)
+                .agg(F.count(F.lit(1)).alias("_n"), F.count_if(late).alias("_late")))
+    readings = (versions.groupBy("station", "ts")
+                .agg(F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_versions"), F.sum("_late").alias("_late")))
+    return (readings.groupBy("station", utc_date(F.col("ts")).alias("date"))
+            .agg(F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_readings"),
+                 F.sum(F.col("_n") - F.col("_versions")).alias("resends"),
+                 F.sum(F.col("_versions") - 1).alias("corrections"),
+                 F.sum("_late").alias("late_rows"))
+            .withColumn("expected", F.lit(1440 // cadence_minutes).cast("bigint"))
+            .select("station", "date", "n_rows", "n_readings", "expected", "resends", "corrections", "late_rows"))
