@@ -41,6 +41,15 @@ def open_runs_at_month_end(daily: DataFrame, rule: SpellRule = HEAT, keys: Seque
                     F.col("run_peak").alias(rule.peak_name)))
 
 
+def wave_onsets(daily: DataFrame, rule: SpellRule = HEAT, keys: Sequence[str] = ("station",)) -> DataFrame:
+    """For each wave, the first day on which its run already qualified (enough days and severe days so far)."""
+    p = run_progress(daily, rule, keys)
+    ok = (F.col("run_days") >= rule.min_days) & (F.col("severe_days") >= rule.min_severe)
+    return (p.where(ok).groupBy(*keys, "run_start")
+            .agg(F.min("date").alias("onset_date"))
+            .select(*keys, F.col("run_start").alias("from_date"), "onset_date"))
+
+
 def series_to_reprocess(daily: DataFrame, rule: SpellRule = HEAT, keys: Sequence[str] = ("station",)) -> DataFrame:
     """Months M whose first day and the previous month's last day are both member days of a series.
 

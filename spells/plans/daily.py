@@ -131,6 +131,11 @@ def open_runs_at_month_end(spark: SparkSession, data_dir: str) -> DataFrame:
     return INC.open_runs_at_month_end(_values(spark, data_dir), HEAT)
 
 
+def heat_wave_onsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each heat wave, the day it first qualified, the earliest day an alert could go out."""
+    return INC.wave_onsets(_values(spark, data_dir), HEAT)
+
+
 def series_to_reprocess(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations and months whose previous month must be reread because a run crosses into the month."""
     return INC.series_to_reprocess(_values(spark, data_dir), HEAT)
@@ -316,6 +321,10 @@ OPEN_RUNS_AT_MONTH_END_SQL = f"""WITH {_HEAT_PROGRESS}
 SELECT station, strftime(date, '%Y-%m') AS month, run_start, run_days, tropical_days, max_temperature
 FROM prog WHERE date = last_day(date)"""
 
+HEAT_WAVE_ONSETS_SQL = f"""WITH {_HEAT_PROGRESS}
+SELECT station, run_start AS from_date, min(date) AS onset_date
+FROM prog WHERE run_days >= 5 AND tropical_days >= 3 GROUP BY station, run_start"""
+
 SERIES_TO_REPROCESS_SQL = f"""WITH {_HEAT_PROGRESS}
 SELECT station, strftime(next_date, '%Y-%m') AS month, run_start AS open_run_start, run_days AS open_run_days
 FROM prog WHERE date = last_day(date) AND next_date = date + 1"""

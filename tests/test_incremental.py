@@ -118,3 +118,12 @@ def test_rolling_recipe_loses_a_wave_after_an_empty_month(spark):
     assert rolling_pairs(df, HEAT).count() == 0
     with_july = df.unionByName(spark.createDataFrame([("S", dt.date(2004, 7, 20), 20.0, 10.0)], DAILY))
     assert rows_of(rolling_pairs(with_july, HEAT), ["from_date", "duration_in_days"]) == [(dt.date(2004, 8, 1), 5)]
+
+
+def test_wave_onset_is_the_first_qualifying_day(spark):
+    from spells.operators.incremental import wave_onsets
+
+    vals = [26.0, 31.0, 26.0, 26.0, 31.0, 26.0, 31.0, 26.0]  # 3rd tropical day is the 7th day
+    rows = [("S", dt.date(2004, 7, 1) + dt.timedelta(days=i), v, 15.0) for i, v in enumerate(vals)]
+    out = wave_onsets(spark.createDataFrame(rows, DAILY), HEAT).collect()
+    assert [(r.from_date, r.onset_date) for r in out] == [(dt.date(2004, 7, 1), dt.date(2004, 7, 7))]
