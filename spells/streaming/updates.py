@@ -12,9 +12,11 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -35,6 +37,14 @@ def output_schema(rule: SpellRule) -> str:
             f"{rule.peak_name} double, status string")
 
 
+def _spec(rule: SpellRule) -> dict:
+    """The rule as plain values, so the state function needs nothing but pandas on the executors."""
+    return {"member": (rule.member.column, rule.member.op, rule.member.threshold),
+            "severe": (rule.severe.column, rule.severe.op, rule.severe.threshold),
+            "min_days": rule.min_days, "min_severe": rule.min_severe, "peak": rule.peak,
+            "peak_column": rule.peak_column, "severe_name": rule.severe_name, "peak_name": rule.peak_name}
+
+
 def _passes(op: str, value, threshold: float) -> bool:
     if value is None:
         return False
@@ -45,22 +55,24 @@ def _value(day: dict, column: str):
     return day.get("max") if column == "max_temperature" else day.get("min")
 
 
-def _extend(run: dict | None, date: dt.date, day: dict, rule: SpellRule) -> dict | None:
+def _extend(run: dict | None, date: dt.date, day: dict, spec: dict) -> dict | None:
     """Add one day to a run; a non-member day, or one that does not follow the run, ends it."""
-    if not _passes(rule.member.op, _value(day, rule.member.column), rule.member.threshold):
+    m_col, m_op, m_thr = spec["member"]
+    s_col, s_op, s_thr = spec["severe"]
+    if not _passes(m_op, _value(day, m_col), m_thr):
         return None
-    severe = int(_passes(rule.severe.op, _value(day, rule.severe.column), rule.severe.threshold))
-    peak = _value(day, rule.peak_column)
+    severe = int(_passes(s_op, _value(day, s_col), s_thr))
+    peak = _value(day, spec["peak_column"])
     if run is not None and dt.date.fromisoformat(run["end"]) + dt.timedelta(days=1) == date:
         best = run["peak"] if peak is None else peak if run["peak"] is None else (
-            max(run["peak"], peak) if rule.peak == "max" else min(run["peak"], peak))
+            max(run["peak"], peak) if spec["peak"] == "max" else min(run["peak"], peak))
         return {"start": run["start"], "end": date.isoformat(), "days": run["days"] + 1,
                 "severe": run["severe"] + severe, "peak": best}
     return {"start": date.isoformat(), "end": date.isoformat(), "days": 1, "severe": severe, "peak": peak}
 
 
-def _is_wave(run: dict | None, rule: SpellRule) -> bool:
-    return run is not None and run["days"] >= rule.min_days and run["severe"] >= rule.min_severe
+def _is_wave(run: dict | None, spec: dict) -> bool:
+    return run is not None and run["days"] >= spec["min_days"] and run["severe"] >= spec["min_severe"]
 
 
 def _row(station: str, run: dict, status: str) -> dict:
@@ -70,7 +82,12 @@ def _row(station: str, run: dict, status: str) -> dict:
 
 
 def make_updater(rule: SpellRule = HEAT):
-    """The per-station state function for ``applyInPandasWithState``."""
+    """The per-station state function for ``applyInPandasWithState``.
+
+    It closes over plain values only, and this module is pickled by value, so
+    executors run it without importing the package.
+    """
+    spec = _spec(rule)
 
     def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         station = key[0]
@@ -90,21 +107,21 @@ def make_updater(rule: SpellRule = HEAT):
         run = st["run"]
         for day in sorted(k for k in pending if dt.date.fromisoformat(k) < final_before):
             date = dt.date.fromisoformat(day)
-            new = _extend(run, date, pending.pop(day), rule)
-            if run is not None and (new is None or new["start"] != run["start"]) and _is_wave(run, rule):
+            new = _extend(run, date, pending.pop(day), spec)
+            if run is not None and (new is None or new["start"] != run["start"]) and _is_wave(run, spec):
                 out.append(_row(station, run, "final"))
             run = new
         if run is not None and dt.date.fromisoformat(run["end"]) + dt.timedelta(days=1) < final_before:
-            if _is_wave(run, rule):
+            if _is_wave(run, spec):
                 out.append(_row(station, run, "final"))
             run = None
         provisional = run
         for day in sorted(pending):
-            nxt = _extend(provisional, dt.date.fromisoformat(day), pending[day], rule)
+            nxt = _extend(provisional, dt.date.fromisoformat(day), pending[day], spec)
             if nxt is None or provisional is None or nxt["start"] != provisional["start"]:
                 break
             provisional = nxt
-        if _is_wave(provisional, rule):
+        if _is_wave(provisional, spec):
             out.append(_row(station, provisional, "open"))
         if run is None and not pending:
             state.remove()
@@ -112,7 +129,7 @@ def make_updater(rule: SpellRule = HEAT):
             state.update((json.dumps({"pending": pending, "run": run}),))
             last = max([dt.date.fromisoformat(k) for k in pending] + [final_before])
             state.setTimeoutTimestamp(((last - EPOCH).days + 1) * DAY_MS + 1)
-        cols = ["station", "from_date", "to_date", "duration_in_days", rule.severe_name, rule.peak_name, "status"]
+        cols = ["station", "from_date", "to_date", "duration_in_days", spec["severe_name"], spec["peak_name"], "status"]
         frame = pd.DataFrame(out, columns=["station", "from_date", "to_date", "duration_in_days", "severe", "peak",
                                            "status"])
         frame.columns = cols
@@ -121,6 +138,9 @@ def make_updater(rule: SpellRule = HEAT):
     return update
 
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def stream_wave_updates(feed: DataFrame, rule: SpellRule = HEAT, delay: str = "2 days") -> DataFrame:
     """Current waves per station after each micro-batch (update mode), 'open' until the watermark closes them."""
     rows = watermarked(feed, delay).select(
