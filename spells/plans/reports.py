@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spells.functions.formatting import cold_wave_line, heat_wave_line
@@ -14,11 +16,12 @@ from spells.sources.report import read_report, write_report
 
 
 def _report(spark: SparkSession, data_dir: str, station: str, rule, line, job: str, path: str | None) -> DataFrame:
-    """Write the station's report as the new version at ``path`` (by default the station's report folder
-    below the shared root) and return the report's lines."""
+    """Write the station's report as the new version at ``path`` (by default the report folder of this input
+    and station below the shared root) and return the report's lines."""
     readings = filter_stations(_readings(spark, data_dir), [station])
     waves = waves_from_readings(readings, rule)
-    path = path or f"{shared_root(spark)}/spells/reports/{job}/station={station}"
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]  # one report folder per input
+    path = path or f"{shared_root(spark)}/spells/reports/{job}/source={source}/station={station}"
     write_report(waves, line, path)
     return read_report(spark, path)
 
