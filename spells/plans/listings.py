@@ -33,7 +33,9 @@ WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'
   AND json_type(json_extract(body, '$.files')) = 'ARRAY'"""
 
 _FILES = f"""SELECT page_id, requested_at, f->>'filename' AS filename, CAST(f->>'size' AS BIGINT) AS size,
-       try_strptime(f->>'lastModified', '%Y-%m-%dT%H:%M:%S%z') AS last_modified
+       coalesce(try_strptime(regexp_replace(f->>'lastModified', 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S%z'),
+                try_strptime(regexp_replace(f->>'lastModified', 'Z$', '+00:00'), '%Y-%m-%dT%H:%M:%S.%f%z'))
+         AS last_modified
 FROM (SELECT page_id, requested_at, unnest(json_extract(body, '$.files[*]')) AS f FROM ({_USABLE}))"""
 
 LISTING_PAGE_STATUS_SQL = """SELECT page_id, requested_at, status,

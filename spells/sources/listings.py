@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 FILES_SCHEMA = "isTruncated boolean, files array<struct<filename: string, size: bigint, lastModified: string>>"
-ISO_OFFSET = "yyyy-MM-dd'T'HH:mm:ssXXX"
+# ISO 8601 date-time with an offset or Z, seconds with an optional fraction of up to six digits.
+ISO_OFFSET = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
 
 
 def _keys() -> Column:

@@ -146,6 +146,9 @@ def test_listing_status_and_manifest(spark):
     assert (first.size, first.n_pages) == (7, 2)
     assert first.last_modified == dt.datetime(2016, 1, 1, 0, 0)  # UTC, session zone is UTC
     assert man["TENMIN_OBS_L2_201601010010.nc"].last_modified is None
+    frac = spark.createDataFrame([(9, t0, "c", json.dumps({"files": [
+        {"filename": "x", "size": 1, "lastModified": "2016-01-01T00:00:00.25Z"}]}))], PAGES)
+    assert L.manifest(frac).collect()[0].last_modified == dt.datetime(2016, 1, 1, 0, 0, 0, 250000)
     nxt = L.next_files(pages, "TENMIN_OBS_L2_201601010000.nc", 10).collect()
     assert [(r.filename, r.rank) for r in nxt] == [("TENMIN_OBS_L2_201601010010.nc", 1)]
 
