@@ -59,6 +59,9 @@ def test_monthly_batches_equal_full_recompute(spark, scratch):
     proc = MonthlyWaves(spark, f"{scratch}/seq", HEAT)
     for m in months:
         proc.process(df, m)
+        # after each batch the table equals the waves of all data up to the end of that month
+        upto = df.where(month_label(F.col("date")) <= m)
+        assert rows_of(proc.waves(df.schema)) == rows_of(detect(upto, HEAT))
     assert rows_of(proc.waves(df.schema)) == full
     # replaying a batch changes nothing
     proc.process(df, months[3])
