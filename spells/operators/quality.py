@@ -87,12 +87,12 @@ def approx_quantiles(readings: DataFrame, column: str = "temperature", probabili
 def month_coverage(readings: DataFrame, keys: Sequence[str] = ("station",)) -> DataFrame:
     """Months 1 to 12 without any reading, for every key-year that has readings.
 
-    The set of months seen per key-year has at most 12 elements, so collecting
-    it per group is bounded whatever the number of readings.
+    Each reading sets its month's bit; ``bit_or`` combines the bits map-side,
+    so one integer per task and key-year crosses the shuffle.
     """
-    seen = (readings.groupBy(*keys, F.year("ts").alias("year"))
-            .agg(F.collect_set(F.month("ts")).alias("_seen")))
-    missing = F.array_except(F.sequence(F.lit(1), F.lit(12)), F.col("_seen"))
+    bit = F.expr("shiftleft(1, month(ts))")
+    seen = readings.groupBy(*keys, F.year("ts").alias("year")).agg(F.bit_or(bit).alias("_seen"))
+    missing = F.expr("filter(sequence(1, 12), m -> (_seen >> m) & 1 = 0)")
     return seen.select(*keys, "year", F.explode(missing).alias("month"))
 
 
