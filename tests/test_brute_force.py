@@ -116,3 +116,24 @@ def test_detect_kinds_equals_one_rule_at_a_time(spark):
         for st, a, b, n, sev, peak in brute_force(rows, rule):
             want.append((st, rule.kind, a, b, n, sev, peak))
     assert got == sorted(want)
+
+
+def test_hot_reading_prefilter_changes_nothing(spark):
+    from spells.operators.daily import daily_extremes
+    from spells.operators.waves import waves_from_readings
+
+    rnd = random.Random(11)
+    rows = []
+    for s in range(30):
+        start = dt.datetime(2003, 6, 1) + dt.timedelta(days=rnd.randrange(0, 60))
+        for i in range(rnd.randrange(5, 40) * 6):  # made-up readings, six per day
+            ts = start + dt.timedelta(hours=4 * i)
+            v = None if rnd.random() < 0.05 else round(rnd.uniform(18, 34), 1)
+            rows.append((f"S{s}", ts, v, None if v is None else v - 2, v))
+    df = spark.createDataFrame(rows, "station string, ts timestamp_ntz, temperature double, "
+                                     "min_temperature double, max_temperature double")
+    assert HEAT.reading_prefilter() is not None
+    with_filter = sorted(tuple(r) for r in waves_from_readings(df, HEAT).collect())
+    days = daily_extremes(df).where("max_temperature IS NOT NULL")
+    without = sorted(tuple(r) for r in detect(days, HEAT).collect())
+    assert with_filter == without and with_filter
