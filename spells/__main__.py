@@ -30,6 +30,7 @@ def jobs() -> dict:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run the chosen job, or list the jobs."""
     parser = argparse.ArgumentParser(prog="spells", description="Run a spells job and write its result.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
     parser.add_argument("data_dir", nargs="?", help="folder holding the input tables as <name>.parquet")

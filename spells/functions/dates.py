@@ -17,6 +17,7 @@ def month_label(d: Column) -> Column:
 
 
 def days_in_year(year: Column) -> Column:
+    """365 or 366 for the given year."""
     return F.dayofyear(F.make_date(year, F.lit(12), F.lit(31)))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 
 def one_decimal(x: Column, decimal_comma: bool = False) -> Column:
+    """A number with one decimal, a point or optionally a comma as separator."""
     text = F.format_string("%.1f", x)
     return F.regexp_replace(text, r"\.", ",") if decimal_comma else text
 

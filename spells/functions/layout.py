@@ -55,6 +55,7 @@ READING_FIELDS = {
 
 
 def field_by_name(name: str, layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> Field:
+    """The layout field with the given name."""
     for f in layout:
         if f.name == name:
             return f

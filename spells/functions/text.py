@@ -23,6 +23,7 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def strip_padding(c: Column) -> Column:
+    """Remove spaces, tabs and carriage returns from both ends."""
     return F.btrim(c, F.lit(PADDING))
 
 
@@ -33,6 +34,7 @@ def cut(value: Column, field: Field) -> Column:
 
 
 def blank_to_null(text: Column) -> Column:
+    """Empty text becomes null."""
     return F.nullif(text, F.lit(""))
 
 
@@ -45,6 +47,7 @@ def parse_decimal(text: Column, keep_nan: bool = False) -> Column:
 
 
 def is_decimal_or_nan(text: Column) -> Column:
+    """Whether trimmed text is a decimal number or NaN in any letter case."""
     return text.rlike(NUMBER_OR_NAN_PATTERN)
 
 
@@ -59,4 +62,5 @@ def parse_date(text: Column) -> Column:
 
 
 def nan_to_null(c: Column) -> Column:
+    """NaN becomes null; other values pass unchanged."""
     return F.when(~F.isnan(c), c)

@@ -18,6 +18,7 @@ from spells.rules import SpellRule
 
 
 def series_window(keys: Sequence[str], order: str = "date"):
+    """A window over one series, in date (or another column's) order."""
     return Window.partitionBy(*keys).orderBy(order)
 
 
@@ -79,6 +80,7 @@ def merge_fragments(fragments: DataFrame, rule: SpellRule, keys: Sequence[str])
 
 
 def qualifies(rule: SpellRule) -> Column:
+    """Whether a run summary has enough days and severe days to count as a spell."""
     return (F.col("duration_in_days") >= rule.min_days) & (F.col(rule.severe_name) >= rule.min_severe)
 
 

@@ -14,10 +14,12 @@ from spells.rules import HEAT, SpellRule
 
 
 def wave_columns(rule: SpellRule, keys: Sequence[str]) -> list[str]:
+    """The output columns of a wave table under a rule."""
     return [*keys, "from_date", "to_date", "duration_in_days", rule.severe_name, rule.peak_name]
 
 
 def member_days(daily: DataFrame, rule: SpellRule) -> DataFrame:
+    """The days that pass the rule's member test; a null value never does."""
     return daily.where(F.coalesce(rule.member.expr(), F.lit(False)))
 
 

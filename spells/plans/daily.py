@@ -95,6 +95,7 @@ def station_wave_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def heat_waves_of_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heat waves of the daily table's clean daily values."""
     return detect(_values(spark, data_dir), HEAT)
 
 

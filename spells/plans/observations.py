@@ -24,6 +24,7 @@ from spells.sources import observations as OBS
 
 
 def obs_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw observation lines of ``data_dir``."""
     return read_table(spark, data_dir, "obs_lines")
 
 

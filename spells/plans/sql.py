@@ -15,17 +15,20 @@ TS_RE = r"'[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}'"
 
 
 def field_sql(name: str) -> str:
+    """SQL for the trimmed text of a layout field."""
     f = next(x for x in OBSERVATION_LAYOUT if x.name == name)
     length = (f.end - f.start) if f.end is not None else 1048576
     return f"trim(substr(value, {f.start + 1}, {length}), {PAD})"
 
 
 def number_sql(text: str, keep_nan: bool = False) -> str:
+    """SQL turning trimmed text into a double: decimals parse, NaN optionally kept, anything else null."""
     nan = f" WHEN lower({text}) = 'nan' THEN CAST('NaN' AS DOUBLE)" if keep_nan else ""
     return f"CASE WHEN regexp_full_match({text}, {DECIMAL_RE}) THEN CAST({text} AS DOUBLE){nan} END"
 
 
 def ts_sql(text: str) -> str:
+    """SQL turning trimmed text into a timestamp when it has the exact yyyy-MM-dd HH:mm:ss shape."""
     return f"CASE WHEN regexp_full_match({text}, {TS_RE}) THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END"
 
 
@@ -45,6 +48,7 @@ READINGS_SQL = f"""SELECT * FROM (
 
 
 def with_readings(body: str) -> str:
+    """Prefix a statement with the readings of the observation lines as a named subquery."""
     return f"WITH readings AS ({READINGS_SQL})\n{body}"
 
 

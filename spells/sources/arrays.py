@@ -10,6 +10,7 @@ from spells.rules import HEAT, SpellRule
 
 
 def rejection_reason():
+    """Why a series cannot be paired position by position, or null when it can."""
     d, t = F.col("dates"), F.col("temperatures")
     return (F.when(d.isNull(), F.lit("null_dates"))
             .when(t.isNull(), F.lit("null_temperatures"))

@@ -21,6 +21,7 @@ LINES = "lines"
 
 
 def observation_table_schema() -> str:
+    """The DDL schema of the loaded observation table."""
     types = {"timestamp": "timestamp_ntz", "string": "string", "double": "double"}
     cols = ["file_name string"] + [f"{f.name} {types[f.kind]}" for f in OBSERVATION_LAYOUT] + ["month string"]
     return ", ".join(cols)
@@ -35,6 +36,7 @@ def landing_lines(spark: SparkSession, path: str, max_files_per_trigger: int | N
 
 
 def with_month(observations: DataFrame) -> DataFrame:
+    """Add the 'yyyy-MM' month of the observation time, the table's partition column."""
     return observations.withColumn("month", F.date_format("dtg", "yyyy-MM"))
 
 

@@ -28,10 +28,12 @@ def read_observation_files(spark: SparkSession, paths: str | list[str], first_fi
 
 
 def is_header(value: Column) -> Column:
+    """A header line starts with '#'."""
     return value.startswith("#")
 
 
 def is_blank(value: Column) -> Column:
+    """A line that is empty once padding is trimmed."""
     return T.strip_padding(value) == F.lit("")
 
 
@@ -47,6 +49,7 @@ def field_text(name: str, layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> Col
 
 
 def field_value(f: Field, keep_nan: bool) -> Column:
+    """The typed value of a layout field; NaN stays NaN only when ``keep_nan``."""
     text = T.strip_padding(T.cut(F.col("value"), f))
     if f.kind == "timestamp":
         return T.parse_timestamp(text)
@@ -56,6 +59,7 @@ def field_value(f: Field, keep_nan: bool) -> Column:
 
 
 def parsed_fields(keep_nan: bool, layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> list[Column]:
+    """Typed columns for every field of a layout."""
     return [field_value(f, keep_nan).alias(f.name) for f in layout]
 
 

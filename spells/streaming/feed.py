@@ -39,4 +39,5 @@ def daily_window_aggregate(feed: DataFrame, delay: str) -> DataFrame:
 
 
 def day_of(window_col: str = "day"):
+    """The UTC date on which a one-day event-time window starts."""
     return utc_date(F.col(f"{window_col}.start"))

@@ -33,6 +33,7 @@ STATE_SCHEMA = "state string"
 
 
 def output_schema(rule: SpellRule) -> str:
+    """Columns of the live wave updates for a rule."""
     return (f"station string, from_date date, to_date date, duration_in_days bigint, {rule.severe_name} bigint, "
             f"{rule.peak_name} double, status string")
 
