@@ -36,3 +36,15 @@ def test_cold_waves_keep_every_reading_before_the_daily_aggregate(spark, data_ro
 def test_parsing_prunes_to_the_text_column(spark, data_root):
     p = plan(observations.daily_max(spark, f"{data_root}/sf0.001"))
     assert "ReadSchema: struct<value:string>" in p
+
+
+def test_month_coverage_combines_integers_map_side(spark, data_root):
+    p = plan(profiles.month_coverage(spark, f"{data_root}/sf0.001"))
+    assert "partial_bit_or" in p and "collect_set" not in p
+
+
+def test_reading_cadence_never_windows_a_whole_station(spark, data_root):
+    p = plan(profiles.reading_cadence(spark, f"{data_root}/sf0.001"))
+    windows = [line for line in p.splitlines() if "Window [" in line]
+    # raw timestamps are windowed per station and day; only one row per station-day is windowed per station
+    assert any("_day" in line and "lag(ts" in line for line in windows)
