@@ -2,9 +2,9 @@
 
 Each partition packs its pieces by best-fit decreasing and computes a lower
 bound on its number of sequences from dual feasible functions.  A partition
-that meets its bound is finished.  The others give up the pieces of their
-sequences with gaps, and those are dealt anew over fewer partitions and packed
-again, so every round works on what is left of the last one.
+that meets its bound is finished but for its emptiest sequence.  The others
+give up the pieces of all their sequences with gaps.  What was given up is dealt
+anew over fewer partitions and packed again.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from spells.session import read_table
 
 CAPACITY = 4096
 END_OF_DOCUMENT = 1
-#: Pieces that one task packs at a time, and rounds of exchange after which sequences stay as they are.
+#: Pieces that one task packs at a time, twice as many in every further round, and rounds of exchange after which sequences stay as they are.
 PIECES_PER_GROUP = 50_000
 ROUNDS = 4
 #: Words remembered with their ids by each task.
@@ -179,16 +179,17 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, group: int = PIECES_PER_GR
     left, done = pieces.select(names), []
     count = left.count()
     for turn in range(rounds):
-        groups = max(1, -(-count // group))
+        groups = max(1, -(-count // (group << turn)))
         last = groups == 1 or turn == rounds - 1
 
         def pack_group(key, rows):
             rows = rows.sort_values(["length", "doc_id", "piece"], ignore_index=True)
             lengths = rows["length"].to_numpy()
             bins, offsets, room = best_fit_decreasing(lengths, capacity)
-            certified = last or len(room) == fewest_bins(lengths, capacity)
+            certified = len(room) == fewest_bins(lengths, capacity)
+            settled = last | (room == 0) | (certified & (np.arange(len(room)) != room.argmax()))
             return rows[names].assign(sequence_id=(turn << 58) + (int(key[0]) << 28) + bins, offset=offsets,
-                               settled=certified | (room[bins] == 0))
+                                      settled=settled[bins])
 
         deal = F.pmod(F.xxhash64("doc_id", "piece", F.lit(turn)), F.lit(groups))
         packed = staged(left.withColumn("_group", deal).groupBy("_group").applyInPandas(pack_group, schema), "packing")
