@@ -101,9 +101,9 @@ def test_packing_is_gapless_and_meets_its_bound(documents):
 
 
 def test_packing_exchanges_between_groups(spark):
-    pieces = spark.range(400).selectExpr("id as doc_id", "0 as piece", "cast(500 + id * 37 % 3000 as long) as length")
-    rows = packing.pack(pieces, group=40).toPandas()
-    assert len(rows) == 400 and rows.groupby("sequence_id")["length"].sum().max() <= 4096
+    pieces = spark.range(8000).selectExpr("id as doc_id", "0 as piece", "cast(500 + id * 37 % 3000 as long) as length")
+    rows = packing.pack(pieces, group=800).toPandas()
+    assert len(rows) == 8000 and rows.groupby("sequence_id")["length"].sum().max() <= 4096
     at_once = len(packing.best_fit_decreasing(rows["length"].to_numpy(), 4096)[2])
     assert rows["sequence_id"].nunique() <= 1.03 * at_once
 
