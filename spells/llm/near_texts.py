@@ -26,9 +26,11 @@ from spells.session import read_table
 PERCENT = 75
 #: Counters of the frequency sketch, and slices in which they are added up.
 COUNTERS, SLICES = 1 << 20, 64
-MOST_SHARED = 8
-#: Cost of comparing two whole sets, in units of reading one more entry of a token's list.
-COMPARISON = 20.0
+#: Cost of comparing two whole sets, in units of reading one more entry of a token's list, and the
+#: entries that an infrequent token is expected to add.
+COMPARISON, RARE = 5.0, 0.05
+#: Tokens that one task sorts to find those that several documents list.
+TOKENS_PER_BUCKET = 4_000_000
 #: Words of the bit map that spares documents outside all pairs from being read again.
 MAP_WORDS = 1 << 18
 
@@ -41,6 +43,11 @@ def _signed(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
+def _node(tokens: np.ndarray) -> int:
+    """Fingerprint of a set."""
+    return int(_signed(np.bitwise_xor.reduce(mixed(tokens + np.uint64(len(tokens))), keepdims=True))[0])
+
+
 def summarise(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
     """(id, node, n_shingles) per (id, text) row, and how often tokens fall on each counter, over all documents.
 
@@ -54,8 +61,7 @@ def summarise(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
             sizes, nodes = [], []
             for tokens in shingle_sets(_texts(batch.column(1))):
                 sizes.append(len(tokens))
-                nodes.append(int(_signed(np.bitwise_xor.reduce(mixed(tokens + np.uint64(len(tokens))), keepdims=True))[0])
-                             if len(tokens) else None)
+                nodes.append(_node(tokens) if len(tokens) else None)
                 np.add.at(seen, (tokens >> np.uint64(44)).astype(np.int64), 1)
             n = len(sizes)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
@@ -87,14 +93,13 @@ def prefix(tokens: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int]:
     The first ``n - ceil(0.75 n) + k`` tokens of two similar sets share at least
     ``k``; ``k`` is chosen so that list entries read and sets compared cost least.
     """
-    load = frequency[(tokens >> np.uint64(44)).astype(np.int64)]
+    load = frequency[(tokens >> np.uint64(44)).astype(np.int64)] + RARE
     order = np.argsort(load, kind="stable")
     needed = -(-PERCENT * len(tokens) // 100)
     length = len(tokens) - needed + 1
-    read = np.cumsum(load[order])
-    shared = np.arange(1, min(MOST_SHARED, needed) + 1)
-    entries = read[length - 2 + shared]
-    best = int(np.argmin(entries * (1 + COMPARISON / shared) + shared))
+    shared = np.arange(1, needed + 1)
+    entries = np.cumsum(load[order])[length - 2 + shared]
+    best = int(np.argmin(entries * (1 + COMPARISON / shared)))
     return tokens[order[:length + best]], best + 1
 
 
@@ -108,20 +113,53 @@ def listed(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
                 rows = []
                 for tokens in shingle_sets(_texts(batch.column(1).slice(at, 500))):
                     if len(tokens):
-                        node = np.bitwise_xor.reduce(mixed(tokens + np.uint64(len(tokens))))
                         first, needed = prefix(tokens, shared.value)
-                        rows.append((first, node, len(tokens), needed))
+                        rows.append((first, _node(tokens), len(tokens), needed))
                 if rows:
                     times = [len(r[0]) for r in rows]
                     yield pa.RecordBatch.from_pydict({
                         "token": _signed(np.concatenate([r[0] for r in rows])),
-                        "node": _signed(np.repeat(np.array([r[1] for r in rows], dtype=np.uint64), times)),
+                        "node": np.repeat(np.array([r[1] for r in rows], dtype=np.int64), times),
                         "n": np.repeat(np.array([r[2] for r in rows], dtype=np.int32), times),
                         "needed": np.repeat(np.array([r[3] for r in rows], dtype=np.int32), times)})
 
     return documents.mapInArrow(read, "token long, node long, n int, needed int")
 
 
+def shared_tokens(lists: DataFrame, buckets: int) -> DataFrame:
+    """The tokens that more than one row of ``lists`` has.
+
+    Tasks send tokens in sorted blocks, none more than twice, so a token of
+    very many documents weighs no more than others.
+    """
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+
+        def blocks() -> pa.RecordBatch:
+            tokens = np.sort(np.concatenate(held))
+            tokens = tokens[np.r_[True, True, tokens[2:] != tokens[:-2]][:len(tokens)]]
+            bucket = (mixed(tokens.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+            order = np.argsort(bucket, kind="stable")
+            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+            return pa.RecordBatch.from_pydict({"bucket": pa.array(range(buckets), pa.int64()), "tokens": pa.array(
+                [tokens[order[i:j]].tobytes() for i, j in zip(cuts, cuts[1:])], pa.binary())})
+
+        for batch in batches:
+            held.append(batch.column(0).to_numpy())
+            if sum(map(len, held)) > TOKENS_PER_BUCKET:
+                yield blocks()
+                held.clear()
+        if held:
+            yield blocks()
+
+    def find(rows: pd.DataFrame) -> pd.DataFrame:
+        tokens = np.sort(np.frombuffer(b"".join(rows["tokens"]), dtype=np.int64))
+        return pd.DataFrame({"token": np.unique(tokens[1:][tokens[1:] == tokens[:-1]])})
+
+    return (lists.select("token").mapInArrow(pack, "bucket long, tokens binary")
+            .groupBy("bucket").applyInPandas(find, "token long"))
+
+
 def similar(documents: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those (a, b) pairs of nodes whose sets reach the threshold.
 
@@ -129,24 +167,29 @@ def similar(documents: DataFrame, members: DataFrame, pairs: DataFrame) -> DataF
     most of the others, and a join removes what it lets through by chance.
     """
     nodes = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "node")
-    chosen = staged(members.groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node"), "near-texts")
+    chosen = members.groupBy("node").agg(F.min("id").alias("id")).join(nodes, "node")
     place = F.pmod(F.xxhash64("id"), F.lit(MAP_WORDS * 64))
-    words = (chosen.select(F.floor(place / 64).alias("word"), F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int")).alias("bit"))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = (chosen.select(F.floor(place / 64).alias("word"), bit.alias("bit"))
              .groupBy("word").agg(F.bit_or("bit").alias("bits")).toPandas())
     bits = np.zeros(MAP_WORDS, dtype=np.int64)
     bits[words["word"].to_numpy(dtype=np.int64)] = words["bits"].to_numpy(dtype=np.int64)
     shared = documents.sparkSession.sparkContext.broadcast(bits)
 
-    @F.pandas_udf("boolean")
-    def maybe(place: pd.Series) -> pd.Series:
-        at = place.to_numpy()
-        return pd.Series((shared.value[at // 64] >> (at % 64)) & 1 == 1)
-
-    @F.pandas_udf("array<long>")
-    def tokens(texts: pd.Series) -> pd.Series:
-        return pd.Series([_signed(t) for t in shingle_sets([t or b"" for t in texts])])
-
-    sets = staged(documents.filter(maybe(place)).join(chosen, "id").select("node", tokens("text").alias("tokens")), "near-texts")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            batch = batch.filter(pa.array((shared.value[at // 64] >> (at % 64)) & 1 == 1))
+            for row in range(0, len(batch), 500):
+                part = batch.slice(row, 500)
+                found = [(i, _node(t), _signed(t)) for i, t in zip(part.column(0).to_pylist(), shingle_sets(_texts(part.column(1))))
+                         if len(t)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                        zip(*found), (pa.int64(), pa.int64(), pa.list_(pa.int64())))], names=["id", "node", "tokens"])
+
+    sets = staged(documents.withColumn("place", place).mapInArrow(read, "id long, node long, tokens array<long>")
+                  .join(chosen.select("id"), "id", "left_semi").drop("id"), "near-texts")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
     return staged(pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
                   .filter(100 * both >= PERCENT * (F.size("tokens_a") + F.size("tokens_b") - both)).select("a", "b"), "near-texts")
@@ -162,14 +205,16 @@ def components(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     every, seen = summarise(texts)
     members = every.filter("node is not null")
     lists = staged(listed(texts, extra_documents(seen)), "near-texts")
-    common = (lists.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most"))
-              .filter("least < most").select("token", "least"))
-    meeting = staged(lists.join(common, "token").distinct(), "near-texts")
-    stars = staged(meeting.filter("node <> least").select(F.col("node").alias("a"), F.col("least").alias("b")).distinct(), "near-texts")
+    common = shared_tokens(lists, max(1, int(seen.sum()) // TOKENS_PER_BUCKET))
+    meeting = staged(lists.join(common, "token"), "near-texts")
+    least = meeting.groupBy("token").agg(F.min("node").alias("least"))
+    stars = staged(meeting.join(least, "token").filter("node <> least")
+                   .groupBy(F.col("node").alias("a"), F.col("least").alias("b"), "needed").agg(F.count(F.lit(1)).alias("shared"))
+                   .filter("shared >= needed").select("a", "b").distinct(), "near-texts")
     links = similar(texts, members, stars)
     found = connected_components(links)
 
-    placed = (meeting.drop("least").join(found, "node", "left")
+    placed = (meeting.distinct().join(found, "node", "left")
               .withColumn("component", F.coalesce("component", "node")))
     apart = placed.groupBy("token").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).filter("c1 < c2")
     open_lists = staged(placed.join(apart.select("token"), "token"), "near-texts")

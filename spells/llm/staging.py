@@ -19,7 +19,7 @@ from spells.session import new_run_dir
 def staged(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read back."""
     path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -32,11 +32,13 @@ def hashed_sample(df: DataFrame, key: str, strata: str, per_stratum: int, seed:
     """About ``per_stratum`` rows of each value of ``strata``, the same rows however the table is laid out.
 
     A row is kept when the hash of its key falls below its stratum's sampling
-    rate, so nothing is sorted and one stratum may hold most of the table.
+    rate, so nothing is sorted and one stratum may hold most of the table.  The
+    strata are class labels: their sizes, a row each, are sent to all tasks so
+    that the texts are not shuffled.
     """
     sizes = df.groupBy(F.col(strata).alias("_stratum")).agg(F.count(F.lit(1)).alias("_size"))
     draw = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    return (df.join(sizes, F.col(strata) == F.col("_stratum"))
+    return (df.join(F.broadcast(sizes), F.col(strata) == F.col("_stratum"))
             .filter(draw * F.col("_size") < per_stratum)
             .drop("_stratum", "_size"))
 
