@@ -29,8 +29,9 @@ def strip_padding(c: Column) -> Column:
 
 def cut(value: Column, field: Field) -> Column:
     """The padded text of ``field``; empty when the line ends before it."""
-    length = (field.end - field.start) if field.end is not None else 1 << 20
-    return F.substring(value, field.start + 1, length)
+    if field.end is None:
+        return F.substr(value, F.lit(field.start + 1))
+    return F.substring(value, field.start + 1, field.end - field.start)
 
 
 def blank_to_null(text: Column) -> Column:

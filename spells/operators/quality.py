@@ -9,6 +9,8 @@ number of raw readings of a busy station.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,7 +58,7 @@ def yearly_completeness(readings: DataFrame, cadence_minutes: int = 10, keys: Se
     """Distinct timestamps per key and year against the count a regular cadence gives."""
     per_ts = readings.groupBy(*keys, "ts").agg(F.count(F.lit(1)).alias("_rows"))
     year = F.year("ts").alias("year")
-    expected = (days_in_year(F.col("year")) * F.lit(1440 // cadence_minutes)).cast("bigint")
+    expected = F.floor(days_in_year(F.col("year")) * 1440 / cadence_minutes).cast("bigint")
     return (per_ts.groupBy(*keys, year)
             .agg(F.sum("_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct"))
             .select(*keys, "year", expected.alias("expected"), "n_rows", "n_distinct",
@@ -67,7 +69,7 @@ def approx_yearly_completeness(readings: DataFrame, cadence_minutes: int = 10, r
                                keys: Sequence[str] = ("station",)) -> DataFrame:
     """Completeness from a HyperLogLog++ estimate of distinct timestamps: no shuffle of raw timestamps."""
     year = F.year("ts").alias("year")
-    expected = (days_in_year(F.col("year")) * F.lit(1440 // cadence_minutes)).cast("bigint")
+    expected = F.floor(days_in_year(F.col("year")) * 1440 / cadence_minutes).cast("bigint")
     return (readings.groupBy(*keys, year)
             .agg(F.approx_count_distinct("ts", rsd).alias("_est"))
             .select(*keys, "year", expected.alias("expected"), (F.col("_est") / expected).alias("completeness")))
@@ -165,8 +167,9 @@ def reading_cadence(readings: DataFrame, keys: Sequence[str] = ("station",)) ->
                   F.min("interval").alias("min_interval_s"))
              .select(*keys, (-F.col("_m._neg")).alias("modal_interval_s"), "min_interval_s"))
     n = days.groupBy(*keys).agg(F.sum("_n").alias("n_distinct"))
-    return (n.join(modal, list(keys), "left")
-            .select(*keys, "n_distinct", F.col("modal_interval_s").cast("bigint"),
+    same = reduce(and_, [n[k].eqNullSafe(modal[k]) for k in keys])  # a blank station id is a key of its own
+    return (n.join(modal, same, "left")
+            .select(*[n[k] for k in keys], "n_distinct", F.col("modal_interval_s").cast("bigint"),
                     F.col("min_interval_s").cast("bigint")))
 
 

@@ -177,18 +177,20 @@ def compact_wave_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return ST.compact_store(_stored(spark, data_dir))
 
 
-def upsert_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_waves(spark: SparkSession, data_dir: str, state: str | None = None, new_state: str | None = None) -> DataFrame:
     """Fresh heat waves replace stored ones by station and start date; the result is the new stored state.
 
-    The merged table is written to a new folder and read back, so the table
-    being read is never overwritten.
+    ``state`` is the folder of an earlier result to go on from, by default the
+    stored table.  The merged table is written to ``new_state``, by default a new
+    folder, with the batch and time of each wave, so it can be merged into again.
     """
-    stored = ST.compact_store(_stored(spark, data_dir))
-    merged = ST.upsert(stored, heat_waves_of_daily(spark, data_dir),
-                       value_columns=["to_date", "duration_in_days", "number_tropical_days", "max_temperature"])
-    out = new_run_dir(spark, "upsert_waves")
-    merged.write.parquet(out)
-    return spark.read.parquet(out)
+    values = ["to_date", "duration_in_days", "number_tropical_days", "max_temperature"]
+    stored = ST.compact_store(spark.read.parquet(state) if state else _stored(spark, data_dir))
+    fresh = heat_waves_of_daily(spark, data_dir).withColumns(
+        {"batch_id": F.date_format("to_date", "yyyy-MM"), "written_at": F.current_timestamp()})
+    out = new_state or new_run_dir(spark, "upsert_waves")
+    ST.upsert(stored, fresh, value_columns=[*values, "batch_id", "written_at"]).write.parquet(out)
+    return spark.read.parquet(out).drop("batch_id", "written_at")
 
 
 def wave_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,9 +207,9 @@ def daily_obs_quality(spark: SparkSession, data_dir: str, lo: float = -60.0, hi:
                 .agg(F.count(F.lit(1)).alias("rows"),
                      F.min(pair).alias("lo_pair"), F.max(pair).alias("hi_pair"),
                      F.count_if(mx.isNull()).alias("null_max"), F.count_if(mn.isNull()).alias("null_min"),
-                     F.sum(F.isnan(mx).cast("long") + F.isnan(mn).cast("long")).alias("nan_values"),
-                     F.sum((~F.isnan(mx) & ~mx.between(lo, hi)).cast("long")
-                           + (~F.isnan(mn) & ~mn.between(lo, hi)).cast("long")).alias("out_of_range")))
+                     (F.count_if(F.isnan(mx)) + F.count_if(F.isnan(mn))).alias("nan_values"),
+                     (F.count_if(~F.isnan(mx) & ~mx.between(lo, hi))
+                      + F.count_if(~F.isnan(mn) & ~mn.between(lo, hi))).alias("out_of_range")))
     span = per_date.groupBy("station").agg(F.min("date").alias("first"), F.max("date").alias("last"))
     year = F.year("date")
     per_year = (per_date.groupBy("station", year.alias("year"))

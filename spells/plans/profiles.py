@@ -98,7 +98,7 @@ def file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     empty = ~header & OBS.is_blank(v)
     data = ~header & ~empty
     ts = T.parse_timestamp(T.strip_padding(T.cut(v, field_by_name("dtg"))))
-    short = data & (F.length(F.regexp_replace(v, "\r$", "")) < F.lit(FULL_LINE_LENGTH))
+    short = data & (F.length(F.regexp_replace(v, r"\r\z", "")) < F.lit(FULL_LINE_LENGTH))
     data_ts = F.when(data, ts)
     return (obs_lines(spark, data_dir).groupBy("file_name")
             .agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(header).alias("n_header"),

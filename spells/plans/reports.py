@@ -20,7 +20,7 @@ def _report(spark: SparkSession, data_dir: str, station: str, rule, line, job: s
     and station below the shared root) and return the report's lines."""
     readings = filter_stations(_readings(spark, data_dir), [station])
     waves = waves_from_readings(readings, rule)
-    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]  # one report folder per input
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()  # one report folder per input
     path = path or f"{shared_root(spark)}/spells/reports/{job}/source={source}/station={station}"
     write_report(waves, line, path)
     return read_report(spark, path)

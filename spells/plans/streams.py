@@ -1,8 +1,7 @@
 """Streaming jobs run over the feed table as a stream, each into a checkpointed table that is then read back.
 
-The table folder is the stream's source (only the feed file is picked up);
-every query keeps its progress in a checkpoint below the shared folder, so
-running it again resumes instead of starting over.
+The feed table, one file or a folder of part files, is the stream's source.
+Every call runs to the end of the table in a new output and checkpoint folder.
 """
 
 from __future__ import annotations
@@ -11,14 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spells.plans.feed import FEED_LATEST_READINGS_SQL
 from spells.rules import COLD, HEAT
-from spells.session import new_run_dir
+from spells.session import new_run_dir, table_path
 from spells.streaming import jobs as J
 from spells.streaming.feed import feed_stream
 from spells.streaming.sinks import LatestReadingsTable, run_to_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed_stream(spark, data_dir, "feed_obs.parquet")
+    return feed_stream(spark, table_path(data_dir, "feed_obs") + "*")
 
 
 def _run(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:

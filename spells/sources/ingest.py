@@ -29,7 +29,7 @@ def observation_table_schema() -> str:
 
 def landing_lines(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of ``(file_name, value)`` lines of the text files arriving in ``path``."""
-    reader = spark.readStream.format("text")
+    reader = spark.readStream.format("text").option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path).select(F.col("_metadata.file_name").alias("file_name"), "value")

@@ -14,12 +14,18 @@ def _keys() -> Column:
     return F.json_object_keys("body")
 
 
+def _is_json(body: Column) -> Column:
+    """Whether the text is one JSON value and nothing else: alone in brackets it makes an array of one."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+
+
 def page_status(pages: DataFrame) -> DataFrame:
     """Classify each response: 'null', 'malformed', 'error', 'empty' or 'ok', with file count and truncation."""
     parsed = pages.select("page_id", "requested_at", "body", _keys().alias("_k"),
                           F.from_json("body", FILES_SCHEMA).alias("_j"))
     n = F.size("_j.files")
     status = (F.when(F.col("body").isNull(), F.lit("null"))
+              .when(~_is_json(F.col("body")), F.lit("malformed"))
               .when(F.col("_k").isNull() & F.get_json_object("body", "$").isNull(), F.lit("malformed"))
               .when(F.col("_k").isNull() | ~F.array_contains("_k", "files") | F.col("_j.files").isNull(),
                     F.lit("error"))
@@ -33,7 +39,7 @@ def page_status(pages: DataFrame) -> DataFrame:
 
 def listed_files(pages: DataFrame) -> DataFrame:
     """One row per file element of every usable response, with the page it came from."""
-    parsed = pages.where(F.col("body").isNotNull()).select(
+    parsed = pages.where(_is_json(F.col("body"))).select(
         "page_id", "requested_at", F.from_json("body", FILES_SCHEMA).alias("_j"), _keys().alias("_k"))
     usable = parsed.where(F.array_contains("_k", "files") & F.col("_j.files").isNotNull())
     return usable.select("page_id", "requested_at", F.explode("_j.files").alias("f")).select(

@@ -21,7 +21,7 @@ def read_observation_files(spark: SparkSession, paths: str | list[str], first_fi
     ``first_field_only`` keeps the text before the first comma, for exports that
     append comma-separated extras to each fixed-width line.
     """
-    lines = spark.read.text(paths).select(F.col("_metadata.file_name").alias("file_name"), "value")
+    lines = spark.read.text(paths, lineSep="\n").select(F.col("_metadata.file_name").alias("file_name"), "value")
     if first_field_only:
         lines = lines.withColumn("value", F.substring_index("value", ",", 1))
     return lines
@@ -83,7 +83,7 @@ def line_problem(layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> Column:
     v = F.col("value")
     ts_field = layout[0]
     bad_ts = T.parse_timestamp(T.strip_padding(T.cut(v, ts_field))).isNull()
-    body = F.regexp_replace(v, "\r$", "")
+    body = F.regexp_replace(v, r"\r\z", "")
     short = F.length(body) < F.lit(FULL_LINE_LENGTH)
     bad_number = F.lit(False)
     for f in layout:

@@ -63,13 +63,20 @@ class LatestReadingsTable:
     def _empty(self, extra: str) -> DataFrame:
         return self.spark.createDataFrame([], f"{FEED_SCHEMA}, {extra}")
 
+    def _finished(self, upto: int) -> list[str]:
+        """Folders of the compactions up to a batch that were written to the end."""
+        p, fs = self._fs(f"{self.root}/base/upto={upto}")
+        attempts = [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
+        return [a for a in attempts if fs.exists(self._fs(f"{a}/_SUCCESS")[0])]
+
     def _base(self, before: int | None = None) -> tuple[DataFrame, int]:
-        marks = [m for m in self._children(f"{self.root}/base", "upto=") if before is None or m < before]
+        marks = [m for m in self._children(f"{self.root}/base", "upto=")
+                 if (before is None or m < before) and self._finished(m)]
         if not marks:
             return self._empty("upto bigint, attempt string"), -1
         last = max(marks)
         base = (self.spark.read.schema(f"{FEED_SCHEMA}, attempt string")
-                .parquet(f"{self.root}/base/upto={last}"))
+                .option("basePath", f"{self.root}/base/upto={last}").parquet(*self._finished(last)))
         return base, last
 
     def _deltas(self, after: int, upto: int | None = None) -> DataFrame:
