@@ -182,22 +182,23 @@ def fit(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 32,
     return m
 
 
-def train(labelled: DataFrame, per_class: int = DOCUMENTS_PER_CLASS) -> QualityModel | None:
-    """Fit on about ``per_class`` documents of each ``quality`` value of (doc_id, text, quality) rows.
+def train(documents: DataFrame, labels: DataFrame, per_class: int = DOCUMENTS_PER_CLASS) -> QualityModel | None:
+    """Fit on about ``per_class`` documents of each ``quality`` value of the (doc_id, quality) labels.
 
     The sample's classes are drawn alike, so the output is shifted back to
     their true shares.  None when fewer than two classes are present.
     """
-    known = (labelled.select("doc_id", "text", "quality").dropna()
-             .filter(F.length("text").between(1, TRAINING_CHARS)))
+    known = labels.select("doc_id", "quality").dropna()
     sizes = dict(known.groupBy("quality").count().toPandas().itertuples(index=False))
     if len(sizes) < 2:
         return None
-    sample = hashed_sample(known, "doc_id", "quality", per_class, seed=9).toPandas().sort_values("doc_id")
+    drawn = hashed_sample(known, "doc_id", "quality", per_class, seed=9)
+    sample = (documents.select("doc_id", "text").filter(F.length("text").between(1, TRAINING_CHARS))
+              .join(F.broadcast(drawn), "doc_id").toPandas().sort_values("doc_id"))
     good = (sample["quality"] == 1).to_numpy(dtype=np.float32)
     m = fit([t.encode("utf-8", "replace") for t in sample["text"]], good)
-    drawn = np.log(max(good.sum(), 1) / max((1 - good).sum(), 1))
-    m.out_shift[0] += np.log(sizes.get(1, 0.5) / sizes.get(0, 0.5)) - drawn
+    share = np.log(max(good.sum(), 1) / max((1 - good).sum(), 1))
+    m.out_shift[0] += np.log(sizes.get(1, 0.5) / sizes.get(0, 0.5)) - share
     return m
 
 
@@ -224,7 +225,7 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = fold_of(F.col("doc_id"), 5) == 0
     labels = read_table(spark, data_dir, "labels").select("doc_id", "quality")
-    model = train(documents.filter(~held_out).join(labels, "doc_id"))
+    model = train(documents, labels.filter(~held_out))
     return score_quality(documents, model).select(
         "doc_id", held_out.alias("held_out"), F.col("quality_score").alias("score"),
         F.when(F.col("quality_score") >= 0.3, 1).otherwise(0).alias("predicted"))

@@ -138,12 +138,12 @@ def test_quality_on_held_out_texts(spark, documents):
     rng = random.Random(3)
     rows = [(i, (words(rng, 80) if i % 2 else words(rng, 80).upper() + "!!"), i % 2) for i in range(300)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
-    model = quality.train(frame.filter("doc_id < 200"))
+    model = quality.train(frame, frame.filter("doc_id < 200"))
     told = quality.score_quality(frame.filter("doc_id >= 200"), model).collect()
     assert np.mean([(r.quality_score >= 0.5) == r.quality for r in told]) > 0.95
     scores = [r.quality_score for r in quality.score_quality(documents, model).collect()]
     assert len(scores) == documents.count() and all(0 <= s <= 1 for s in scores)
-    assert quality.train(frame.limit(0)) is None
+    assert quality.train(frame, frame.limit(0)) is None
 
 
 def test_mixing_reaches_targets(spark):
