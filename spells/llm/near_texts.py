@@ -6,6 +6,9 @@ many others takes a longer prefix and in return asks for more shared tokens
 before a pair is compared.  Sets are compared in two steps: first every document
 with the least of those sharing a token, which settles groups of copies without
 pairing them up; then the pairs that are still in different components.
+Tokens of a prefix that no other document lists bound what its document can share
+with any other, so most documents that merely have a passage in common, or differ
+a little too much, are told apart without being paired.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spells.llm.components import connected_components
@@ -87,8 +90,8 @@ def extra_documents(seen: np.ndarray) -> np.ndarray:
     return np.where(excess > 1, np.exp2(np.floor(np.log2(np.maximum(excess, 1)))), 0).astype(np.float32)
 
 
-def prefix(tokens: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int]:
-    """Tokens under which a set is listed, and how many of them a partner must share.
+def prefix(tokens: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int, int]:
+    """Tokens under which a set is listed, how many of them a partner must share, and the last one's place in the common order.
 
     The first ``n - ceil(0.75 n) + k`` tokens of two similar sets share at least
     ``k``; ``k`` is chosen so that list entries read and sets compared cost least.
@@ -100,11 +103,16 @@ def prefix(tokens: np.ndarray, frequency: np.ndarray) -> tuple[np.ndarray, int]:
     shared = np.arange(1, needed + 1)
     entries = np.cumsum(load[order])[length - 2 + shared]
     best = int(np.argmin(entries * (1 + COMPARISON / shared)))
-    return tokens[order[:length + best]], best + 1
+    first = tokens[order[:length + best]]
+    rank = int(np.frexp(frequency[int(first[-1] >> np.uint64(44))])[1])
+    return first, best + 1, rank << 56 | int(first[-1] >> np.uint64(8))
 
 
 def listed(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
-    """One (token, node, n, needed) row per prefix token of every (id, text) row."""
+    """One (token, node, n, needed, listed, reach) row per prefix token of every (id, text) row.
+
+    ``listed`` is the length of the prefix and ``reach`` the place of its last token.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(frequency)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,17 +121,17 @@ def listed(documents: DataFrame, frequency: np.ndarray) -> DataFrame:
                 rows = []
                 for tokens in shingle_sets(_texts(batch.column(1).slice(at, 500))):
                     if len(tokens):
-                        first, needed = prefix(tokens, shared.value)
-                        rows.append((first, _node(tokens), len(tokens), needed))
+                        first, needed, reach = prefix(tokens, shared.value)
+                        rows.append((first, _node(tokens), len(tokens), needed, len(first), reach))
                 if rows:
                     times = [len(r[0]) for r in rows]
                     yield pa.RecordBatch.from_pydict({
                         "token": _signed(np.concatenate([r[0] for r in rows])),
-                        "node": np.repeat(np.array([r[1] for r in rows], dtype=np.int64), times),
-                        "n": np.repeat(np.array([r[2] for r in rows], dtype=np.int32), times),
-                        "needed": np.repeat(np.array([r[3] for r in rows], dtype=np.int32), times)})
+                        **{name: np.repeat(np.array([r[i] for r in rows], dtype=kind), times) for i, name, kind in (
+                            (1, "node", np.int64), (2, "n", np.int32), (3, "needed", np.int32), (4, "listed", np.int32),
+                            (5, "reach", np.int64))}})
 
-    return documents.mapInArrow(read, "token long, node long, n int, needed int")
+    return documents.mapInArrow(read, "token long, node long, n int, needed int, listed int, reach long")
 
 
 def shared_tokens(lists: DataFrame, buckets: int) -> DataFrame:
@@ -160,6 +168,19 @@ def shared_tokens(lists: DataFrame, buckets: int) -> DataFrame:
             .groupBy("bucket").applyInPandas(find, "token long"))
 
 
+def may_reach(a: str, b: str) -> Column:
+    """Whether two sets can be similar, judged by their sizes and by the tokens that only one of them lists.
+
+    The set whose prefix ends first in the common order shares none of its
+    tokens that nobody else lists: the other one would list them too.
+    """
+    def most(x: str, y: str) -> Column:
+        return F.when(F.col(f"{x}.reach") <= F.col(f"{y}.reach"), F.col(f"{x}.n") - F.col(f"{x}.alone"))
+
+    both = F.least(f"{a}.n", f"{b}.n", most(a, b), most(b, a))
+    return 100 * both >= PERCENT * (F.col(f"{a}.n") + F.col(f"{b}.n") - both)
+
+
 def similar(documents: DataFrame, members: DataFrame, pairs: DataFrame) -> DataFrame:
     """Those (a, b) pairs of nodes whose sets reach the threshold.
 
@@ -206,22 +227,24 @@ def components(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = every.filter("node is not null")
     lists = staged(listed(texts, extra_documents(seen)), "near-texts")
     common = shared_tokens(lists, max(1, int(seen.sum()) // TOKENS_PER_BUCKET))
-    meeting = staged(lists.join(common, "token"), "near-texts")
-    least = meeting.groupBy("token").agg(F.min("node").alias("least"))
-    stars = staged(meeting.join(least, "token").filter("node <> least")
+    meeting = staged(lists.join(common, "token").distinct(), "near-texts")
+    least = meeting.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+    meeting = staged(meeting.join(least.drop("most"), "token"), "near-texts")
+    stars = staged(meeting.filter("node <> least")
                    .groupBy(F.col("node").alias("a"), F.col("least").alias("b"), "needed").agg(F.count(F.lit(1)).alias("shared"))
                    .filter("shared >= needed").select("a", "b").distinct(), "near-texts")
     links = similar(texts, members, stars)
     found = connected_components(links)
 
-    placed = (meeting.distinct().join(found, "node", "left")
-              .withColumn("component", F.coalesce("component", "node")))
+    nodes = (meeting.groupBy("node").agg((F.first("listed") - F.count(F.lit(1))).alias("alone")).join(found, "node", "left")
+             .select("node", "alone", F.coalesce("component", "node").alias("component")))
+    placed = meeting.drop("least", "listed").join(nodes, "node")
     apart = placed.groupBy("token").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).filter("c1 < c2")
     open_lists = staged(placed.join(apart.select("token"), "token"), "near-texts")
     a, b = open_lists.alias("a"), open_lists.alias("b")
     rest = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node"))
                    & (F.col("a.component") != F.col("b.component"))
-                   & (100 * F.least("a.n", "b.n") >= PERCENT * F.greatest("a.n", "b.n")))
+                   & may_reach("a", "b"))
             .groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
             .agg(F.count(F.lit(1)).alias("shared"), F.first(F.least("a.needed", "b.needed")).alias("needed"))
             .filter("shared >= needed").select("a", "b"))

@@ -69,6 +69,22 @@ def test_longer_prefixes_lose_no_pair(documents, monkeypatch):
     assert got == jaccard_components(documents.collect())
 
 
+def test_texts_around_the_threshold_equal_all_pairs(spark):
+    """Copies of one text with two to twelve words changed, about half of them just too different from the original."""
+    rng = random.Random(9)
+    base = words(rng, 200, 5000).split()
+    texts = [" ".join(base)]
+    for i in range(60):
+        near = list(base)
+        for at in rng.sample(range(200), 2 + i % 11):
+            near[at] = f"new{rng.randrange(40)}"
+        texts.append(" ".join(near[:rng.randrange(170, 201)]))
+    table = spark.createDataFrame([(i, t, "en", "a", None, "x") for i, t in enumerate(texts)], SCHEMA)
+    got = {i: (r.n_shingles, r.component_id) for i, r in by_key(near_texts.components(table)).items()}
+    expected = jaccard_components(table.collect())
+    assert got == expected and 1 < len({c for _, c in expected.values()}) < 60
+
+
 def test_passages_equal_every_window(documents):
     rows = {r.doc_id: (r.text or "").encode() for r in documents.collect()}
     seen = Counter(t[i:i + 400] for t in rows.values() for i in range(len(t) - 399))
