@@ -1,7 +1,7 @@
 """Removal of passages that occur more than once anywhere in a collection.
 
 Every window of ``PASSAGE`` bytes is assigned to an anchor, its smallest hashed
-16-byte string, which equal windows share at the same distance.  Windows at one
+64-byte string, which equal windows share at the same distance.  Windows at one
 anchor are judged together: when the text around them all occurs elsewhere, all
 are repeated; when the part that they have in common occurs nowhere else, none
 is.  Only groups with both kinds are cut into smaller ones and judged again,
@@ -23,7 +23,8 @@ from spells.llm.staging import staged
 from spells.session import read_table
 
 PASSAGE = 400
-GRAM = 16
+#: Long enough that texts seldom share an anchor by chance, short enough that a passage has few anchors.
+GRAM = 64
 #: Windows judged together at one anchor, from all of them down to one.
 WIDTHS = (PASSAGE - GRAM + 1, 49, 7, 1)
 _PLACE_BITS = 28
