@@ -169,8 +169,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     for n, width in enumerate(WIDTHS):
         groups = staged(level.groupBy("c", "u").agg(F.count(F.lit(1)).alias("n"),
                                                     F.min(F.struct("id", "at", "x", "settled")).alias("one")), "passages")
-        found.append(level.filter("not settled").join(groups.filter("n > 1").select("c", "u"), ["c", "u"])
-                     .select("id", "low", "high"))
+        found.append(staged(level.filter("not settled").join(groups.filter("n > 1").select("c", "u"), ["c", "u"])
+                            .select("id", "low", "high"), "passages"))
         if width == 1:
             break
         # cells that agree in their common bytes but not in all go on, one row for each text of theirs

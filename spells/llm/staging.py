@@ -16,11 +16,27 @@ from pyspark.sql import functions as F
 from spells.session import new_run_dir
 
 
+#: Makes Spark remove a query's shuffle files as soon as the query ends, not when the driver next collects garbage.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
-    """``df`` written as Parquet below the shared folder and read back."""
-    path = new_run_dir(df.sparkSession, job)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` written as Parquet below the shared folder and read back.
+
+    What was shuffled for it is removed once it is written, since nothing reads it again.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(_CLEANUP, None)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        if before is None:
+            spark.conf.unset(_CLEANUP)
+        else:
+            spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def fold_of(key: Column, folds: int) -> Column:
