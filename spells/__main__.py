@@ -1,6 +1,7 @@
 """Run one job from the command line and write its result.
 
     spark-submit --py-files spells.zip spells/__main__.py heat_waves /data/weather /data/out/heat_waves
+    spark-submit --py-files spells.zip spells/__main__.py heat_waves '/data/files/*.txt' /data/out/heat_waves
     python -m spells --list
 """
 
@@ -33,9 +34,10 @@ def main(argv: list[str] | None = None) -> None:
     """Parse the command line and run the chosen job, or list the jobs."""
     parser = argparse.ArgumentParser(prog="spells", description="Run a spells job and write its result.")
     parser.add_argument("job", nargs="?", help="job name, see --list")
-    parser.add_argument("data_dir", nargs="?", help="folder holding the input tables as <name>.parquet")
+    parser.add_argument("data_dir", nargs="?", help="folder holding the input tables as <name>.parquet, or observation files (*.txt)")
     parser.add_argument("out", nargs="?", help="where to write the result")
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
+    parser.add_argument("--state", help="folder in which a stream or monthly job keeps its progress, to go on from it")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     registry = jobs()
@@ -46,8 +48,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in registry or not args.data_dir or not args.out:
         parser.error("give a job from --list, the input folder and the output path")
+    if args.state and "state" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} keeps no state")
+    options = {"state": args.state} if args.state else {}
     spark = SparkSession.builder.appName(f"spells-{args.job}").getOrCreate()
-    registry[args.job](spark, args.data_dir).write.format(args.format).save(args.out)
+    registry[args.job](spark, args.data_dir, **options).write.format(args.format).save(args.out)
 
 
 if __name__ == "__main__":

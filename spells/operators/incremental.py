@@ -94,22 +94,21 @@ def rolling_pairs(daily: DataFrame, rule: SpellRule = HEAT, keys: Sequence[str]
 class MonthlyWaves:
     """Wave detection month by month with the open run carried between batches.
 
-    Storage below ``root`` is append-only; every run of a batch writes a new
-    attempt folder and nothing is ever deleted or overwritten:
-
-    - ``waves/attempt=A/batch=YYYY-MM``: waves found or grown in that batch, open ones once they qualify;
-    - ``carry/attempt=A/batch=YYYY-MM``: runs still open on the batch's last day, qualified or not;
-    - ``progress/attempt=A``: the batch ids attempt A completed, written last.
-
-    Readers only see attempts recorded in ``progress``, so a batch counts as
-    done only when all its outputs are complete, and an attempt that failed
-    half-way is invisible.  A replayed batch writes a second, identical
-    attempt; readers collapse identical rows, so it changes nothing.
-
-    ``process`` runs one batch from its own rows and the previous carry;
-    ``backfill`` writes the same per-batch outputs for many months in one job,
-    for history.  ``waves`` reads the table after the last completed batch:
-    per start date, the version of the latest batch.
+    Storage below ``root`` is append-only; every run writes a new attempt
+    folder and nothing is ever deleted or overwritten:
+
+    - ``runs/attempt=A/batch=YYYY-MM``: the runs within the month alone;
+    - ``waves/attempt=A/batch=YYYY-MM``: waves found or grown in that month, open ones once they qualify;
+    - ``carry/attempt=A/batch=YYYY-MM``: runs still open on the month's last day, qualified or not;
+    - ``progress/attempt=A``: the months that attempt A completed and its number, written last.
+
+    Readers take each month from its newest completed attempt, so an attempt
+    that failed half-way is invisible and a corrected month replaces the old one.
+
+    ``process`` runs one month from its own rows and the previous carry;
+    ``backfill`` does the same for many months in one job, for history.
+    ``waves`` reads the table after the last completed month: per start date,
+    the version of the latest month.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: SpellRule = HEAT, keys: Sequence[str] = ("station",)):
@@ -139,21 +138,17 @@ class MonthlyWaves:
             raise
 
     def _progress(self) -> DataFrame:
-        return self._read("progress", "batch string, attempt string")
+        """The newest completed attempt of each month."""
+        done = self._read("progress", "batch string, number bigint, attempt string")
+        return (done.groupBy("batch").agg(F.max(F.struct("number", "attempt")).alias("_newest"))
+                .select("batch", "_newest.number", "_newest.attempt"))
 
     def _committed(self, part: str, schema: str) -> DataFrame:
-        """Rows of attempts whose batch is recorded as complete; identical attempts collapse."""
-        rows = self._read(part, schema).join(self._progress(), ["attempt", "batch"], "left_semi")
-        return rows.drop("attempt").distinct()
+        return self._read(part, schema).join(self._progress(), ["attempt", "batch"], "left_semi").drop("attempt")
 
     def completed(self) -> list[str]:
         """Batch ids whose outputs are complete, ascending (one small row per month)."""
-        rows = self._progress().select("batch").distinct().collect()
-        return sorted(r.batch for r in rows)
-
-    @staticmethod
-    def _attempt() -> str:
-        return uuid.uuid4().hex
+        return sorted(r.batch for r in self._progress().select("batch").collect())
 
     # -- processing ------------------------------------------------------------------------
     def _fragments(self, days: DataFrame) -> DataFrame:
@@ -165,38 +160,33 @@ class MonthlyWaves:
         return carry.where(F.col("batch") == F.lit(done[-1])) if done else carry.limit(0)
 
     def process(self, daily_month: DataFrame, batch: str) -> None:
-        """Process month ``batch`` ('yyyy-MM') from its own daily rows and the carried runs."""
+        """Process month ``batch`` ('yyyy-MM') from its own daily rows and the carried runs.
+
+        When later months are complete already, this is a correction: what they
+        carried may have changed, so they are redone from their stored runs.
+        """
         schema = self._schema(daily_month.schema)
-        done = [b for b in self.completed() if b < batch]
-        carry = self._carry_before(schema, done)
-        days = daily_month.where(month_label(F.col("date")) == F.lit(batch))
-        frags = self._fragments(days)
-        merged = R.merge_fragments(frags.drop("batch").unionByName(carry.drop("batch")), self.rule, self.keys)
-        first = F.to_date(F.lit(batch + "-01"))
-        merged = merged.where(F.col("to_date") >= first)
-        cols = wave_columns(self.rule, self.keys)
-        attempt = self._attempt()
-        merged.where(R.qualifies(self.rule)).select(*cols).write.parquet(
-            f"{self._path('waves')}/attempt={attempt}/batch={batch}")
-        merged.where(F.col("to_date") == F.last_day(first)).select(*cols).write.parquet(
-            f"{self._path('carry')}/attempt={attempt}/batch={batch}")
-        self.spark.createDataFrame([(batch,)], "batch string").write.parquet(
-            f"{self._path('progress')}/attempt={attempt}")
+        done = self.completed()
+        later = [b for b in done if b > batch]
+        runs = self._fragments(daily_month.where(month_label(F.col("date")) == F.lit(batch)))
+        if later:
+            runs = runs.unionByName(self._committed("runs", schema).where(F.col("batch") > F.lit(batch)))
+        self._write(runs, self._carry_before(schema, [b for b in done if b < batch]),
+                    self.spark.createDataFrame([(b,) for b in [batch, *later]], "batch string"))
 
     def backfill(self, daily: DataFrame) -> None:
-        """Process every month of ``daily`` after the last completed batch, in one job per output.
-
-        Fragments per key and month are merged with the carry of the last
-        completed batch; for each fragment the state of its run at the
-        fragment's end is what the monthly batch would have written.
-        """
-        schema = self._schema(daily.schema)
+        """Process every month of ``daily`` after the last completed one, in one job per output."""
         done = self.completed()
         days = daily if not done else daily.where(month_label(F.col("date")) > F.lit(done[-1]))
-        frags = self._fragments(days)
-        carry = self._carry_before(schema, done)
+        self._write(self._fragments(days), self._carry_before(self._schema(daily.schema), done),
+                    days.select(month_label(F.col("date")).alias("batch")).distinct())
+
+    def _write(self, runs: DataFrame, carry: DataFrame, batches: DataFrame) -> None:
+        """Join each month's runs with those before them and write what the table needs to know of each month."""
+        attempt = uuid.uuid4().hex
+        number = (self._progress().agg(F.max("number").alias("n")).collect()[0].n or 0) + 1
         r = self.rule
-        allf = frags.unionByName(carry.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
+        allf = runs.unionByName(carry.withColumn("_carried", F.lit(True)), allowMissingColumns=True)
         w = R.series_window(self.keys, "from_date")
         touching = F.datediff("from_date", F.lag("to_date").over(w)) == 1
         allf = allf.withColumn("_run", F.sum(F.when(touching, 0).otherwise(1)).over(
@@ -204,7 +194,9 @@ class MonthlyWaves:
         rw = (Window.partitionBy(*self.keys, "_run").orderBy("from_date")
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
         peak = F.max if r.peak == "max" else F.min
+        own = wave_columns(r, self.keys)
         state = (allf
+                 .withColumn("_own", F.struct(*own))
                  .withColumn("_start", F.min("from_date").over(rw))
                  .withColumn("_days", F.sum("duration_in_days").over(rw))
                  .withColumn("_severe", F.sum(r.severe_name).over(rw))
@@ -212,14 +204,14 @@ class MonthlyWaves:
                  .where(F.col("_carried").isNull())
                  .select(*self.keys, F.col("_start").alias("from_date"), "to_date",
                          F.col("_days").alias("duration_in_days"), F.col("_severe").alias(r.severe_name),
-                         F.col("_peak").alias(r.peak_name), "batch"))
+                         F.col("_peak").alias(r.peak_name), "batch", "_own"))
         state = state.checkpoint(eager=True)
-        attempt = self._attempt()
-        state.where(R.qualifies(r)).write.partitionBy("batch").parquet(f"{self._path('waves')}/attempt={attempt}")
-        (state.where(F.col("to_date") == F.last_day("to_date")).write.partitionBy("batch")
-         .parquet(f"{self._path('carry')}/attempt={attempt}"))
-        batches = days.select(month_label(F.col("date")).alias("batch")).distinct()
-        batches.coalesce(1).write.parquet(f"{self._path('progress')}/attempt={attempt}")
+        for part, rows in [("runs", state.select("_own.*", "batch")),
+                           ("waves", state.where(R.qualifies(r)).drop("_own")),
+                           ("carry", state.where(F.col("to_date") == F.last_day("to_date")).drop("_own"))]:
+            rows.write.partitionBy("batch").parquet(f"{self._path(part)}/attempt={attempt}")
+        (batches.withColumn("number", F.lit(number).cast("bigint")).coalesce(1)
+         .write.parquet(f"{self._path('progress')}/attempt={attempt}"))
 
     def waves(self, daily_schema) -> DataFrame:
         """The wave table after the last completed batch: the latest batch's version of each start date."""

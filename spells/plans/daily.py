@@ -147,24 +147,27 @@ def waves_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return INC.rolling_pairs(_values(spark, data_dir), HEAT)
 
 
-def waves_carry_over(spark: SparkSession, data_dir: str) -> DataFrame:
+def waves_carry_over(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Monthly batches with the open run carried over; equals a full recompute.
 
-    The history before the newest month is backfilled from the daily table in
-    one job; the newest month then arrives as its own partition and runs as an
-    ordinary monthly batch that reads only that partition and the carried runs.
+    The daily table is reduced once.  Months before the newest are backfilled in
+    one job; the newest runs as an ordinary monthly batch from its own days and
+    the carried runs.  ``state`` is the folder that keeps the progress: a later
+    call with it processes only the months after the last completed one.
     """
-    root = new_run_dir(spark, "waves_carry_over")
-    days = _values(spark, data_dir)
-    proc = INC.MonthlyWaves(spark, f"{root}/state", HEAT)
+    run = new_run_dir(spark, "waves_carry_over")
+    proc = INC.MonthlyWaves(spark, state or f"{run}/state", HEAT)
+    done = proc.completed()
+    raw = _daily(spark, data_dir)
+    new = raw.where(month_label(F.col("date")) > F.lit(done[-1])) if done else raw
+    daily_values(new).write.parquet(f"{run}/days")
+    days = spark.read.parquet(f"{run}/days")
     newest = days.agg(F.max("date").alias("d")).collect()[0].d
     if newest is None:
         return proc.waves(days.schema)
     last = newest.strftime("%Y-%m")
     proc.backfill(days.where(month_label(F.col("date")) < F.lit(last)))
-    incoming = f"{root}/incoming/month={last}"
-    days.where(month_label(F.col("date")) == F.lit(last)).write.parquet(incoming)
-    proc.process(spark.read.schema(days.schema).parquet(incoming), last)
+    proc.process(days, last)
     return proc.waves(days.schema)
 
 

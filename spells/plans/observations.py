@@ -24,7 +24,9 @@ from spells.sources import observations as OBS
 
 
 def obs_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw observation lines of ``data_dir``."""
+    """The raw observation lines of ``data_dir``: a folder with the table, or text files (a path or glob ending in .txt)."""
+    if data_dir.endswith(".txt"):
+        return OBS.read_observation_files(spark, data_dir)
     return read_table(spark, data_dir, "obs_lines")
 
 

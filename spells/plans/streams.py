@@ -1,7 +1,8 @@
 """Streaming jobs run over the feed table as a stream, each into a checkpointed table that is then read back.
 
 The feed table, one file or a folder of part files, is the stream's source.
-Every call runs to the end of the table in a new output and checkpoint folder.
+``state`` is the folder that keeps a job's output and progress: a later call with
+the same folder reads only what has been added since.  The default is a new one.
 """
 
 from __future__ import annotations
@@ -20,35 +21,35 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_stream(spark, table_path(data_dir, "feed_obs") + "*")
 
 
-def _run(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
-    root = new_run_dir(spark, job)
+def _run(spark: SparkSession, stream: DataFrame, job: str, state: str | None) -> DataFrame:
+    root = state or new_run_dir(spark, job)
     run_to_table(stream, f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 
 
-def stream_waves(spark: SparkSession, data_dir: str, delay: str = "2 days") -> DataFrame:
+def stream_waves(spark: SparkSession, data_dir: str, delay: str = "2 days", state: str | None = None) -> DataFrame:
     """Heat waves detected on the feed stream, each emitted once complete."""
-    return _run(spark, J.stream_waves(_feed(spark, data_dir), HEAT, delay), "stream_waves")
+    return _run(spark, J.stream_waves(_feed(spark, data_dir), HEAT, delay), "stream_waves", state)
 
 
-def stream_cold_waves(spark: SparkSession, data_dir: str, delay: str = "2 days") -> DataFrame:
+def stream_cold_waves(spark: SparkSession, data_dir: str, delay: str = "2 days", state: str | None = None) -> DataFrame:
     """Cold waves detected on the feed stream, each emitted once complete."""
-    return _run(spark, J.stream_waves(_feed(spark, data_dir), COLD, delay), "stream_cold_waves")
+    return _run(spark, J.stream_waves(_feed(spark, data_dir), COLD, delay), "stream_cold_waves", state)
 
 
-def stream_daily_extremes(spark: SparkSession, data_dir: str, delay: str = "2 days") -> DataFrame:
+def stream_daily_extremes(spark: SparkSession, data_dir: str, delay: str = "2 days", state: str | None = None) -> DataFrame:
     """Daily extremes per station on the feed stream, each day emitted once final."""
-    return _run(spark, J.stream_daily_extremes(_feed(spark, data_dir), delay), "stream_daily_extremes")
+    return _run(spark, J.stream_daily_extremes(_feed(spark, data_dir), delay), "stream_daily_extremes", state)
 
 
-def stream_dedup_readings(spark: SparkSession, data_dir: str, delay: str = "2 days") -> DataFrame:
+def stream_dedup_readings(spark: SparkSession, data_dir: str, delay: str = "2 days", state: str | None = None) -> DataFrame:
     """Each (station, ts) of the feed stream passed on once."""
-    return _run(spark, J.stream_dedup(_feed(spark, data_dir), delay), "stream_dedup_readings")
+    return _run(spark, J.stream_dedup(_feed(spark, data_dir), delay), "stream_dedup_readings", state)
 
 
-def stream_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_readings(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """The current delivery of every reading, merged micro-batch by micro-batch into a table."""
-    root = new_run_dir(spark, "stream_latest_readings")
+    root = state or new_run_dir(spark, "stream_latest_readings")
     table = LatestReadingsTable(spark, f"{root}/table")
     table.follow(_feed(spark, data_dir), f"{root}/checkpoint")
     return table.current()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spells.functions.dates import utc_date
 from spells.rules import HEAT, SpellRule
 from spells.streaming.feed import day_of, daily_window_aggregate, watermarked
 
@@ -39,3 +40,19 @@ def stream_waves(feed: DataFrame, rule: SpellRule = HEAT, delay: str = "2 days")
 def stream_dedup(feed: DataFrame, delay: str = "2 days") -> DataFrame:
     """Pass each (station, ts) on once; its state is dropped when the watermark passes ``ts`` (append)."""
     return watermarked(feed, delay).dropDuplicates(["station", "ts"])
+
+
+def days_to_repair(streamed: DataFrame, feed: DataFrame) -> DataFrame:
+    """Station-days whose finished result in ``streamed`` lacks rows of the feed, because they came too late.
+
+    ``streamed`` is the output of ``stream_daily_extremes``.  Days are finished
+    in order, so each one up to the newest is; one that is absent lacks all rows.
+    """
+    newest = streamed.agg(F.max("date").alias("d")).collect()[0].d
+    received = (feed.groupBy("station", utc_date(F.col("ts")).alias("date")).agg(F.count(F.lit(1)).alias("rows_received"))
+                .where(F.col("date") <= F.lit(newest).cast("date")))
+    counted = streamed.select(F.col("station").alias("_station"), F.col("date").alias("_date"), "n_rows")
+    same = F.col("station").eqNullSafe(F.col("_station")) & (F.col("date") == F.col("_date"))
+    return (received.join(counted, same, "left")
+            .select("station", "date", "rows_received", F.coalesce("n_rows", F.lit(0)).alias("rows_streamed"))
+            .where("rows_streamed < rows_received"))

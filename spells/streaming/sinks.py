@@ -116,86 +116,3 @@ class LatestReadingsTable:
         if available_now:
             q.awaitTermination()
         return q
-
-
-class LateRowsCapture:
-    """Keeps the feed rows a watermark of ``delay`` would drop, for a later batch repair.
-
-    The watermark is the largest ``ts`` of all earlier micro-batches minus the
-    delay, as Spark computes it.  Each batch writes its late rows to
-    ``late/batch=N/attempt=A`` and then its running maximum to
-    ``marks/batch=N/attempt=A``, which commits the attempt; readers take one
-    committed attempt per batch, so a replay or a half-written attempt never
-    doubles or leaks rows.  Nothing is overwritten or deleted.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, delay_seconds: int = 2 * 86400):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.delay_seconds = delay_seconds
-
-    def _marks(self) -> DataFrame:
-        try:
-            return self.spark.read.schema("max_ts timestamp, batch bigint, attempt string").parquet(
-                f"{self.root}/marks")
-        except Exception as e:
-            if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-                return self.spark.createDataFrame([], "max_ts timestamp, batch bigint, attempt string")
-            raise
-
-    def _previous_max(self, batch_id: int):
-        if batch_id == 0:
-            return None
-        rows = self._marks().where(F.col("batch") == batch_id - 1).agg(F.max("max_ts").alias("m")).collect()
-        return rows[0].m if rows else None
-
-    def capture(self, batch: DataFrame, batch_id: int) -> None:
-        prev = self._previous_max(batch_id)
-        rows = batch.select(*FEED_COLUMNS)
-        if prev is not None:
-            wm = F.lit(prev).cast("timestamp") - F.make_interval(secs=F.lit(self.delay_seconds))
-            late = rows.where(F.col("ts") < wm).withColumn("watermark", wm)
-        else:
-            late = rows.limit(0).withColumn("watermark", F.lit(None).cast("timestamp"))
-        attempt = uuid.uuid4().hex
-        late.write.parquet(f"{self.root}/late/batch={batch_id}/attempt={attempt}")
-        top = rows.agg(F.max("ts").alias("m")).collect()[0].m
-        best = max([t for t in (prev, top) if t is not None], default=None)
-        self.spark.createDataFrame([(best,)], "max_ts timestamp").write.parquet(
-            f"{self.root}/marks/batch={batch_id}/attempt={attempt}")
-
-    def follow(self, feed: DataFrame, checkpoint: str):
-        q = (feed.writeStream.foreachBatch(self.capture).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-        q.awaitTermination()
-        return q
-
-    def late_rows(self) -> DataFrame:
-        """Late rows of one committed attempt per batch."""
-        chosen = self._marks().groupBy("batch").agg(F.max("attempt").alias("attempt"))
-        late = self.spark.read.schema(f"{FEED_SCHEMA}, watermark timestamp, batch bigint, attempt string").parquet(
-            f"{self.root}/late")
-        kept = late.join(chosen, ["batch", "attempt"], "left_semi")
-        return kept.select(*FEED_COLUMNS, "watermark", "batch")
-
-
-def run_updates(stream: DataFrame, root: str, checkpoint: str):
-    """Write each micro-batch of an update-mode stream to a new folder ``updates/batch=N/attempt=A``.
-
-    A replayed batch adds an identical attempt, which ``latest_updates`` collapses.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.parquet(f"{root}/updates/batch={batch_id}/attempt={uuid.uuid4().hex}")
-
-    q = (stream.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
-    return q
-
-
-def latest_updates(spark: SparkSession, root: str, schema: str, keys: list[str]) -> DataFrame:
-    """The newest reported version of every key across all update batches."""
-    updates = spark.read.schema(f"{schema}, batch bigint, attempt string").parquet(f"{root}/updates").drop("attempt")
-    cols = [c for c in updates.columns if c not in keys and c != "batch"]
-    newest = F.max(F.struct("batch", *cols)).alias("_v")
-    return updates.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])

@@ -1,152 +1,77 @@
-"""Waves reported while they are still going, with the run kept as per-station stream state.
-
-``applyInPandasWithState`` holds, per station, the day values not yet final
-(the watermark has not passed the day's end, so a late reading may still
-change them) and the run built from the final days.  After every micro-batch
-the station's current wave, if the run already qualifies, is reported with
-its end, length, severe days and peak so far; ``status`` is 'open' while it
-can grow and 'final' once the watermark has closed it.
+"""Waves reported while they are still going.
+
+Every micro-batch is reduced to one row per station and day before it is
+shuffled, so a busy station's readings never meet in one task.  These rows are
+stored, and the waves that they touch are found again from the stored days.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import sys
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from spells.functions.dates import utc_date
 from spells.functions.text import nan_to_null
+from spells.operators.waves import detect
 from spells.rules import HEAT, SpellRule
-from spells.streaming.feed import watermarked
-
-DAY_MS = 86_400_000
-EPOCH = dt.date(1970, 1, 1)
-
-STATE_SCHEMA = "state string"
-
-
-def output_schema(rule: SpellRule) -> str:
-    """Columns of the live wave updates for a rule."""
-    return (f"station string, from_date date, to_date date, duration_in_days bigint, {rule.severe_name} bigint, "
-            f"{rule.peak_name} double, status string")
-
-
-def _spec(rule: SpellRule) -> dict:
-    """The rule as plain values, so the state function needs nothing but pandas on the executors."""
-    return {"member": (rule.member.column, rule.member.op, rule.member.threshold),
-            "severe": (rule.severe.column, rule.severe.op, rule.severe.threshold),
-            "min_days": rule.min_days, "min_severe": rule.min_severe, "peak": rule.peak,
-            "peak_column": rule.peak_column, "severe_name": rule.severe_name, "peak_name": rule.peak_name}
-
-
-def _passes(op: str, value, threshold: float) -> bool:
-    if value is None:
-        return False
-    return {">=": value >= threshold, ">": value > threshold, "<=": value <= threshold, "<": value < threshold}[op]
 
+DAYS = "station string, date date, max_temperature double, min_temperature double"
 
-def _value(day: dict, column: str):
-    return day.get("max") if column == "max_temperature" else day.get("min")
 
+class LiveWaves:
+    """The waves of a feed stream so far, with a report of the changed ones after each micro-batch.
 
-def _extend(run: dict | None, date: dt.date, day: dict, spec: dict) -> dict | None:
-    """Add one day to a run; a non-member day, or one that does not follow the run, ends it."""
-    m_col, m_op, m_thr = spec["member"]
-    s_col, s_op, s_thr = spec["severe"]
-    if not _passes(m_op, _value(day, m_col), m_thr):
-        return None
-    severe = int(_passes(s_op, _value(day, s_col), s_thr))
-    peak = _value(day, spec["peak_column"])
-    if run is not None and dt.date.fromisoformat(run["end"]) + dt.timedelta(days=1) == date:
-        best = run["peak"] if peak is None else peak if run["peak"] is None else (
-            max(run["peak"], peak) if spec["peak"] == "max" else min(run["peak"], peak))
-        return {"start": run["start"], "end": date.isoformat(), "days": run["days"] + 1,
-                "severe": run["severe"] + severe, "peak": best}
-    return {"start": date.isoformat(), "end": date.isoformat(), "days": 1, "severe": severe, "peak": peak}
-
-
-def _is_wave(run: dict | None, spec: dict) -> bool:
-    return run is not None and run["days"] >= spec["min_days"] and run["severe"] >= spec["min_severe"]
-
-
-def _row(station: str, run: dict, status: str) -> dict:
-    return {"station": station, "from_date": dt.date.fromisoformat(run["start"]),
-            "to_date": dt.date.fromisoformat(run["end"]), "duration_in_days": run["days"],
-            "severe": run["severe"], "peak": run["peak"], "status": status}
-
-
-def make_updater(rule: SpellRule = HEAT):
-    """The per-station state function for ``applyInPandasWithState``.
-
-    It closes over plain values only, and this module is pickled by value, so
-    executors run it without importing the package.
+    ``days/batch=N`` holds the daily extremes of each micro-batch and
+    ``updates/batch=N`` the waves that have one of its days, with their end,
+    length and peak so far.  A wave is 'open' until the newest day is more than
+    ``delay_days`` past the day after its end; rows that come later than that
+    still count.  Extremes do not change when a batch is replayed.
     """
-    spec = _spec(rule)
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        station = key[0]
-        st = json.loads(state.get[0]) if state.exists else {"pending": {}, "run": None}
-        pending: dict = st["pending"]
-        for pdf in batches:  # Arrow batches of the group, folded one at a time: memory grows with days, not rows
-            per_day = pdf.groupby("date").agg(mx=("max_temperature", "max"), mn=("min_temperature", "min"))
-            for date, mx, mn in zip(per_day.index, per_day["mx"], per_day["mn"]):
-                d = pending.setdefault(str(date), {"max": None, "min": None})
-                if not pd.isna(mx):
-                    d["max"] = float(mx) if d["max"] is None else max(d["max"], float(mx))
-                if not pd.isna(mn):
-                    d["min"] = float(mn) if d["min"] is None else min(d["min"], float(mn))
-        wm = state.getCurrentWatermarkMs()
-        final_before = EPOCH + dt.timedelta(days=max(wm, 0) // DAY_MS)  # days before this one are complete
-        out = []
-        run = st["run"]
-        for day in sorted(k for k in pending if dt.date.fromisoformat(k) < final_before):
-            date = dt.date.fromisoformat(day)
-            new = _extend(run, date, pending.pop(day), spec)
-            if run is not None and (new is None or new["start"] != run["start"]) and _is_wave(run, spec):
-                out.append(_row(station, run, "final"))
-            run = new
-        if run is not None and dt.date.fromisoformat(run["end"]) + dt.timedelta(days=1) < final_before:
-            if _is_wave(run, spec):
-                out.append(_row(station, run, "final"))
-            run = None
-        provisional = run
-        for day in sorted(pending):
-            nxt = _extend(provisional, dt.date.fromisoformat(day), pending[day], spec)
-            if nxt is None or provisional is None or nxt["start"] != provisional["start"]:
-                break
-            provisional = nxt
-        if _is_wave(provisional, spec):
-            out.append(_row(station, provisional, "open"))
-        if run is None and not pending:
-            state.remove()
-        else:
-            state.update((json.dumps({"pending": pending, "run": run}),))
-            last = max([dt.date.fromisoformat(k) for k in pending] + [final_before])
-            state.setTimeoutTimestamp(((last - EPOCH).days + 1) * DAY_MS + 1)
-        cols = ["station", "from_date", "to_date", "duration_in_days", spec["severe_name"], spec["peak_name"], "status"]
-        frame = pd.DataFrame(out, columns=["station", "from_date", "to_date", "duration_in_days", "severe", "peak",
-                                           "status"])
-        frame.columns = cols
-        yield frame
-
-    return update
-
-
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-
-def stream_wave_updates(feed: DataFrame, rule: SpellRule = HEAT, delay: str = "2 days") -> DataFrame:
-    """Current waves per station after each micro-batch (update mode), 'open' until the watermark closes them."""
-    rows = watermarked(feed, delay).select(
-        "station", "ts", utc_date(F.col("ts")).alias("date"),
-        nan_to_null(F.col("tx_dryb_10")).alias("max_temperature"),
-        nan_to_null(F.col("tn_dryb_10")).alias("min_temperature"))
-    return rows.groupBy("station").applyInPandasWithState(
-        make_updater(rule), output_schema(rule), STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+
+    def __init__(self, spark: SparkSession, root: str, rule: SpellRule = HEAT, delay_days: int = 2):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.rule = rule
+        self.delay_days = delay_days
+
+    def _waves(self, days: DataFrame, newest) -> DataFrame:
+        closed = F.date_add("to_date", 1 + self.delay_days) < F.lit(newest).cast("date")
+        return (detect(days.where(F.col("max_temperature").isNotNull()), self.rule)
+                .withColumn("status", F.when(closed, F.lit("final")).otherwise(F.lit("open"))))
+
+    def _days(self) -> DataFrame:
+        stored = self.spark.read.schema(f"{DAYS}, batch bigint, attempt string").parquet(f"{self.root}/days")
+        return stored.groupBy("station", "date").agg(F.max("max_temperature").alias("max_temperature"),
+                                                     F.min("min_temperature").alias("min_temperature"))
+
+    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Store a micro-batch's days and report the waves that they belong to."""
+        place = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
+        (batch.groupBy("station", utc_date(F.col("ts")).alias("date"))
+         .agg(F.max(nan_to_null(F.col("tx_dryb_10"))).alias("max_temperature"),
+              F.min(nan_to_null(F.col("tn_dryb_10"))).alias("min_temperature"))
+         .write.parquet(f"{self.root}/days/{place}"))
+        new = self.spark.read.schema(DAYS).parquet(f"{self.root}/days/{place}")
+        touched = new.groupBy("station").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+        days = self._days()
+        waves = self._waves(days.join(touched, "station", "left_semi"), self._newest(days)).join(touched, "station")
+        (waves.where((F.col("to_date") >= F.col("_first")) & (F.col("from_date") <= F.col("_last")))
+         .drop("_first", "_last").write.parquet(f"{self.root}/updates/{place}"))
+
+    @staticmethod
+    def _newest(days: DataFrame):
+        return days.agg(F.max("date").alias("d")).collect()[0].d
+
+    def current(self) -> DataFrame:
+        """All waves of the feed so far, 'open' or 'final'."""
+        days = self._days()
+        return self._waves(days, self._newest(days))
+
+    def follow(self, feed: DataFrame, checkpoint: str):
+        """Process what has arrived since the last call with this ``checkpoint``."""
+        q = (feed.writeStream.foreachBatch(self.merge_batch).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+        return q

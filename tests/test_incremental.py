@@ -130,3 +130,28 @@ def test_wave_onset_is_the_first_qualifying_day(spark):
     rows = [("S", dt.date(2004, 7, 1) + dt.timedelta(days=i), v, 15.0) for i, v in enumerate(vals)]
     out = wave_onsets(spark.createDataFrame(rows, DAILY), HEAT).collect()
     assert [(r.from_date, r.onset_date) for r in out] == [(dt.date(2004, 7, 1), dt.date(2004, 7, 7))]
+
+
+def test_a_corrected_month_replaces_the_old_one(spark, scratch):
+    rows = [("S", dt.date(2004, 6, 10) + dt.timedelta(days=i), 31.0, 20.0) for i in range(60)]
+    df = spark.createDataFrame(rows, DAILY)
+    proc = MonthlyWaves(spark, f"{scratch}/corrected", HEAT)
+    proc.backfill(df)
+    cool = [dt.date(2004, 6, 14), dt.date(2004, 6, 28)]  # the run now breaks twice in June and goes on in July
+    corrected = spark.createDataFrame([(s, d, 20.0 if d in cool else x, n) for s, d, x, n in rows], DAILY)
+    proc.process(corrected, "2004-06")
+    assert rows_of(proc.waves(df.schema)) == rows_of(detect(corrected, HEAT))
+
+
+def test_a_job_goes_on_from_its_state(spark, scratch):
+    from spells.plans.daily import waves_carry_over
+
+    df = spark.createDataFrame(synthetic_days(), DAILY)
+    df.where("date < '2003-08-01'").write.parquet(f"{scratch}/a/daily_obs.parquet")
+    df.write.parquet(f"{scratch}/b/daily_obs.parquet")
+    state = f"{scratch}/state"
+    first = rows_of(waves_carry_over(spark, f"{scratch}/a", state))
+    attempts = spark.read.parquet(f"{state}/progress").count()
+    assert rows_of(waves_carry_over(spark, f"{scratch}/a", state)) == first
+    assert spark.read.parquet(f"{state}/progress").count() == attempts
+    assert rows_of(waves_carry_over(spark, f"{scratch}/b", state)) == rows_of(detect(df, HEAT))

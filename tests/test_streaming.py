@@ -11,8 +11,8 @@ from spells.rules import COLD, HEAT
 from spells.sources.feed import FEED_SCHEMA, feed_as_readings, latest_readings
 from spells.streaming import jobs as J
 from spells.streaming.feed import feed_stream
-from spells.streaming.sinks import LateRowsCapture, LatestReadingsTable, latest_updates, run_to_table, run_updates
-from spells.streaming.updates import output_schema, stream_wave_updates
+from spells.streaming.sinks import LatestReadingsTable, run_to_table
+from spells.streaming.updates import LiveWaves
 from tests.helpers import rows_of
 
 UTC = dt.timezone.utc
@@ -132,30 +132,35 @@ def test_latest_readings_follow_stream(spark, scratch):
     assert table.current().count() == len(rows)
 
 
-def test_late_rows_are_captured(spark, scratch):
+def test_days_that_lost_late_rows_are_listed(spark, scratch):
     rows = feed_rows(HEAT_DAYS)
-    late = [(s, ts - dt.timedelta(days=10), rec + dt.timedelta(hours=1), t, tn, tx, u, "late")
-            for s, ts, rec, t, tn, tx, u, f in rows[-2:]]
-    deliver(spark, rows + late, f"{scratch}/landing")
-    cap = LateRowsCapture(spark, f"{scratch}/late", delay_seconds=2 * 86400)
-    cap.follow(feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1), f"{scratch}/ckpt")
-    got = cap.late_rows()
-    assert got.count() == 2
-    assert set(r.source_file for r in got.collect()) == {"late"}
+    arrival = rows[-1][2]  # made-up late deliveries: one for a finished day, one for a day still open
+    late = [("S", dt.datetime(2019, 7, 3, 1, tzinfo=UTC), arrival, 1.0, 1.0, 1.0, 80.0, "too late"),
+            ("S", dt.datetime(2019, 7, 13, 1, tzinfo=UTC), arrival, 1.0, 1.0, 1.0, 80.0, "in time")]
+    deliver(spark, rows, f"{scratch}/landing")
+    stream = feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
+    run_to_table(J.stream_daily_extremes(stream, "2 days"), f"{scratch}/out", f"{scratch}/ckpt")
+    spark.createDataFrame(late, FEED_SCHEMA).coalesce(1).write.parquet(f"{scratch}/landing/late")
+    stream = feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
+    run_to_table(J.stream_daily_extremes(stream, "2 days"), f"{scratch}/out", f"{scratch}/ckpt")
+    feed = spark.createDataFrame(rows + late, FEED_SCHEMA)
+    assert rows_of(J.days_to_repair(spark.read.parquet(f"{scratch}/out"), feed)) == [("S", dt.date(2019, 7, 3), 5, 4)]
 
 
-def test_wave_updates_report_an_open_wave(spark, scratch):
+@pytest.mark.parametrize("files_per_trigger, delay_days", [(1, 1), (1, 10), (50, 1)])
+def test_live_waves_report_an_open_wave(spark, scratch, files_per_trigger, delay_days):
     rows = feed_rows(HEAT_DAYS)
     deliver(spark, rows, f"{scratch}/landing")
-    stream = feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1)
-    run_updates(stream_wave_updates(stream, HEAT, "1 day"), f"{scratch}/u", f"{scratch}/ckpt")
-    updates = spark.read.parquet(f"{scratch}/u/updates").collect()
-    assert any(r.status == "open" for r in updates)
-    final = latest_updates(spark, f"{scratch}/u", output_schema(HEAT), ["station", "from_date"]).collect()
-    assert len(final) == 1 and final[0].status == "final"
-    batch = batch_waves(spark, rows, HEAT)[0]
-    assert (final[0].from_date, final[0].to_date, final[0].duration_in_days, final[0].number_tropical_days,
-            final[0].max_temperature) == batch[1:]
+    live = LiveWaves(spark, f"{scratch}/live", HEAT, delay_days)
+    live.follow(feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=files_per_trigger), f"{scratch}/ckpt")
+    updates = spark.read.parquet(f"{scratch}/live/updates").collect()
+    if files_per_trigger == 1:
+        assert [r.duration_in_days for r in sorted(updates, key=lambda r: r.batch)][:2] == [5, 6]
+        assert updates[0].status == "open"
+    assert updates
+    wave = live.current().collect()
+    assert [tuple(r)[:-1] for r in wave] == batch_waves(spark, rows, HEAT)
+    assert wave[0].status == ("open" if delay_days == 10 else "final")
 
 
 def test_out_of_order_rows_within_delay_still_count(spark, scratch):
