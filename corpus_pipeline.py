@@ -2,7 +2,9 @@
 
 STAGES lists the steps in order.  Each takes (spark, docs, data_dir) and
 returns the documents that it keeps, in their own columns; the last returns
-where each piece of a document lies in the training sequences.  Every step's
+where each piece of a document lies in the training sequences.  The first step
+numbers the rows in ``row_id``, by which all others tell them apart, since a
+``doc_id`` may be missing or occur more than once.  Every step's
 result is written to the shared folder, so a lost executor or a restart never
 repeats the steps before.
 """
@@ -20,13 +22,15 @@ from spells.session import read_table
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a language that is recognised; texts without letters and undecided ones go."""
-    return language.keep_identified(docs)
+    return language.keep_identified(docs.withColumn("row_id", F.monotonically_increasing_id()), key="row_id")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near-duplicate documents the one with the smallest id."""
-    first = near_texts.components(docs).filter("doc_id = component_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    """Of each group of near-duplicate documents one row: that with the smallest ``doc_id``, if any has one."""
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    first = (near_texts.components(docs, "row_id").join(docs.select("row_id", "doc_id"), "row_id")
+             .groupBy("component_id").agg(F.min(rank).alias("first")).select("first.row_id"))
+    return docs.join(first, "row_id", "left_semi")
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -35,22 +39,24 @@ def without_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
-    left = passages.without_repeats(docs).select("doc_id", readable("kept").alias("text"), "n_removed")
+    left = passages.without_repeats(docs, "row_id").select("row_id", readable("kept").alias("text"), "n_removed")
     changed = left.filter("n_removed > 0").withColumnRenamed("text", "_rest").drop("n_removed")
     text = F.coalesce("_rest", "text")
-    return (docs.join(changed, "doc_id", "left")
+    return (docs.join(changed, "row_id", "left")
             .withColumn("n_chars", F.when(F.col("_rest").isNull(), F.col("n_chars")).otherwise(F.length("_rest")))
             .withColumn("text", text).select(docs.columns))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents drawn so that sources, languages and forms of text reach their target shares of tokens."""
-    return mixing.mix(docs).select(docs.columns)
+    # drawn by what the row holds, so the draw is the same however the table is laid out
+    return mixing.mix(docs.withColumn("_content", F.xxhash64("doc_id", "text")), "_content").select(docs.columns)
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing.pack(staged(packing.token_pieces(docs, packing.default_vocabulary()), "packing"))
+    pieces = staged(packing.token_pieces(docs, packing.default_vocabulary(), "row_id"), "packing")
+    return packing.pack(pieces).withColumnRenamed("doc_id", "row_id").join(docs.select("row_id", "doc_id"), "row_id")
 
 
 STAGES = [

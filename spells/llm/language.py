@@ -142,8 +142,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
-def keep_identified(documents: DataFrame, min_score: float = 0.5) -> DataFrame:
+def keep_identified(documents: DataFrame, min_score: float = 0.5, key: str = "doc_id") -> DataFrame:
     """Documents whose text is in a recognised language; those undetermined or below ``min_score`` go."""
-    model = train(documents)
+    model = train(documents, key)
     told = identify(documents, model)
     return told.filter((F.col("lang_pred") != UNDETERMINED) & (F.col("lang_score") >= min_score)).select(documents.columns)
