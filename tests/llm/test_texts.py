@@ -150,6 +150,23 @@ def test_disguised_insults_are_restored(spark):
     assert {r.text: int(r.toxicity >= 0.5) for r in told} == tries
 
 
+def test_insults_in_spaced_out_sentences(spark):
+    """Made-up texts with letters set apart: after a one-letter word, and through a whole long sentence."""
+    rng = random.Random(2)
+    common = "you are a man what the we see of green trees and birds over there".split()
+    clean = [" ".join(rng.choices(common, k=40)) for _ in range(150)]
+    rude = [f"{' '.join(rng.choices(common, k=20))} stupid {' '.join(rng.choices(common, k=20))}" for _ in range(60)]
+    labelled = spark.createDataFrame([(i, t, int(i >= 150)) for i, t in enumerate(clean + rude)], "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
+    long = "we see the green trees and birds over there and you are a {} man"
+    tries = {"you are a s t u p i d man": 1, " ".join(long.format("stupid").replace(" ", "")): 1,
+             " ".join(long.format("green").replace(" ", "")): 0}
+    told = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(tries)), "doc_id long, text string"), model).collect()
+    assert {r.text: int(r.toxicity >= 0.5) for r in told} == tries
+    restorer = toxicity.Restorer(model.trigrams, model.vocabulary)
+    assert restorer.text("you are a s t u p i d man") == "you are a stupid man"
+
+
 def test_quality_on_held_out_texts(spark, documents):
     rng = random.Random(3)
     rows = [(i, (words(rng, 80) if i % 2 else words(rng, 80).upper() + "!!"), i % 2) for i in range(300)]
