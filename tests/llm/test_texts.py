@@ -167,6 +167,17 @@ def test_insults_in_spaced_out_sentences(spark):
     assert restorer.text("you are a s t u p i d man") == "you are a stupid man"
 
 
+def test_texts_with_one_header_all_count_in_training(spark):
+    """Made-up forum posts that open and close alike."""
+    rng = random.Random(7)
+    frame = "posted by a reader of the weekly town newspaper: {} -- sent from the reader's own small telephone"
+    rows = [(i, frame.format(words(rng, 30, 60) + (" scum" if i % 3 == 0 else "")), int(i % 3 == 0)) for i in range(210)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
+    told = toxicity.score_toxicity(labelled, model).collect()
+    assert all((r.toxicity >= 0.5) == r.toxic for r in told)
+
+
 def test_quality_on_held_out_texts(spark, documents):
     rng = random.Random(3)
     rows = [(i, (words(rng, 80) if i % 2 else words(rng, 80).upper() + "!!"), i % 2) for i in range(300)]
