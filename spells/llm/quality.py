@@ -24,9 +24,10 @@ from spells.session import read_table
 WIDTH, FILTERS, HIDDEN = 6, 16, 16
 #: A chunk is ``SPAN`` cells of ``CELL`` bytes and starts one cell after the chunk before it.
 CELL, SPAN = 64, 4
+#: Training holds about this many whole texts of each class in the driver's memory.
 DOCUMENTS_PER_CLASS = 1500
-#: Texts beyond this many characters take no part in training; they are scored like all others.
-TRAINING_CHARS = 12_000
+#: Bytes of text in one training batch, unless a single text has more.
+BATCH_BYTES = 1 << 20
 #: Bytes of text scored at once, and bytes per step of the convolution.
 BLOCK, STEP = 1 << 20, 1 << 14
 
@@ -125,6 +126,26 @@ def probabilities(texts: list[bytes], m: QualityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(result, -30, 30)))
 
 
+def batches_of(order: np.ndarray, sizes: np.ndarray, most: int) -> Iterator[np.ndarray]:
+    """``order`` in batches of at most ``most`` texts and ``BATCH_BYTES`` together; a longer text is a batch of its own."""
+    at = 0
+    while at < len(order):
+        held = np.cumsum(sizes[order[at:at + most]])
+        end = at + max(1, int(np.searchsorted(held, BATCH_BYTES, side="right")))
+        yield order[at:end]
+        at = end
+
+
+def best_windows(codes: np.ndarray, filters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Highest response of every filter in each cell and where in the cell it is, block by block to bound memory."""
+    best, where = [], []
+    for at in range(0, len(codes) - WIDTH + 1, BATCH_BYTES // 4):
+        response = respond(codes[at:at + BATCH_BYTES // 4 + WIDTH - 1], filters).reshape(-1, CELL, FILTERS)
+        where.append(response.argmax(axis=1).astype(np.uint8))
+        best.append(response.max(axis=1))
+    return np.concatenate(best), np.concatenate(where)
+
+
 def fit(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 32,
         rate: float = 0.01, seed: int = 3) -> QualityModel:
     """Train by Adam on the cross-entropy; a max-pooled response passes its gradient to the one window that made it."""
@@ -135,14 +156,11 @@ def fit(texts: list[bytes], good: np.ndarray, epochs: int = 8, batch: int = 32,
                      draw.normal(0, 0.2, 2 * HIDDEN).astype(f32), np.zeros(1, f32))
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in m]
     step = 0
+    sizes = np.array([len(t) for t in texts])
     for epoch in range(epochs):
-        order = draw.permutation(len(texts))
-        for at in range(0, len(order), batch):
-            rows = order[at:at + batch]
+        for rows in batches_of(draw.permutation(len(texts)), sizes, batch):
             codes, first = cells_of([texts[i] for i in rows])
-            response = respond(codes, m.filters).reshape(-1, CELL, FILTERS)
-            where = response.argmax(axis=1)
-            best = np.take_along_axis(response, where[:, None], axis=1)[:, 0]
+            best, where = best_windows(codes, m.filters)
             starts, owner = chunk_starts(first)
             last = first[owner + 1] - 1
             cells = np.stack([np.minimum(starts + j, last) for j in range(SPAN)])
@@ -186,16 +204,18 @@ def train(documents: DataFrame, labels: DataFrame, per_class: int = DOCUMENTS_PE
     """Fit on about ``per_class`` documents of each ``quality`` value of the (doc_id, quality) labels.
 
     The sample's classes are drawn alike, so the output is shifted back to
-    their true shares.  None when fewer than two classes are present.
+    their true shares.  None when fewer than two classes are present or no text is.
     """
     known = labels.select("doc_id", "quality").dropna()
     sizes = dict(known.groupBy("quality").count().toPandas().itertuples(index=False))
     if len(sizes) < 2:
         return None
     drawn = hashed_sample(known, "doc_id", "quality", per_class, seed=9)
-    sample = (documents.select("doc_id", "text").filter(F.length("text").between(1, TRAINING_CHARS))
+    sample = (documents.select("doc_id", "text").filter(F.length("text") > 0)
               .join(F.broadcast(drawn), "doc_id").toPandas().sort_values("doc_id"))
     good = (sample["quality"] == 1).to_numpy(dtype=np.float32)
+    if sample.empty:
+        return None
     m = fit([t.encode("utf-8", "replace") for t in sample["text"]], good)
     share = np.log(max(good.sum(), 1) / max((1 - good).sum(), 1))
     m.out_shift[0] += np.log(sizes.get(1, 0.5) / sizes.get(0, 0.5)) - share

@@ -178,6 +178,15 @@ def test_texts_with_one_header_all_count_in_training(spark):
     assert all((r.toxicity >= 0.5) == r.toxic for r in told)
 
 
+def test_quality_learns_from_long_texts(spark):
+    rng = random.Random(3)
+    rows = [(i, (words(rng, 4000) if i % 2 else words(rng, 4000).upper() + "!!"), i % 2) for i in range(80)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    assert min(len(t) for _, t, _ in rows) > 12_000
+    told = quality.score_quality(frame.filter("doc_id >= 60"), quality.train(frame, frame.filter("doc_id < 60"))).collect()
+    assert np.mean([(r.quality_score >= 0.5) == r.quality for r in told]) > 0.95
+
+
 def test_quality_on_held_out_texts(spark, documents):
     rng = random.Random(3)
     rows = [(i, (words(rng, 80) if i % 2 else words(rng, 80).upper() + "!!"), i % 2) for i in range(300)]
