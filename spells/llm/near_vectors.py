@@ -3,11 +3,14 @@
 A rotation learned on a bounded sample turns every vector into a balanced
 binary code.  The code is cut into a few substrings, each the key of one
 table; vectors whose substrings differ in at most two bits anywhere meet there
-and are compared by cosine on the original vectors.
+and are compared by cosine on the original vectors.  There are as many codes as
+it takes to miss less than one pair in a thousand at the threshold, judged by
+the angle that such a pair has once the mean is taken off.
 """
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 import numpy as np
@@ -24,20 +27,38 @@ COSINE = 0.9
 SAMPLE_ROWS = 20_000
 BITS, TABLES = 64, 4
 PART = BITS // TABLES
-#: Codes further apart than this belong to vectors far below the threshold; at cosine 0.9 nine bits differ on average.
-MOST_BITS_APART = 24
+#: Share of the pairs at the threshold that may meet in no table.
+MISSED = 1e-3
+#: Standard deviations above the mean at which differing bits put a pair below the threshold.
+DEVIATIONS = 6
+
+
+def search_width(unit: np.ndarray, cosine: float) -> tuple[int, int]:
+    """Number of codes, and the most bits in which all codes of a pair at ``cosine`` differ together.
+
+    Taking off the mean leaves a pair's distance as it is but shortens both
+    vectors, which widens their angle; short ones among the sample decide.
+    """
+    left = np.quantile(((unit - unit.mean(axis=0)) ** 2).sum(axis=1), 0.05)
+    angle = math.acos(max(0.5, min(1 - (1 - cosine) / max(left, 1e-9), cosine)))
+    p = angle / math.pi
+    meets = sum(math.comb(PART, k) * p ** k * (1 - p) ** (PART - k) for k in range(3))
+    codes = math.ceil(math.log(MISSED) / math.log(1 - meets) / TABLES)
+    bits = codes * BITS
+    return codes, math.ceil(bits * p + DEVIATIONS * math.sqrt(bits * p * (1 - p)))
 
 
 def learn_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 30, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
     """Mean and projection: principal directions, rotated so that signs lose the least of the values.
 
     Vectors with fewer dimensions than ``bits`` are first spread over more by random directions.
+    Seeds other than 1 start from random directions alone, so that codes err independently.
     """
     draw = np.random.default_rng(seed)
     mean = vectors.mean(axis=0)
     centred = vectors - mean
     _, directions = np.linalg.eigh(centred.T @ centred)
-    top = directions[:, ::-1][:, :bits]
+    top = directions[:, ::-1][:, :bits if seed == 1 else 0]
     if top.shape[1] < bits:
         top = np.hstack([top, draw.normal(0, vectors.shape[1] ** -0.5, (vectors.shape[1], bits - top.shape[1]))])
     values = centred @ top
@@ -48,30 +69,33 @@ def learn_rotation(vectors: np.ndarray, bits: int = BITS, rounds: int = 30, seed
     return mean, top @ rotation
 
 
-def with_codes(vectors: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """``vectors`` (v, norm, h1) with their 64-bit ``code``."""
+def with_codes(vectors: DataFrame, cosine: float = COSINE, sample_rows: int = SAMPLE_ROWS) -> tuple[DataFrame, int, int]:
+    """``vectors`` (v, norm, h1) with their 64-bit codes in ``code``, the number of codes, and the most bits apart."""
     spark = vectors.sparkSession
     count = vectors.count()
     share = F.pmod(F.col("same.h1"), F.lit(1 << 30)) < int((1 << 30) * min(1.0, sample_rows / max(count, 1)))
     sample = vectors.filter(share).select("v", "norm").limit(2 * sample_rows).toPandas()
     if not len(sample):
-        return vectors.withColumn("code", F.lit(0).cast("long"))
-    shared = spark.sparkContext.broadcast(learn_rotation(np.stack(sample["v"]) / sample["norm"].to_numpy()[:, None]))
+        return vectors.withColumn("code", F.array(F.lit(0).cast("long"))), 1, BITS
+    unit = np.stack(sample["v"]) / sample["norm"].to_numpy()[:, None]
+    codes, most = search_width(unit, cosine)
+    turns = [learn_rotation(unit, seed=n + 1) for n in range(codes)]
+    shared = spark.sparkContext.broadcast((turns[0][0], np.hstack([projection for _, projection in turns])))
 
-    @F.pandas_udf("long")
+    @F.pandas_udf("array<long>")
     def code(v: pd.Series, norm: pd.Series) -> pd.Series:
         mean, projection = shared.value
         signs = (np.stack(v) / norm.to_numpy()[:, None] - mean) @ projection > 0
-        return pd.Series(np.packbits(signs, axis=1).view(np.int64)[:, 0])
+        return pd.Series(list(np.packbits(signs, axis=1).view(np.int64)))
 
-    return vectors.withColumn("code", code("v", "norm"))
+    return vectors.withColumn("code", code("v", "norm")), codes, most
 
 
 def _part(code: Column, table: int) -> Column:
-    return F.shiftrightunsigned(code, PART * table).bitwiseAND((1 << PART) - 1)
+    return F.shiftrightunsigned(code[table // TABLES], PART * (table % TABLES)).bitwiseAND((1 << PART) - 1)
 
 
-def near_pairs(coded: DataFrame) -> DataFrame:
+def near_pairs(coded: DataFrame, codes: int, most: int) -> DataFrame:
     """Pairs (a, b), a < b, of (id, code) rows that meet in a table, each pair once.
 
     Every row enters a table under its own substring and all that differ in one
@@ -81,15 +105,17 @@ def near_pairs(coded: DataFrame) -> DataFrame:
     entries = reduce(DataFrame.union, [
         coded.select("id", "code", F.lit(t).alias("slot"), F.explode(F.array(
             _part(F.col("code"), t), *[_part(F.col("code"), t).bitwiseXOR(1 << i) for i in range(PART)])).alias("key"))
-        for t in range(TABLES)])
+        for t in range(codes * TABLES)])
     a, b = entries.alias("a"), entries.alias("b")
-    apart = F.col("a.code").bitwiseXOR(F.col("b.code"))
-    first = F.coalesce(*[F.when(F.bit_count(_part(apart, t)) <= 2, t) for t in range(TABLES)])
-    here = F.element_at(F.array(*[_part(apart, t) for t in range(TABLES)]), F.col("a.slot") + 1)
-    own = F.element_at(F.array(*[_part(F.col("a.code"), t) for t in range(TABLES)]), F.col("a.slot") + 1)
+    tables = range(codes * TABLES)
+    apart = [_part(F.col("a.code"), t).bitwiseXOR(_part(F.col("b.code"), t)) for t in tables]
+    differing = reduce(Column.__add__, [F.bit_count(F.col("a.code")[n].bitwiseXOR(F.col("b.code")[n])) for n in range(codes)])
+    first = F.coalesce(*[F.when(F.bit_count(apart[t]) <= 2, t) for t in tables])
+    here = F.element_at(F.array(*apart), F.col("a.slot") + 1)
+    own = F.element_at(F.array(*[_part(F.col("a.code"), t) for t in tables]), F.col("a.slot") + 1)
     meeting = F.when(F.bit_count(here) == 2, own.bitwiseXOR(here.bitwiseAND(-here))).otherwise(own)
     return (a.join(b, (F.col("a.slot") == F.col("b.slot")) & (F.col("a.key") == F.col("b.key"))
-                   & (F.col("a.id") < F.col("b.id")) & (F.bit_count(apart) <= MOST_BITS_APART)
+                   & (F.col("a.id") < F.col("b.id")) & (differing <= most)
                    & (first == F.col("a.slot")) & (F.col("a.key") == meeting))
             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
 
@@ -102,11 +128,12 @@ def link(embeddings: DataFrame, key: str = "vec_id", vector: str = "embedding",
     """
     vectors = usable(embeddings, key, vector)
     groups = staged(vectors.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "near-vectors")
-    chosen = staged(with_codes(vectors.join(groups.select("id", "copies"), "id")).drop("same"), "near-vectors")
+    coded, codes, most = with_codes(vectors.join(groups.select("id", "copies"), "id"), cosine)
+    chosen = staged(coded.drop("same"), "near-vectors")
     side = chosen.select("id", "v", "norm", "copies")
     dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
     links = staged(
-        near_pairs(chosen.select("id", "code"))
+        near_pairs(chosen.select("id", "code"), codes, most)
         .join(side.toDF("a", "va", "norm_a", "copies_a"), "a").join(side.toDF("b", "vb", "norm_b", "copies_b"), "b")
         .filter(dot / (F.col("norm_a") * F.col("norm_b")) >= cosine)
         .select("a", "b", "copies_a", "copies_b"), "near-vectors")

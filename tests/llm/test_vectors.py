@@ -45,6 +45,24 @@ def test_links_equal_all_pairs(vectors):
         assert r.kept == (r.vec_id == r.component_id)
 
 
+def test_links_of_vectors_with_a_common_direction(spark):
+    """Pairs just above the threshold, in a table whose unit vectors have a mean of squared length 0.5."""
+    draw = np.random.default_rng(5)
+    own = draw.normal(size=(400, 64))
+    own[:, 0] = 0
+    own /= np.linalg.norm(own, axis=1, keepdims=True)
+    other = draw.normal(size=(400, 64))
+    other[:, 0] = 0
+    other -= (other * own).sum(axis=1, keepdims=True) * own
+    other /= np.linalg.norm(other, axis=1, keepdims=True)
+    near = 0.81 * own + math.sqrt(1 - 0.81 ** 2) * other  # cosine 0.905 with the common part
+    rows = np.vstack([own, near])
+    rows[:, 0] = 1
+    table = spark.createDataFrame([(i, [float(x) for x in r], 1, "x") for i, r in enumerate(rows)], SCHEMA)
+    got = {r.vec_id: r.n_links for r in near_vectors.link(table).collect()}
+    assert sum(got[i] >= 1 for i in range(400)) >= 398
+
+
 def test_neighbours_equal_all_pairs(vectors, monkeypatch):
     monkeypatch.setattr(neighbours, "ROWS_PER_CELL", 50)
     monkeypatch.setattr(neighbours, "LEAF", 8)
