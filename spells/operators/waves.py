@@ -45,13 +45,12 @@ def detect(daily: DataFrame, rule: SpellRule = HEAT, keys: Sequence[str] = ("sta
     return runs.where(R.qualifies(rule)).select(*wave_columns(rule, keys))
 
 
-def detect_kinds(daily: DataFrame, rules: Sequence[SpellRule], keys: Sequence[str] = ("station",)) -> DataFrame:
-    """Spells of several rules in one pass, one row per spell marked by the rule's ``kind``.
+def kind_runs(daily: DataFrame, rules: Sequence[SpellRule], keys: Sequence[str] = ("station",)) -> DataFrame:
+    """Every run of each rule's member days, marked by the rule's ``kind``, with its highest and lowest peak value.
 
     Each day is copied once for every rule it is a member of, with that
     rule's severe flag and peak value; runs are then found per series and
     kind, so the daily table is read and shuffled once for all rules.
-    Columns: keys, kind, from_date, to_date, duration_in_days, number_severe_days, peak_temperature.
     """
     tagged = []
     for r in rules:
@@ -62,23 +61,49 @@ def detect_kinds(daily: DataFrame, rules: Sequence[SpellRule], keys: Sequence[st
     days = daily.select(*keys, "date", F.explode(F.filter(F.array(*tagged), lambda x: x.isNotNull())).alias("t"))
     days = days.select(*keys, "date", "t.kind", "t.severe", "t.value")
     part = [*keys, "kind"]
-    runs = (days.withColumn("_run", R.run_id(part))
+    return (days.withColumn("_run", R.run_id(part))
             .groupBy(*part, "_run")
             .agg(F.min("date").alias("from_date"), F.max("date").alias("to_date"),
                  F.count(F.lit(1)).alias("duration_in_days"),
                  F.count_if("severe").alias("number_severe_days"),
-                 F.max("value").alias("_max"), F.min("value").alias("_min")))
+                 F.max("value").alias("highest"), F.min("value").alias("lowest"))
+            .drop("_run"))
+
+
+def merge_kind_runs(runs: DataFrame, keys: Sequence[str] = ("station",)) -> DataFrame:
+    """Join runs of one series and kind that touch, as when a series was split into months."""
+    part = [*keys, "kind"]
+    w = R.series_window(part, "from_date")
+    starts = F.when(F.datediff("from_date", F.lag("to_date").over(w)) == 1, 0).otherwise(1)
+    return (runs.withColumn("_new", starts).withColumn("_run", F.sum("_new").over(w))
+            .groupBy(*part, "_run")
+            .agg(F.min("from_date").alias("from_date"), F.max("to_date").alias("to_date"),
+                 F.sum("duration_in_days").alias("duration_in_days"), F.sum("number_severe_days").alias("number_severe_days"),
+                 F.max("highest").alias("highest"), F.min("lowest").alias("lowest"))
+            .drop("_run"))
+
+
+def qualified_kinds(runs: DataFrame, rules: Sequence[SpellRule], keys: Sequence[str] = ("station",)) -> DataFrame:
+    """The runs that are spells under the rule of their kind, each with its peak."""
     keep = F.lit(False)
     peak = F.lit(None).cast("double")
     for r in rules:
         is_kind = F.col("kind") == F.lit(r.kind)
         keep = keep | (is_kind & (F.col("duration_in_days") >= r.min_days)
                        & (F.col("number_severe_days") >= r.min_severe))
-        peak = F.when(is_kind, F.col("_max" if r.peak == "max" else "_min")).otherwise(peak)
+        peak = F.when(is_kind, F.col("highest" if r.peak == "max" else "lowest")).otherwise(peak)
     return runs.where(keep).select(*keys, "kind", "from_date", "to_date", "duration_in_days", "number_severe_days",
                                    peak.alias("peak_temperature"))
 
 
+def detect_kinds(daily: DataFrame, rules: Sequence[SpellRule], keys: Sequence[str] = ("station",)) -> DataFrame:
+    """Spells of several rules in one pass, one row per spell marked by the rule's ``kind``.
+
+    Columns: keys, kind, from_date, to_date, duration_in_days, number_severe_days, peak_temperature.
+    """
+    return qualified_kinds(kind_runs(daily, rules, keys), rules, keys)
+
+
 def bucket_column(bucket: str | int) -> Column:
     """The split unit of a series: 'month', 'year', 'week' or a number of days."""
     if isinstance(bucket, int):

@@ -17,7 +17,8 @@ from spells.operators.daily import daily_extremes as _daily_extremes
 from spells.operators.daily import daily_max as _daily_max
 from spells.operators.waves import all_runs, waves_from_readings
 from spells.functions.layout import OBSERVATION_LAYOUT
-from spells.plans.sql import DATA_LINES_SQL, DECIMAL_RE, READINGS_SQL, field_sql, number_sql, ts_sql, waves_sql, with_readings
+from spells.plans.sql import (DATA_LINES_SQL, DECIMAL_RE, READINGS_SQL, field_sql, kinds_sql, number_sql, ts_sql, waves_sql,
+                              with_readings)
 from spells.rules import COLD, HEAT
 from spells.session import read_table
 from spells.sources import observations as OBS
@@ -250,3 +251,7 @@ HEAT_WAVES_CORRECTED_SQL = (
     f"WITH corrected AS ({CORRECTED_READINGS_SQL}), " + waves_sql(
         "SELECT station, CAST(ts AS DATE) AS date, max(max_temperature) AS tx FROM corrected GROUP BY 1, 2",
         "tx >= 25.0", "tx >= 30.0", "max(tx)", "number_tropical_days", "max_temperature"))
+
+# Heat and cold waves of all observation files, re-deliveries replacing the original readings.
+WAVE_ARCHIVE_SQL = kinds_sql(f"""SELECT station, CAST(ts AS DATE) AS date, max(max_temperature) AS max_temperature,
+       min(min_temperature) AS min_temperature FROM ({CORRECTED_READINGS_SQL}) WHERE trim(station) <> '' GROUP BY 1, 2""")

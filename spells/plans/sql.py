@@ -65,6 +65,17 @@ FROM runs GROUP BY {keys}, run
 HAVING count(*) >= 5 AND count(CASE WHEN {severe} THEN 1 END) >= 3"""
 
 
+def kinds_sql(daily: str) -> str:
+    """Heat and cold waves of ``daily`` (station, date, max_temperature, min_temperature), marked by kind."""
+    heat = waves_sql(daily, "max_temperature >= 25.0", "max_temperature >= 30.0", "max(max_temperature)",
+                     "number_severe_days", "peak_temperature")
+    cold = waves_sql(daily, "max_temperature < 0.0", "min_temperature < -10.0", "min(min_temperature)",
+                     "number_severe_days", "peak_temperature")
+    columns = "from_date, to_date, duration_in_days, number_severe_days, peak_temperature"
+    return (f"SELECT station, 'heat' AS kind, {columns} FROM (WITH {heat})\nUNION ALL\n"
+            f"SELECT station, 'cold' AS kind, {columns} FROM (WITH {cold})")
+
+
 # Daily values of the daily table: largest maximum and smallest minimum, NaN ignored; no maximum, no row.
 DAILY_VALUES_SQL = """SELECT station, date,
        max(CASE WHEN NOT isnan(max_temperature) THEN max_temperature END) AS max_temperature,

@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spells.plans.feed import FEED_LATEST_READINGS_SQL
+from spells.plans.feed import DAILY_EXTREMES_FEED_SQL, FEED_LATEST_READINGS_SQL
+from spells.plans.sql import kinds_sql
 from spells.rules import COLD, HEAT
 from spells.session import new_run_dir, table_path
 from spells.streaming import jobs as J
+from spells.streaming.current import CurrentWaves, feed_deliveries
 from spells.streaming.feed import feed_stream
-from spells.streaming.sinks import LatestReadingsTable, run_to_table
+from spells.streaming.sinks import follow_latest_readings, run_to_table
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +50,21 @@ def stream_dedup_readings(spark: SparkSession, data_dir: str, delay: str = "2 da
 
 
 def stream_latest_readings(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
-    """The current delivery of every reading, merged micro-batch by micro-batch into a table."""
-    root = state or new_run_dir(spark, "stream_latest_readings")
-    table = LatestReadingsTable(spark, f"{root}/table")
-    table.follow(_feed(spark, data_dir), f"{root}/checkpoint")
-    return table.current()
+    """The current delivery of every reading of the feed stream; a later delivery replaces an earlier one."""
+    return follow_latest_readings(_feed(spark, data_dir), state or new_run_dir(spark, "stream_latest_readings"))
+
+
+def stream_current_waves(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
+    """Heat and cold waves of the feed stream so far, open ones included, mended when late or corrected readings arrive."""
+    root = state or new_run_dir(spark, "stream_current_waves")
+    waves = CurrentWaves(spark, f"{root}/waves")
+    waves.follow(_feed(spark, data_dir), f"{root}/checkpoint", feed_deliveries)
+    return waves.current()
 
 
 STREAM_LATEST_READINGS_SQL = FEED_LATEST_READINGS_SQL
+
+STREAM_CURRENT_WAVES_SQL = f"""WITH daily AS (
+  SELECT station, date, max_temperature, min_temperature FROM ({DAILY_EXTREMES_FEED_SQL}) WHERE max_temperature IS NOT NULL),
+last AS (SELECT station, max(date) AS last_day FROM daily GROUP BY station)
+SELECT w.*, w.to_date = last_day AS is_open FROM ({kinds_sql("SELECT * FROM daily")}) w JOIN last USING (station)"""

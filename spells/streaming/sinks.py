@@ -1,11 +1,8 @@
-"""Running streaming jobs into checkpointed tables, and the micro-batch merges behind them."""
+"""Running streaming jobs into checkpointed tables."""
 
 from __future__ import annotations
 
-import uuid
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from spells.sources.feed import FEED_COLUMNS, FEED_SCHEMA, latest_readings
 
@@ -28,91 +25,12 @@ def run_to_table(stream: DataFrame, table: str, checkpoint: str, output_mode: st
     return q
 
 
-class LatestReadingsTable:
-    """A table of the current delivery of every ``(station, ts)``, kept up to date from a stream.
+def follow_latest_readings(feed: DataFrame, root: str) -> DataFrame:
+    """Take in what has arrived in the feed stream and return the current delivery of every ``(station, ts)``.
 
-    Each micro-batch is reduced to its latest deliveries and written to a new
-    folder ``delta/epoch=E/batch=N/attempt=A`` (E groups ``epoch_size``
-    consecutive batches); every ``compact_every`` batches the deltas are
-    merged into a new base ``base/upto=N/attempt=A``.  Nothing is overwritten
-    or deleted, and readers only list the epochs after the newest base.  Since
-    "latest delivery wins" is an associative, commutative and idempotent
-    choice, the table is the same choice over the newest base and the deltas
-    after it, whatever the order or split of the batches, and a replayed batch
-    (a second identical attempt) changes nothing.
+    Deliveries are appended to a table below ``root``, each exactly once, and
+    the latest of each reading is chosen when the table is read.  That choice
+    does not depend on the order or split of the micro-batches.
     """
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 20, epoch_size: int | None = None):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-        self.epoch_size = epoch_size or compact_every or 100
-
-    def _fs(self, path: str):
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _children(self, path: str, prefix: str) -> list[int]:
-        p, fs = self._fs(path)
-        if not fs.exists(p):
-            return []
-        names = [st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()]
-        return sorted(int(n[len(prefix):]) for n in names if n.startswith(prefix))
-
-    def _empty(self, extra: str) -> DataFrame:
-        return self.spark.createDataFrame([], f"{FEED_SCHEMA}, {extra}")
-
-    def _finished(self, upto: int) -> list[str]:
-        """Folders of the compactions up to a batch that were written to the end."""
-        p, fs = self._fs(f"{self.root}/base/upto={upto}")
-        attempts = [st.getPath().toString() for st in fs.listStatus(p) if st.isDirectory()]
-        return [a for a in attempts if fs.exists(self._fs(f"{a}/_SUCCESS")[0])]
-
-    def _base(self, before: int | None = None) -> tuple[DataFrame, int]:
-        marks = [m for m in self._children(f"{self.root}/base", "upto=")
-                 if (before is None or m < before) and self._finished(m)]
-        if not marks:
-            return self._empty("upto bigint, attempt string"), -1
-        last = max(marks)
-        base = (self.spark.read.schema(f"{FEED_SCHEMA}, attempt string")
-                .option("basePath", f"{self.root}/base/upto={last}").parquet(*self._finished(last)))
-        return base, last
-
-    def _deltas(self, after: int, upto: int | None = None) -> DataFrame:
-        extra = "epoch bigint, batch bigint, attempt string"
-        first = (after + 1) // self.epoch_size
-        epochs = [e for e in self._children(f"{self.root}/delta", "epoch=") if e >= first
-                  and (upto is None or e <= upto // self.epoch_size)]
-        if not epochs:
-            return self._empty(extra)
-        rows = (self.spark.read.schema(f"{FEED_SCHEMA}, {extra}").option("basePath", f"{self.root}/delta")
-                .parquet(*[f"{self.root}/delta/epoch={e}" for e in epochs]))
-        rows = rows.where(F.col("batch") > after)
-        return rows.where(F.col("batch") <= upto) if upto is not None else rows
-
-    def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        epoch = batch_id // self.epoch_size
-        latest_readings(batch.select(*FEED_COLUMNS)).write.parquet(
-            f"{self.root}/delta/epoch={epoch}/batch={batch_id}/attempt={uuid.uuid4().hex}")
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            self.compact(batch_id)
-
-    def compact(self, upto: int) -> None:
-        """Merge the newest earlier base and the deltas up to ``upto`` into ``base/upto=upto``."""
-        base, last = self._base(before=upto)
-        deltas = self._deltas(last, upto)
-        merged = latest_readings(base.select(*FEED_COLUMNS).unionByName(deltas.select(*FEED_COLUMNS)))
-        merged.write.parquet(f"{self.root}/base/upto={upto}/attempt={uuid.uuid4().hex}")
-
-    def current(self) -> DataFrame:
-        base, last = self._base()
-        deltas = self._deltas(last)
-        return latest_readings(base.select(*FEED_COLUMNS).unionByName(deltas.select(*FEED_COLUMNS)))
-
-    def follow(self, feed: DataFrame, checkpoint: str, available_now: bool = True):
-        q = (feed.writeStream.foreachBatch(self.merge_batch).option("checkpointLocation", checkpoint))
-        q = q.trigger(availableNow=True).start() if available_now else q.start()
-        if available_now:
-            q.awaitTermination()
-        return q
+    run_to_table(feed.select(*FEED_COLUMNS), f"{root}/table", f"{root}/checkpoint")
+    return latest_readings(feed.sparkSession.read.schema(FEED_SCHEMA).parquet(f"{root}/table"))

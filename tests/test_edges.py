@@ -8,7 +8,6 @@ from spells.functions.layout import FULL_LINE_LENGTH
 from spells.operators.quality import reading_cadence, yearly_completeness
 from spells.plans import daily, observations, streams
 from spells.sources.listings import next_files, page_status
-from spells.streaming.sinks import LatestReadingsTable
 
 T0 = dt.datetime(2019, 7, 1)
 
@@ -25,15 +24,6 @@ def test_streams_read_a_table_of_many_files(spark, scratch):
     assert streams.stream_dedup_readings(spark, scratch).count() == 12
 
 
-def test_readers_ignore_an_unfinished_compaction(spark, scratch):
-    table = LatestReadingsTable(spark, f"{scratch}/t", compact_every=0)
-    table.merge_batch(feed(spark), 0)
-    spark.range(1).write.parquet(f"{scratch}/other")
-    p, fs = table._fs(f"{scratch}/t/base/upto=0/attempt=x/_temporary/0")
-    fs.mkdirs(p)
-    assert table.current().count() == 12
-
-
 def test_impossible_value_next_to_a_null_counts(spark, scratch):
     rows = [("S", dt.date(2020, 1, 1), 99.0, None), ("S", dt.date(2020, 1, 2), None, -99.0), ("S", dt.date(2020, 1, 3), 70.0, -70.0)]
     spark.createDataFrame(rows, "station string, date date, max_temperature double, min_temperature double").write.parquet(

@@ -11,7 +11,7 @@ from spells.rules import COLD, HEAT
 from spells.sources.feed import FEED_SCHEMA, feed_as_readings, latest_readings
 from spells.streaming import jobs as J
 from spells.streaming.feed import feed_stream
-from spells.streaming.sinks import LatestReadingsTable, run_to_table
+from spells.streaming.sinks import follow_latest_readings, run_to_table
 from spells.streaming.updates import LiveWaves
 from tests.helpers import rows_of
 
@@ -108,28 +108,15 @@ def test_dedup_passes_each_reading_once(spark, scratch):
     assert out.select("station", "ts").distinct().count() == len(rows)
 
 
-def test_latest_readings_table_replay_and_order(spark, scratch):
+@pytest.mark.parametrize("reverse", [False, True])
+def test_latest_readings_in_any_order_and_after_a_restart(spark, scratch, reverse):
     rows = feed_rows(HEAT_DAYS[:3])
     correction = [(s, ts, rec + dt.timedelta(hours=1), t, tn, tx + 5.0, u, "fix") for s, ts, rec, t, tn, tx, u, f in rows[:2]]
-    table = LatestReadingsTable(spark, f"{scratch}/t", compact_every=2)
-    batches = [rows[:6], correction, rows[6:]]
-    for i, b in enumerate(batches):
-        table.merge_batch(spark.createDataFrame(b, FEED_SCHEMA), i)
-    table.merge_batch(spark.createDataFrame(batches[1], FEED_SCHEMA), 1)  # a replayed batch
-    expected = rows_of(latest_readings(spark.createDataFrame(rows + correction, FEED_SCHEMA)))
-    assert rows_of(table.current()) == expected
-    other = LatestReadingsTable(spark, f"{scratch}/t2", compact_every=0)
-    for i, b in enumerate(reversed(batches)):
-        other.merge_batch(spark.createDataFrame(b, FEED_SCHEMA), i)
-    assert rows_of(other.current()) == expected
-
-
-def test_latest_readings_follow_stream(spark, scratch):
-    rows = feed_rows(HEAT_DAYS[:4])
-    deliver(spark, rows, f"{scratch}/landing")
-    table = LatestReadingsTable(spark, f"{scratch}/t", compact_every=2)
-    table.follow(feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1), f"{scratch}/ckpt")
-    assert table.current().count() == len(rows)
+    batches = [rows[:6], correction, rows[6:], rows[3:8]]  # the last repeats deliveries
+    for i, b in enumerate(reversed(batches) if reverse else batches):
+        spark.createDataFrame(b, FEED_SCHEMA).write.parquet(f"{scratch}/landing/{i}")
+        current = follow_latest_readings(feed_stream(spark, f"{scratch}/landing/*", max_files_per_trigger=1), f"{scratch}/t")
+    assert rows_of(current) == rows_of(latest_readings(spark.createDataFrame(rows + correction, FEED_SCHEMA)))
 
 
 def test_days_that_lost_late_rows_are_listed(spark, scratch):
