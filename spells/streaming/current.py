@@ -8,13 +8,15 @@ days that they belong to, the runs of those stations' months, and the stations'
 
 from __future__ import annotations
 
+import calendar
+import datetime as dt
 from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spells.functions.dates import month_label, utc_date
+from spells.functions.dates import utc_date
 from spells.functions.text import nan_to_null
 from spells.operators.readings import redelivery_rank
 from spells.operators.waves import kind_runs, merge_kind_runs, qualified_kinds
@@ -26,11 +28,11 @@ _RUN = ("struct<kind: string, from_date: date, to_date: date, duration_in_days:
 _WAVE = ("struct<kind: string, from_date: date, to_date: date, duration_in_days: bigint, number_severe_days: bigint, "
          "peak_temperature: double>")
 
-#: Stored tables.  Each is partitioned by the batch that wrote a row and by the month it is about.
+#: Stored tables.  Each is partitioned by the batch that wrote a row and by the year it is about.
 TABLES = {
     "readings": "station string, date date, at long, rank long, max_temperature double, min_temperature double",
     "days": "station string, date date, max_temperature double, min_temperature double",
-    "runs": f"station string, last_day date, runs array<{_RUN}>",
+    "runs": f"station string, month date, last_day date, runs array<{_RUN}>",
     "waves": f"station string, last_day date, waves array<{_WAVE}>",
 }
 
@@ -65,7 +67,7 @@ class CurrentWaves:
         self.rules = rules
 
     def _read(self, table: str) -> DataFrame:
-        schema = f"{TABLES[table]}, batch long, month string"
+        schema = f"{TABLES[table]}, batch long, year int"
         try:
             return self.spark.read.schema(schema).parquet(f"{self.root}/{table}")
         except AnalysisException as e:  # nothing was stored yet
@@ -73,10 +75,11 @@ class CurrentWaves:
                 raise
             return self.spark.createDataFrame([], schema)
 
-    def _add(self, table: str, rows: DataFrame, batch: int) -> DataFrame:
-        """Store ``rows`` as part of a batch and return them as stored."""
-        (rows.withColumn("batch", F.lit(batch).cast("long")).hint("rebalance", "month")
-         .write.mode("append").partitionBy("batch", "month").parquet(f"{self.root}/{table}"))
+    def _add(self, table: str, rows: DataFrame, batch: int, of: str | None = None) -> DataFrame:
+        """Store ``rows``, which are about the date in column ``of``, as part of a batch; returns them as stored."""
+        year = F.year(of) if of else F.lit(0)
+        (rows.withColumn("batch", F.lit(batch).cast("long")).withColumn("year", year).hint("rebalance", "year")
+         .write.mode("append").partitionBy("batch", "year").parquet(f"{self.root}/{table}"))
         return self._read(table).where(F.col("batch") == batch)
 
     @staticmethod
@@ -87,37 +90,37 @@ class CurrentWaves:
         """Take in deliveries (station, date, at, rank, max_temperature, min_temperature) as batch number ``batch``."""
         extremes = ["max_temperature", "min_temperature"]
         winner = F.max(F.struct("rank", *extremes)).alias("_w")  # nulls are smallest, so any value beats them
+        day, month = ["station", "date"], ["station", "month"]
 
         def latest(rows: DataFrame) -> DataFrame:
-            return rows.groupBy("station", "month", "date", "at").agg(winner).select("station", "month", "date", "at", "_w.*")
+            return rows.groupBy(*day, "at").agg(winner).select(*day, "at", "_w.*")
 
-        named = deliveries.where(F.col("station").isNotNull() & (F.trim("station") != ""))
-        new = self._add("readings", latest(named.withColumn("month", month_label(F.col("date")))), batch)
-        months = [r.month for r in new.select("month").distinct().collect()]  # calendar months: few
-        if not months:
+        new = self._add("readings", latest(deliveries.where(F.trim("station") != "")), batch, "date")
+        first, last = new.agg(F.min("date"), F.max("date")).first()
+        if first is None:
             return
 
-        def stored(table: str) -> DataFrame:
-            return self._read(table).where(F.col("month").isin(months))
+        def stored(table: str, first: dt.date, last: dt.date) -> DataFrame:
+            return self._read(table).where(F.col("date").between(first, last) & F.col("year").between(first.year, last.year))
 
-        day = ["station", "month", "date"]
-        readings = stored("readings").join(new.select(*day).distinct(), day, "left_semi")
+        readings = stored("readings", first, last).join(new.select(*day).distinct(), day, "left_semi")
         days = self._add("days", latest(readings).groupBy(*day).agg(
-            F.max("max_temperature").alias("max_temperature"), F.min("min_temperature").alias("min_temperature")), batch)
+            F.max("max_temperature").alias("max_temperature"), F.min("min_temperature").alias("min_temperature")), batch, "date")
 
-        month = ["station", "month"]
-        days = self._newest(stored("days").join(days.select(*month).distinct(), month, "left_semi"), day, extremes)
+        of_month = F.trunc("date", "month").alias("month")
+        days = (stored("days", first.replace(day=1), last.replace(day=calendar.monthrange(last.year, last.month)[1]))
+                .select("*", of_month).join(days.select("station", of_month).distinct(), month, "left_semi"))
+        days = self._newest(days, [*month, "date"], extremes)
         found = kind_runs(days.where(F.col("max_temperature").isNotNull()), self.rules, month)
         runs = found.groupBy(*month).agg(F.collect_list(F.struct(*[c for c in found.columns if c not in month])).alias("runs"))
-        last = days.groupBy(*month).agg(F.max(F.when(F.col("max_temperature").isNotNull(), F.col("date"))).alias("last_day"))
-        runs = self._add("runs", last.join(runs, month, "left"), batch)
+        ends = days.groupBy(*month).agg(F.max(F.when(F.col("max_temperature").isNotNull(), F.col("date"))).alias("last_day"))
+        runs = self._add("runs", ends.join(runs, month, "left"), batch, "month")
 
-        months_of = self._read("runs").join(runs.select("station").distinct(), "station", "left_semi")
-        months_of = self._newest(months_of, month, ["last_day", "runs"])
-        waves = qualified_kinds(merge_kind_runs(months_of.select("station", F.inline("runs"))), self.rules)
+        months = self._newest(self._read("runs").join(runs.select("station").distinct(), "station", "left_semi"),
+                              month, ["last_day", "runs"])
+        waves = qualified_kinds(merge_kind_runs(months.select("station", F.inline("runs"))), self.rules)
         lists = waves.groupBy("station").agg(F.collect_list(F.struct(*waves.columns[1:])).alias("waves"))
-        self._add("waves", months_of.groupBy("station").agg(F.max("last_day").alias("last_day")).join(lists, "station", "left")
-                  .withColumn("month", F.lit("all")), batch)
+        self._add("waves", months.groupBy("station").agg(F.max("last_day").alias("last_day")).join(lists, "station", "left"), batch)
 
     def current(self) -> DataFrame:
         """All waves so far; ``is_open`` if the station has no day after the wave yet, so that it may still grow."""
