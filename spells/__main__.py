@@ -12,9 +12,9 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from spells.plans import arrays, daily, feed, listings, observations, profiles, reports, streams
+from spells.plans import arrays, climate, daily, feed, listings, observations, profiles, reports, stations, streams
 
-MODULES = [observations, daily, profiles, feed, listings, arrays, reports, streams]
+MODULES = [observations, daily, profiles, feed, listings, arrays, reports, streams, stations, climate]
 
 
 def jobs() -> dict:
