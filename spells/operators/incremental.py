@@ -100,7 +100,8 @@ class MonthlyWaves:
     - ``runs/attempt=A/batch=YYYY-MM``: the runs within the month alone;
     - ``waves/attempt=A/batch=YYYY-MM``: waves found or grown in that month, open ones once they qualify;
     - ``carry/attempt=A/batch=YYYY-MM``: runs still open on the month's last day, qualified or not;
-    - ``progress/attempt=A``: the months that attempt A completed and its number, written last.
+    - ``progress/attempt=A``: the months that attempt A completed, its number, and a checksum of each month's
+      rows if one was given, written last.
 
     Readers take each month from its newest completed attempt, so an attempt
     that failed half-way is invisible and a corrected month replaces the old one.
@@ -139,9 +140,9 @@ class MonthlyWaves:
 
     def _progress(self) -> DataFrame:
         """The newest completed attempt of each month."""
-        done = self._read("progress", "batch string, number bigint, attempt string")
-        return (done.groupBy("batch").agg(F.max(F.struct("number", "attempt")).alias("_newest"))
-                .select("batch", "_newest.number", "_newest.attempt"))
+        done = self._read("progress", "batch string, number bigint, content string, attempt string")
+        return (done.groupBy("batch").agg(F.max(F.struct("number", "attempt", "content")).alias("_newest"))
+                .select("batch", "_newest.*"))
 
     def _committed(self, part: str, schema: str) -> DataFrame:
         return self._read(part, schema).join(self._progress(), ["attempt", "batch"], "left_semi").drop("attempt")
@@ -150,6 +151,17 @@ class MonthlyWaves:
         """Batch ids whose outputs are complete, ascending (one small row per month)."""
         return sorted(r.batch for r in self._progress().select("batch").collect())
 
+    def with_completed(self, contents: DataFrame) -> DataFrame:
+        """Months and the checksums of their rows (batch, content); completed months that have no rows any more get null."""
+        return contents.join(self._progress().select("batch"), "batch", "full_outer")
+
+    def first_changed(self, contents: DataFrame) -> str | None:
+        """The earliest month that is new or whose rows were others when it was completed."""
+        known = self._progress().select("batch", F.col("content").alias("_known"), F.lit(True).alias("_done"))
+        same = F.col("_done") & F.col("content").eqNullSafe(F.col("_known"))
+        return (contents.join(known, "batch", "left").where(~F.coalesce(same, F.lit(False)))
+                .agg(F.min("batch")).first()[0])
+
     # -- processing ------------------------------------------------------------------------
     def _fragments(self, days: DataFrame) -> DataFrame:
         members = member_days(days, self.rule).withColumn("batch", month_label(F.col("date")))
@@ -159,7 +171,7 @@ class MonthlyWaves:
         carry = self._committed("carry", schema)
         return carry.where(F.col("batch") == F.lit(done[-1])) if done else carry.limit(0)
 
-    def process(self, daily_month: DataFrame, batch: str) -> None:
+    def process(self, daily_month: DataFrame, batch: str, contents: DataFrame | None = None) -> None:
         """Process month ``batch`` ('yyyy-MM') from its own daily rows and the carried runs.
 
         When later months are complete already, this is a correction: what they
@@ -171,15 +183,26 @@ class MonthlyWaves:
         runs = self._fragments(daily_month.where(month_label(F.col("date")) == F.lit(batch)))
         if later:
             runs = runs.unionByName(self._committed("runs", schema).where(F.col("batch") > F.lit(batch)))
-        self._write(runs, self._carry_before(schema, [b for b in done if b < batch]),
-                    self.spark.createDataFrame([(b,) for b in [batch, *later]], "batch string"))
+        batches = self.spark.createDataFrame([(b,) for b in [batch, *later]], "batch string")
+        known = self._progress().select("batch", "content") if contents is None else contents
+        self._write(runs, self._carry_before(schema, [b for b in done if b < batch]), batches.join(known, "batch", "left"))
 
-    def backfill(self, daily: DataFrame) -> None:
-        """Process every month of ``daily`` after the last completed one, in one job per output."""
+    def backfill(self, daily: DataFrame, since: str | None = None, contents: DataFrame | None = None) -> None:
+        """Process every month of ``daily`` from ``since`` on, or after the last completed one, in one job per output.
+
+        ``contents`` (batch, content) lists the months to complete with their
+        checksums, by default those of ``daily``.
+        """
         done = self.completed()
-        days = daily if not done else daily.where(month_label(F.col("date")) > F.lit(done[-1]))
-        self._write(self._fragments(days), self._carry_before(self._schema(daily.schema), done),
-                    days.select(month_label(F.col("date")).alias("batch")).distinct())
+        month = month_label(F.col("date"))
+        if since is not None:
+            done = [b for b in done if b < since]
+            daily = daily.where(month >= F.lit(since))
+        elif done:
+            daily = daily.where(month > F.lit(done[-1]))
+        if contents is None:
+            contents = daily.select(month.alias("batch"), F.lit(None).cast("string").alias("content")).distinct()
+        self._write(self._fragments(daily), self._carry_before(self._schema(daily.schema), done), contents)
 
     def _write(self, runs: DataFrame, carry: DataFrame, batches: DataFrame) -> None:
         """Join each month's runs with those before them and write what the table needs to know of each month."""

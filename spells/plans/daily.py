@@ -150,25 +150,29 @@ def waves_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
 def waves_carry_over(spark: SparkSession, data_dir: str, state: str | None = None) -> DataFrame:
     """Monthly batches with the open run carried over; equals a full recompute.
 
-    The daily table is reduced once.  Months before the newest are backfilled in
-    one job; the newest runs as an ordinary monthly batch from its own days and
-    the carried runs.  ``state`` is the folder that keeps the progress: a later
-    call with it processes only the months after the last completed one.
+    ``state`` is the folder that keeps the progress.  A later call with it starts
+    at the first month that is new or has other rows than when it was
+    completed, such as one that was still running, and with the runs carried into it.
+    Months before the newest go through in one job; the newest runs as an
+    ordinary monthly batch from its own days and the carried runs.
     """
     run = new_run_dir(spark, "waves_carry_over")
     proc = INC.MonthlyWaves(spark, state or f"{run}/state", HEAT)
-    done = proc.completed()
     raw = _daily(spark, data_dir)
-    new = raw.where(month_label(F.col("date")) > F.lit(done[-1])) if done else raw
-    daily_values(new).write.parquet(f"{run}/days")
-    days = spark.read.parquet(f"{run}/days")
-    newest = days.agg(F.max("date").alias("d")).collect()[0].d
-    if newest is None:
-        return proc.waves(days.schema)
-    last = newest.strftime("%Y-%m")
-    proc.backfill(days.where(month_label(F.col("date")) < F.lit(last)))
-    proc.process(days, last)
-    return proc.waves(days.schema)
+    month = month_label(F.col("date"))
+    row = F.xxhash64("station", "date", "max_temperature", "min_temperature").cast("decimal(38, 0)")
+    contents = raw.groupBy(month.alias("batch")).agg(F.concat_ws(" ", F.count(F.lit(1)), F.sum(row)).alias("content"))
+    contents = proc.with_completed(contents).checkpoint()  # one row per month
+    since = proc.first_changed(contents)
+    if since is not None:
+        daily_values(raw.where(month >= F.lit(since))).write.parquet(f"{run}/days")
+        days = spark.read.parquet(f"{run}/days")
+        last = contents.agg(F.max("batch")).first()[0]
+        if since < last:
+            earlier = contents.where((F.col("batch") >= since) & (F.col("batch") < last))
+            proc.backfill(days.where(month < F.lit(last)), since, earlier)
+        proc.process(days, last, contents)
+    return proc.waves(_values(spark, data_dir).schema)
 
 
 def _stored(spark: SparkSession, data_dir: str) -> DataFrame:

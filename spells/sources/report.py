@@ -15,14 +15,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def new_version(path: str) -> str:
+    """A folder for a new version of the report at ``path``."""
+    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+    return f"{path.rstrip('/')}/version={version}"
+
+
+def write_station_reports(waves: DataFrame, line: Column, path: str) -> str:
+    """Write one text file per station, its waves by start date, as the new version of the reports at ``path``."""
+    out = new_version(path)
+    (waves.select("station", "from_date", line.alias("value")).repartition("station").sortWithinPartitions("station", "from_date")
+     .select("station", "value").write.partitionBy("station").option("encoding", "UTF-8").text(out))
+    return out
+
+
 def write_report(waves: DataFrame, line: Column, path: str, order: tuple[str, ...] = ("from_date",)) -> str:
     """Write ``line`` of every wave, sorted, as the new version of the report at ``path``; returns its folder.
 
     A report holds the waves of one station, a few lines per year, so it is
     written as a single ordered file.
     """
-    version = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
-    out = f"{path.rstrip('/')}/version={version}"
+    out = new_version(path)
     (waves.select(*order, line.alias("value")).orderBy(*order).coalesce(1)
      .select("value").write.option("encoding", "UTF-8").text(out))
     return out

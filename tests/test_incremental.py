@@ -9,7 +9,7 @@ from spells.functions.dates import month_label
 from spells.operators.incremental import MonthlyWaves, open_runs_at_month_end, rolling_pairs, series_to_reprocess
 from spells.operators.waves import detect, detect_partitioned
 from spells.rules import COLD, HEAT
-from tests.helpers import rows_of
+from tests.helpers import rows_of, series
 
 DAILY = "station string, date date, max_temperature double, min_temperature double"
 
@@ -155,3 +155,21 @@ def test_a_job_goes_on_from_its_state(spark, scratch):
     assert rows_of(waves_carry_over(spark, f"{scratch}/a", state)) == first
     assert spark.read.parquet(f"{state}/progress").count() == attempts
     assert rows_of(waves_carry_over(spark, f"{scratch}/b", state)) == rows_of(detect(df, HEAT))
+
+
+def test_months_that_grow_change_or_vanish_are_done_again(spark, scratch):
+    """Made-up days: a wave over the end of June that goes on, a month before it that is corrected, and one that goes."""
+    from spells.plans.daily import waves_carry_over
+    april, may, june = (dt.date(2004, m, 1) for m in (4, 5, 6))
+    runs = {"april": series("31 31 31 31 31", april), "may": series("20 20 20 20 31 31 31 26 27", may),
+            "june": series("31 31 31 30 30 30 26 26", june.replace(day=25))}
+    corrected = series("31", may.replace(day=4))
+    late = series("29 30", dt.date(2004, 7, 3))
+    tables = [runs["april"] + runs["may"] + runs["june"][:4], runs["april"] + runs["may"] + runs["june"],
+              runs["april"] + runs["may"] + corrected + runs["june"] + late, runs["may"] + corrected + runs["june"] + late]
+    for i, rows in enumerate(tables):
+        df = spark.createDataFrame([(*r, None) for r in rows], "station string, date date, max_temperature double, min_temperature double")
+        df.write.parquet(f"{scratch}/{i}/daily_obs.parquet")
+        got = rows_of(waves_carry_over(spark, f"{scratch}/{i}", f"{scratch}/state"))
+        assert got == rows_of(detect(df.groupBy("station", "date").agg(F.max("max_temperature").alias("max_temperature")), HEAT))
+        assert got
