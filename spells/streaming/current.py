@@ -78,7 +78,7 @@ class CurrentWaves:
     def _add(self, table: str, rows: DataFrame, batch: int, of: str | None = None) -> DataFrame:
         """Store ``rows``, which are about the date in column ``of``, as part of a batch; returns them as stored."""
         year = F.year(of) if of else F.lit(0)
-        (rows.withColumn("batch", F.lit(batch).cast("long")).withColumn("year", year).hint("rebalance", "year")
+        (rows.withColumn("batch", F.lit(batch).cast("long")).withColumn("year", year)
          .write.mode("append").partitionBy("batch", "year").parquet(f"{self.root}/{table}"))
         return self._read(table).where(F.col("batch") == batch)
 
@@ -124,8 +124,22 @@ class CurrentWaves:
 
     def current(self) -> DataFrame:
         """All waves so far; ``is_open`` if the station has no day after the wave yet, so that it may still grow."""
-        newest = self._newest(self._read("waves"), ["station"], ["last_day", "waves"])
-        return (newest.select("station", "last_day", F.inline("waves"))
+        return self._listed(self._newest(self._read("waves"), ["station"], ["last_day", "waves"]))
+
+    def changed(self, batch: int) -> DataFrame:
+        """The waves after a batch that hold one of the days it brought or changed."""
+        days = self._read("days").where(F.col("batch") == batch).groupBy("station").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+        waves = self._listed(self._read("waves").where(F.col("batch") == batch).dropDuplicates(["station"]))
+        return (waves.join(days, "station").where((F.col("to_date") >= F.col("_first")) & (F.col("from_date") <= F.col("_last")))
+                .drop("_first", "_last"))
+
+    def newest_day(self) -> dt.date | None:
+        """The latest day with a maximum of any station."""
+        return self._read("waves").agg(F.max("last_day")).first()[0]
+
+    @staticmethod
+    def _listed(stations: DataFrame) -> DataFrame:
+        return (stations.select("station", "last_day", F.inline("waves"))
                 .withColumn("is_open", F.col("to_date") >= F.col("last_day")).drop("last_day"))
 
     def follow(self, source: DataFrame, checkpoint: str, deliveries: Callable[[DataFrame], DataFrame],

@@ -1,73 +1,48 @@
-"""Waves reported while they are still going.
-
-Every micro-batch is reduced to one row per station and day before it is
-shuffled, so a busy station's readings never meet in one task.  These rows are
-stored, and the waves that they touch are found again from the stored days.
-"""
+"""Waves reported while they are still going."""
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spells.functions.dates import utc_date
-from spells.functions.text import nan_to_null
-from spells.operators.waves import detect
+from spells.operators.waves import wave_columns
 from spells.rules import HEAT, SpellRule
-
-DAYS = "station string, date date, max_temperature double, min_temperature double"
+from spells.streaming.current import CurrentWaves, feed_deliveries
 
 
 class LiveWaves:
     """The waves of a feed stream so far, with a report of the changed ones after each micro-batch.
 
-    ``days/batch=N`` holds the daily extremes of each micro-batch and
-    ``updates/batch=N`` the waves that have one of its days, with their end,
-    length and peak so far.  A wave is 'open' until the newest day is more than
-    ``delay_days`` past the day after its end; rows that come later than that
-    still count.  Extremes do not change when a batch is replayed.
+    ``state`` is the stored wave table, which reads only what lies around the
+    days of a micro-batch; ``updates/batch=N`` holds the waves that have one of
+    these days, with their end, length and peak so far.  A wave is 'open' until
+    the newest day is more than ``delay_days`` past the day after its end; rows
+    that come later than that still count.
     """
 
     def __init__(self, spark: SparkSession, root: str, rule: SpellRule = HEAT, delay_days: int = 2):
-        self.spark = spark
         self.root = root.rstrip("/")
         self.rule = rule
         self.delay_days = delay_days
+        self.waves = CurrentWaves(spark, f"{self.root}/state", [rule])
 
-    def _waves(self, days: DataFrame, newest) -> DataFrame:
+    def _reported(self, waves: DataFrame, newest: dt.date | None) -> DataFrame:
         closed = F.date_add("to_date", 1 + self.delay_days) < F.lit(newest).cast("date")
-        return (detect(days.where(F.col("max_temperature").isNotNull()), self.rule)
-                .withColumn("status", F.when(closed, F.lit("final")).otherwise(F.lit("open"))))
-
-    def _days(self) -> DataFrame:
-        stored = self.spark.read.schema(f"{DAYS}, batch bigint, attempt string").parquet(f"{self.root}/days")
-        return stored.groupBy("station", "date").agg(F.max("max_temperature").alias("max_temperature"),
-                                                     F.min("min_temperature").alias("min_temperature"))
+        named = waves.withColumnsRenamed({"number_severe_days": self.rule.severe_name, "peak_temperature": self.rule.peak_name})
+        return named.select(*wave_columns(self.rule, ["station"]), F.when(closed, F.lit("final")).otherwise(F.lit("open")).alias("status"))
 
     def merge_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store a micro-batch's days and report the waves that they belong to."""
-        place = f"batch={batch_id}/attempt={uuid.uuid4().hex}"
-        (batch.groupBy("station", utc_date(F.col("ts")).alias("date"))
-         .agg(F.max(nan_to_null(F.col("tx_dryb_10"))).alias("max_temperature"),
-              F.min(nan_to_null(F.col("tn_dryb_10"))).alias("min_temperature"))
-         .write.parquet(f"{self.root}/days/{place}"))
-        new = self.spark.read.schema(DAYS).parquet(f"{self.root}/days/{place}")
-        touched = new.groupBy("station").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-        days = self._days()
-        waves = self._waves(days.join(touched, "station", "left_semi"), self._newest(days)).join(touched, "station")
-        (waves.where((F.col("to_date") >= F.col("_first")) & (F.col("from_date") <= F.col("_last")))
-         .drop("_first", "_last").write.parquet(f"{self.root}/updates/{place}"))
-
-    @staticmethod
-    def _newest(days: DataFrame):
-        return days.agg(F.max("date").alias("d")).collect()[0].d
+        """Take in a micro-batch and report the waves that its days belong to."""
+        self.waves.merge(feed_deliveries(batch), batch_id)
+        changed = self._reported(self.waves.changed(batch_id), self.waves.newest_day())
+        changed.write.parquet(f"{self.root}/updates/batch={batch_id}/attempt={uuid.uuid4().hex}")
 
     def current(self) -> DataFrame:
         """All waves of the feed so far, 'open' or 'final'."""
-        days = self._days()
-        return self._waves(days, self._newest(days))
+        return self._reported(self.waves.current(), self.waves.newest_day())
 
     def follow(self, feed: DataFrame, checkpoint: str):
         """Process what has arrived since the last call with this ``checkpoint``."""

@@ -3,8 +3,6 @@
 import datetime as dt
 import random
 
-import pytest
-
 from spells.functions.layout import OBSERVATION_LAYOUT
 from spells.sources.feed import FEED_SCHEMA
 from spells.streaming.current import CurrentWaves, feed_deliveries, update_archive
@@ -40,15 +38,17 @@ def test_waves_across_the_new_year_open_and_closed(spark, scratch):
         ("N", "cold", day(0), day(5), 6, 6, -12.0, True), ("S", "heat", day(1), day(6), 6, 3, 33.0, False)]
 
 
-@pytest.mark.parametrize("change, expected", [
-    (feed_row(3, 24.0, 10.0, received=5), []),  # a later delivery cools the middle day: the wave is gone
-    (feed_row(3, 24.0, 10.0, received=-5), [(day(1), day(6), 6, 3, 33.0, False)]),  # an earlier one that came late changes nothing
-    (feed_row(3, float("nan"), None, received=5), []),  # the day loses its only value
-    (feed_row(7, 40.0, 10.0, received=5), [(day(1), day(7), 7, 4, 40.0, True)]),
-    (feed_row(0, 28.0, 10.0, hour=15), [(day(0), day(6), 7, 3, 33.0, False)]),  # a late reading moves the start
-])
-def test_late_and_corrected_readings(spark, scratch, change, expected):
-    assert merged(spark, scratch, HEAT, [change]) == [("S", "heat", *w) for w in expected]
+def test_late_and_corrected_readings(spark, scratch):
+    """Each station has the same heat wave and then one more delivery."""
+    changes = {
+        "cooler": (feed_row(3, 24.0, 10.0, 5), []),  # a later delivery cools the middle day: the wave is gone
+        "older": (feed_row(3, 24.0, 10.0, -5), [(day(1), day(6), 6, 3, 33.0, False)]),  # an earlier one that came late
+        "no value": (feed_row(3, float("nan"), None, 5), []),  # the day loses its only value
+        "longer": (feed_row(7, 40.0, 10.0, 5), [(day(1), day(7), 7, 4, 40.0, True)]),
+        "sooner": (feed_row(0, 28.0, 10.0, hour=15), [(day(0), day(6), 7, 3, 33.0, False)]),  # one more reading of the first day
+    }
+    got = merged(spark, scratch, [(s, *r[1:]) for s in changes for r in HEAT], [(s, *r[1:]) for s, (r, _) in changes.items()])
+    assert got == sorted((s, "heat", *w) for s, (_, waves) in changes.items() for w in waves)
 
 
 def test_any_order_split_replay_and_restart(spark, scratch):

@@ -134,7 +134,7 @@ def test_days_that_lost_late_rows_are_listed(spark, scratch):
     assert rows_of(J.days_to_repair(spark.read.parquet(f"{scratch}/out"), feed)) == [("S", dt.date(2019, 7, 3), 5, 4)]
 
 
-@pytest.mark.parametrize("files_per_trigger, delay_days", [(1, 1), (1, 10), (50, 1)])
+@pytest.mark.parametrize("files_per_trigger, delay_days", [(1, 1), (5, 10), (50, 1)])
 def test_live_waves_report_an_open_wave(spark, scratch, files_per_trigger, delay_days):
     rows = feed_rows(HEAT_DAYS)
     deliver(spark, rows, f"{scratch}/landing")
