@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spells.llm.staging import staged
+from spells.llm.staging import discard, staged
 
 
 def _large_star(links: DataFrame) -> DataFrame:
@@ -36,7 +36,8 @@ def connected_components(links: DataFrame) -> DataFrame:
                    .distinct(), "components")
     before = _state(links)
     while before[0]:
-        links = staged(_small_star(_large_star(links).distinct()).distinct(), "components")
+        done, links = links, staged(_small_star(_large_star(links).distinct()).distinct(), "components")
+        discard(done)
         after = _state(links)
         if after == before:
             break

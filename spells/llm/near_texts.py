@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from spells.llm.components import connected_components
 from spells.llm.shingles import mixed, shingle_sets
-from spells.llm.staging import staged
+from spells.llm.staging import discard, staged
 from spells.session import read_table
 
 PERCENT = 75
@@ -212,8 +212,10 @@ def similar(documents: DataFrame, members: DataFrame, pairs: DataFrame) -> DataF
     sets = staged(documents.withColumn("place", place).mapInArrow(read, "id long, node long, tokens array<long>")
                   .join(chosen.select("id"), "id", "left_semi").drop("id"), "near-texts")
     both = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    return staged(pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
-                  .filter(100 * both >= PERCENT * (F.size("tokens_a") + F.size("tokens_b") - both)).select("a", "b"), "near-texts")
+    found = staged(pairs.join(sets.toDF("a", "tokens_a"), "a").join(sets.toDF("b", "tokens_b"), "b")
+                   .filter(100 * both >= PERCENT * (F.size("tokens_a") + F.size("tokens_b") - both)).select("a", "b"), "near-texts")
+    discard(sets)
+    return found
 
 
 def components(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -227,9 +229,11 @@ def components(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     members = every.filter("node is not null")
     lists = staged(listed(texts, extra_documents(seen)), "near-texts")
     common = shared_tokens(lists, max(1, int(seen.sum()) // TOKENS_PER_BUCKET))
-    meeting = staged(lists.join(common, "token").distinct(), "near-texts")
-    least = meeting.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
-    meeting = staged(meeting.join(least.drop("most"), "token"), "near-texts")
+    shared = staged(lists.join(common, "token").distinct(), "near-texts")
+    discard(lists)
+    least = shared.groupBy("token").agg(F.min("node").alias("least"), F.max("node").alias("most")).filter("least < most")
+    meeting = staged(shared.join(least.drop("most"), "token"), "near-texts")
+    discard(shared)
     stars = staged(meeting.filter("node <> least")
                    .groupBy(F.col("node").alias("a"), F.col("least").alias("b"), "needed").agg(F.count(F.lit(1)).alias("shared"))
                    .filter("shared >= needed").select("a", "b").distinct(), "near-texts")
@@ -241,6 +245,7 @@ def components(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     placed = meeting.drop("least", "listed").join(nodes, "node")
     apart = placed.groupBy("token").agg(F.min("component").alias("c1"), F.max("component").alias("c2")).filter("c1 < c2")
     open_lists = staged(placed.join(apart.select("token"), "token"), "near-texts")
+    discard(meeting)
     a, b = open_lists.alias("a"), open_lists.alias("b")
     rest = (a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.node") < F.col("b.node"))
                    & (F.col("a.component") != F.col("b.component"))
@@ -250,6 +255,7 @@ def components(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
             .filter("shared >= needed").select("a", "b"))
     tried = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     rest = staged(rest.join(tried, ["a", "b"], "left_anti"), "near-texts")
+    discard(open_lists)
     if rest.limit(1).count():
         found = connected_components(links.union(similar(texts, members, rest)))
 

@@ -12,6 +12,7 @@ byte, and the result is exact for every byte.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spells.llm.shingles import _ODD, BLOCK, _powers, mixed
-from spells.llm.staging import staged
+from spells.llm.staging import discard, staged
 from spells.session import read_table
 
 PASSAGE = 400
@@ -172,17 +173,21 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         found.append(staged(level.filter("not settled").join(groups.filter("n > 1").select("c", "u"), ["c", "u"])
                             .select("id", "low", "high"), "passages"))
         if width == 1:
+            discard(groups, level)
             break
         # cells that agree in their common bytes but not in all go on, one row for each text of theirs
         divided = groups.groupBy("c").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1").select("c")
         parents = staged(groups.join(divided, "c").select(
             "one.id", "one.at", "one.x", (F.col("one.settled") | (F.col("n") > 1)).alias("settled")), "passages")
+        discard(groups, level)
         if around is None:
             around = staged(surroundings(documents, parents), "passages")
         level = staged(smaller_cells(around, parents, WIDTHS[n + 1], width), "passages")
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
+        discard(parents)
+    if around is not None:
+        discard(around)
+    result = staged(reduce(DataFrame.union, found).distinct(), "passages")
+    discard(*found)
     return result
 
 
@@ -205,7 +210,9 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     text is empty.  ``key`` has to identify the documents.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    ranges = staged(repeated_ranges(texts).groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("ranges")), "passages")
+    found = repeated_ranges(texts)
+    ranges = staged(found.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("ranges")), "passages")
+    discard(found)
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
