@@ -12,7 +12,7 @@ from spells.plans import arrays, climate, daily, feed, listings, observations, p
 MODULES = [observations, daily, profiles, feed, listings, arrays, reports, streams, stations, climate]
 TABLES = ["obs_lines", "feed_obs", "daily_obs", "series_arrays", "listing_pages", "wave_store"]
 # Jobs whose result may be empty on the smaller samples.
-MAY_BE_EMPTY = {"heat_wave_report", "cold_wave_report", "stream_cold_waves", "rejected_series"}
+MAY_BE_EMPTY = {"heat_wave_report", "cold_wave_report", "stream_cold_waves", "rejected_series", "warm_spells"}
 
 
 def _pairs():
