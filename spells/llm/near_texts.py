@@ -223,6 +223,7 @@ def components(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     Words are lower-cased (A-Z only) and split at white space; a text of fewer
     than five words is one shingle, one without words is linked with nothing.
+    Every row gives one row, by its own text, also where rows or keys repeat.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     every, seen = summarise(texts)
@@ -261,9 +262,9 @@ def components(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
 
     named = (members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node")))
     least = named.groupBy("component").agg(F.min("id").alias("component_id"))
-    placed = named.join(least, "component").select("id", "component_id")
-    return (every.join(placed, "id", "left")
-            .select(F.col("id").alias(key), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+    return (named.join(least, "component").select("id", "n_shingles", "component_id")
+            .union(every.filter("node is null").select("id", "n_shingles", F.col("id").alias("component_id")))
+            .withColumnRenamed("id", key))
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

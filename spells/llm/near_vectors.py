@@ -124,11 +124,15 @@ def link(embeddings: DataFrame, key: str = "vec_id", vector: str = "embedding",
     """One row per vector: ``key``, n_links, component_id and kept.
 
     Exact copies are linked through the one with the smallest id and counted,
-    not paired.  Unusable vectors are alone in their component.
+    not paired.  Unusable vectors are alone in their component.  Every row gives
+    one row; rows that repeat an id are one vector, that with the smallest
+    fingerprint.
     """
     vectors = usable(embeddings, key, vector)
-    groups = staged(vectors.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "near-vectors")
-    coded, codes, most = with_codes(vectors.join(groups.select("id", "copies"), "id"), cosine)
+    members = vectors.groupBy("id").agg(F.min("same").alias("same"))
+    groups = staged(members.groupBy("same").agg(F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), "near-vectors")
+    first = vectors.join(groups, ["id", "same"]).dropDuplicates(["id"])
+    coded, codes, most = with_codes(first, cosine)
     chosen = staged(coded.drop("same"), "near-vectors")
     side = chosen.select("id", "v", "norm", "copies")
     dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
@@ -143,7 +147,7 @@ def link(embeddings: DataFrame, key: str = "vec_id", vector: str = "embedding",
              .join(connected_components(links).withColumnRenamed("node", "id"), "id", "left")
              .select("same", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                      F.coalesce("component", "id").alias("component_id")))
-    members = vectors.select("id", "same").join(found, "same").drop("same")
+    members = members.join(found, "same").drop("same")
     out = embeddings.select(F.col(key)).join(members.withColumnRenamed("id", key), key, "left")
     component = F.coalesce("component_id", F.col(key).cast("long"))
     return out.select(key, F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"),

@@ -121,6 +121,8 @@ def nearest(embeddings: DataFrame, is_query, key: str = "vec_id", vector: str =
     exact copies only the ``k + 1`` with the smallest keys are searched, since
     no others can be among the nearest, and queries that are copies are
     searched once.  Fewer candidates give fewer rows; unusable vectors give none.
+    A row that occurs twice takes part once; an id with several different
+    vectors takes part with each.
     """
     spark = embeddings.sparkSession
     rows = usable(embeddings, key, vector)
@@ -135,7 +137,9 @@ def nearest(embeddings: DataFrame, is_query, key: str = "vec_id", vector: str =
         return pd.Series(list(np.stack(v) @ directions / norm.to_numpy()[:, None]))
 
     of_copies = Window.partitionBy("same").orderBy("id")
-    indexed = rows.withColumn("nth", F.row_number().over(of_copies)).filter(F.col("nth") <= k + 1)
+    repeated = F.coalesce(F.lag("id").over(of_copies) == F.col("id"), F.lit(False))
+    indexed = (rows.withColumns({"nth": F.dense_rank().over(of_copies), "repeated": repeated})
+               .filter((F.col("nth") <= k + 1) & ~F.col("repeated")).drop("repeated"))
     indexed = staged(indexed.withColumn("p", project("v", "norm")), "neighbours")
     count = indexed.count()
     share = min(1.0, SAMPLE_ROWS / count)
@@ -154,7 +158,7 @@ def nearest(embeddings: DataFrame, is_query, key: str = "vec_id", vector: str =
                           for x, own, r in zip(p, cell, reach)])
 
     data = indexed.withColumn("cell", own_cell("p"))
-    asked = rows.filter(is_query).select("id", "same")
+    asked = rows.filter(is_query).select("id", "same").distinct()
     # the first of each group of copies stands for all queries of the group
     queries = staged(data.filter("nth = 1").join(asked.select("same").distinct(), "same")
                      .select(F.col("id").alias("key"), "same", "v", "norm", "p", "cell"), "neighbours")

@@ -83,3 +83,11 @@ def test_few_and_no_vectors(vectors):
     assert neighbours.nearest(vectors.filter("vec_id in (0, 50)"), F.col("id") == 0).select("vec_id").collect()[0][0] == 50
     assert neighbours.nearest(vectors.limit(0), F.col("id") == 0).count() == 0
     assert near_vectors.link(vectors.limit(0)).count() == 0
+
+
+def test_repeated_rows_are_one_vector(vectors):
+    twice = vectors.union(vectors)
+    once = sorted(tuple(r) for r in near_vectors.link(vectors).collect())
+    assert sorted(tuple(r) for r in near_vectors.link(twice).collect()) == sorted(once * 2)
+    found = lambda table: sorted(tuple(r) for r in neighbours.nearest(table, F.col("id") % 50 == 0).collect())
+    assert found(twice) == found(vectors)
