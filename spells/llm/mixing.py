@@ -18,7 +18,7 @@ DIMENSIONS = ("source", "lang", "topic")
 KEPT_SHARE = 0.5
 #: Exponent on a value's own share when no target is given: below 1 it lifts small sources over large ones.
 TEMPERATURE = 0.7
-ROUNDS = 12
+#: Share of all kept tokens by which a value may miss its target; fitting also ends when a round gains less than a tenth of it.
 TOLERANCE = 0.005
 NO_VALUE = "(none)"
 
@@ -69,7 +69,7 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], kept_share: float = KE
         now = now.join(targets[d].select(F.col("value").alias(f"_cell_{d}"), F.col("share").alias(f"_share_{d}")),
                        f"_cell_{d}", "left").fillna(0.0, [f"_share_{d}"])
     furthest = float("inf")
-    for _ in range(ROUNDS):
+    while True:
         for d in DIMENSIONS:
             sums = now.groupBy(f"_cell_{d}").agg(F.sum("_kept").alias("_sum"))
             factor = F.when(F.col("_sum") > 0, F.col(f"_share_{d}") * budget / F.col("_sum")).otherwise(0.0)
