@@ -34,12 +34,12 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def without_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once; a character cut in two goes as a whole."""
+    """Documents without the passages of 50 words or more that occur more than once."""
     @F.pandas_udf("string")
     def readable(kept: pd.Series) -> pd.Series:
         return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
 
-    left = passages.without_repeats(docs, "row_id").select("row_id", readable("kept").alias("text"), "n_removed")
+    left = passages.without_repeats(docs, "row_id", in_words=True).select("row_id", readable("kept").alias("text"), "n_removed")
     changed = left.filter("n_removed > 0").withColumnRenamed("text", "_rest").drop("n_removed")
     text = F.coalesce("_rest", "text")
     return (docs.join(changed, "row_id", "left")

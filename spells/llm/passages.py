@@ -7,6 +7,9 @@ are repeated; when the part that they have in common occurs nowhere else, none
 is.  Only groups with both kinds are cut into smaller ones and judged again,
 down to single windows.  The work is a few rows per anchor instead of one per
 byte, and the result is exact for every byte.
+
+Passages can also be counted in words: every word is then replaced by a hash of
+``WORD_BYTES`` bytes, so that ``PASSAGE`` bytes are always the same number of words.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spells.llm.shingles import _ODD, BLOCK, _powers, mixed
+from spells.llm.shingles import _ODD, BLOCK, _byte_tables, _powers, mixed
 from spells.llm.staging import discard, staged
 from spells.session import read_table
 
@@ -29,6 +32,10 @@ GRAM = 64
 #: Windows judged together at one anchor, from all of them down to one.
 WIDTHS = (PASSAGE - GRAM + 1, 49, 7, 1)
 _PLACE_BITS = 28
+#: What stands for a word when passages are counted in words: 50 of them fill a passage.
+WORD_BYTES = 8
+#: First UTF-8 byte from which characters (kana, Chinese and beyond) count as a word each, since no spaces part them.
+UNSPACED = 0xE3
 
 CELLS = "id long, at long, x int, low long, high long, c long, u long"
 
@@ -106,6 +113,31 @@ def _binaries(column: pa.Array) -> list[bytes]:
     return [t or b"" for t in column.to_pylist()]
 
 
+def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first word of each text and the end of all, where each word starts in the texts set apart by a space, and its hash."""
+    gap, _ = _byte_tables()
+    codes = np.frombuffer(b" ".join(texts).lower() + b" ", dtype=np.uint8)  # A-Z as a-z
+    inside, opens = ~gap[codes], codes >= UNSPACED
+    start = np.flatnonzero(inside & (opens | np.r_[True, ~inside[:-1]]))
+    end = np.flatnonzero(inside[:-1] & (opens | ~inside)[1:]) + 1
+    base = np.cumsum([0] + [len(t) + 1 for t in texts])
+    return np.searchsorted(start, base), start, Substrings(codes)(start, end)
+
+
+def as_word_hashes(documents: DataFrame) -> DataFrame:
+    """(id, text) rows with a hash of ``WORD_BYTES`` bytes in place of each word."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(0, len(batch), 500):
+                part = batch.slice(row, 500)
+                texts, hashed = _binaries(part.column(1)), []
+                for low, high in _blocks(texts):
+                    first, _, words = words_of(texts[low:high])
+                    hashed += [words[a:b].tobytes() for a, b in zip(first, first[1:])]
+                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashed, pa.binary())], names=["id", "text"])
+    return documents.mapInArrow(read, "id long, text binary")
+
+
 def first_cells(documents: DataFrame) -> DataFrame:
     """One row per anchor of every (id, text) row, judged as a whole."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,15 +234,18 @@ def covered(ranges: list[dict] | None) -> list[tuple[int, int]]:
     return merged
 
 
-def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text", in_words: bool = False) -> DataFrame:
     """``key``, the ``kept`` bytes, n_bytes, n_removed and n_spans of every document.
 
     Removed is each byte inside a string of ``PASSAGE`` bytes that also starts
-    anywhere else, in this document or another; so no copy of it stays.  A null
-    text is empty.  ``key`` has to identify the documents.
+    anywhere else, in this document or another; so no copy of it stays.  With
+    ``in_words`` it is each word inside a run of ``PASSAGE // WORD_BYTES`` words
+    that also starts anywhere else, however it is spaced or capitalised, with
+    the white space up to the next word.  A null text is empty.  ``key`` has to
+    identify the documents.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    found = repeated_ranges(texts)
+    found = repeated_ranges(as_word_hashes(texts) if in_words else texts)
     ranges = staged(found.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("ranges")), "passages")
     discard(found)
 
@@ -219,6 +254,9 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
             rows = []
             for i, whole, found in zip(batch.column(0).to_pylist(), _binaries(batch.column(1)), batch.column(2).to_pylist()):
                 spans = covered(found)
+                if in_words and spans:
+                    starts = [*words_of([whole])[1].tolist(), len(whole)]
+                    spans = [(starts[low // WORD_BYTES], starts[-(-high // WORD_BYTES)]) for low, high in spans]
                 edges = [0, *(e for span in spans for e in span), len(whole)]
                 kept = b"".join(whole[a:b] for a, b in zip(edges[::2], edges[1::2]))
                 rows.append((i, kept, len(whole), len(whole) - len(kept), len(spans)))

@@ -100,6 +100,35 @@ def test_passages_equal_every_window(documents):
     assert got == expected
 
 
+def test_passages_in_words_equal_every_window(spark, documents):
+    """Also a passage of 51 short words, differently spaced, and one of 49 that stays."""
+    rng = random.Random(12)
+    short = [" ".join(rng.choices("abcdefghijklmnop", k=n)) for n in (51, 49)]
+    more = [(9000 + i, f"{words(rng, 9)} {t} {words(rng, 9)}") for i, t in enumerate(short + [short[0].replace(" ", " \n"), short[1]])]
+    table = documents.select("doc_id", "text").union(spark.createDataFrame(more, "doc_id long, text string"))
+    rows = {r.doc_id: [(m.start(), m[0].lower()) for m in re.finditer(rb"[^\x20\x09-\x0D]+", (r.text or "").encode())] for r in table.collect()}
+    texts = {r.doc_id: (r.text or "").encode() for r in table.collect()}
+    seen = Counter(tuple(w for _, w in ws[i:i + 50]) for ws in rows.values() for i in range(len(ws) - 49))
+    expected = {}
+    for key, ws in rows.items():
+        gone = np.zeros(len(texts[key]), dtype=bool)
+        for i in range(len(ws) - 49):
+            if seen[tuple(w for _, w in ws[i:i + 50])] > 1:
+                gone[ws[i][0]:ws[i + 50][0] if i + 50 < len(ws) else None] = True
+        expected[key] = np.frombuffer(texts[key], np.uint8)[~gone].tobytes()
+    got = {i: bytes(r.kept) for i, r in by_key(passages.without_repeats(table, in_words=True)).items()}
+    assert got == expected and [len(texts[i]) > len(got[i]) for i in range(9000, 9004)] == [True, False, True, False]
+
+
+def test_repeated_rows_and_keys_give_a_row_each(spark):
+    """Made-up rows: one twice, and one id with two texts."""
+    rng = random.Random(13)
+    a, b, c = (words(rng, 30) for _ in range(3))
+    table = spark.createDataFrame([(4, a), (4, a), (7, b), (7, c), (2, c), (9, None), (9, None)], "doc_id long, text string")
+    got = sorted((r.doc_id, r.component_id) for r in near_texts.components(table).collect())
+    assert got == [(2, 2), (4, 4), (4, 4), (7, 2), (7, 7), (9, 9), (9, 9)]
+
+
 def test_packing_is_gapless_and_meets_its_bound(documents):
     vocabulary = packing.default_vocabulary()
     rows = packing.pack(packing.token_pieces(documents, vocabulary)).toPandas()
@@ -163,6 +192,9 @@ def test_insults_in_spaced_out_sentences(spark):
              " ".join(long.format("green").replace(" ", "")): 0}
     told = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(tries)), "doc_id long, text string"), model).collect()
     assert {r.text: int(r.toxicity >= 0.5) for r in told} == tries
+    disguised = ["st" + "u" * 50 + "pid", ".".join("youareastupidman"), "s  t  u  p  i  d", "s\tt\tu\tp\ti\td", "we_see_green_trees", "g" * 60]
+    told = toxicity.score_toxicity(spark.createDataFrame(list(enumerate(disguised)), "doc_id long, text string"), model)
+    assert [r.toxicity >= 0.5 for r in told.orderBy("doc_id").collect()] == [True] * 4 + [False] * 2
     restorer = toxicity.Restorer(model.trigrams, model.vocabulary)
     assert restorer.text("you are a s t u p i d man") == "you are a stupid man"
 
