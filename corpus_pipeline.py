@@ -11,7 +11,6 @@ repeats the steps before.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,11 +34,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def without_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages of 50 words or more that occur more than once."""
-    @F.pandas_udf("string")
-    def readable(kept: pd.Series) -> pd.Series:
-        return kept.map(lambda b: bytes(b).decode("utf-8", "ignore"))
-
-    left = passages.without_repeats(docs, "row_id", in_words=True).select("row_id", readable("kept").alias("text"), "n_removed")
+    # words go as a whole, so what is left is valid text
+    left = passages.without_repeats(docs, "row_id", in_words=True).select("row_id", F.col("kept").cast("string").alias("text"), "n_removed")
     changed = left.filter("n_removed > 0").withColumnRenamed("text", "_rest").drop("n_removed")
     text = F.coalesce("_rest", "text")
     return (docs.join(changed, "row_id", "left")

@@ -124,33 +124,33 @@ def words_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.searchsorted(start, base), start, Substrings(codes)(start, end)
 
 
-def as_word_hashes(documents: DataFrame) -> DataFrame:
-    """(id, text) rows with a hash of ``WORD_BYTES`` bytes in place of each word."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(0, len(batch), 500):
-                part = batch.slice(row, 500)
-                texts, hashed = _binaries(part.column(1)), []
-                for low, high in _blocks(texts):
-                    first, _, words = words_of(texts[low:high])
-                    hashed += [words[a:b].tobytes() for a, b in zip(first, first[1:])]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(hashed, pa.binary())], names=["id", "text"])
-    return documents.mapInArrow(read, "id long, text binary")
-
-
-def first_cells(documents: DataFrame) -> DataFrame:
+def judged_bytes(column: pa.Array, in_words: bool) -> list[bytes]:
+    """The bytes in which passages are looked for: the texts themselves, or ``WORD_BYTES`` bytes of hash for each word."""
+    texts = _binaries(column)
+    if not in_words:
+        return texts
+    hashed = []
+    for low, high in _blocks(texts):
+        first, _, words = words_of(texts[low:high])
+        hashed += [words[a:b].tobytes() for a, b in zip(first, first[1:])]
+    return hashed
+
+
+def first_cells(documents: DataFrame, in_words: bool) -> DataFrame:
     """One row per anchor of every (id, text) row, judged as a whole."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, texts = batch.column(0).to_numpy(), _binaries(batch.column(1))
-            for start, end in _blocks(texts):
-                of, at, low, high, c, u = anchors(texts[start:end])
-                yield pa.RecordBatch.from_pydict({"id": ids[start:end][of], "at": at, "x": np.zeros(len(at), np.int32),
-                                                  "low": low, "high": high, "c": c, "u": u})
+            for row in range(0, len(batch), 1000):
+                part = batch.slice(row, 1000)
+                ids, texts = part.column(0).to_numpy(), judged_bytes(part.column(1), in_words)
+                for start, end in _blocks(texts):
+                    of, at, low, high, c, u = anchors(texts[start:end])
+                    yield pa.RecordBatch.from_pydict({"id": ids[start:end][of], "at": at, "x": np.zeros(len(at), np.int32),
+                                                      "low": low, "high": high, "c": c, "u": u})
     return documents.mapInArrow(read, CELLS)
 
 
-def surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
+def surroundings(documents: DataFrame, places: DataFrame, in_words: bool) -> DataFrame:
     """(id, at, before, size, around): the bytes of all windows at each place, and how many of them precede it."""
     wanted = places.select("id", "at").distinct().groupBy("id").agg(F.collect_list("at").alias("places"))
 
@@ -159,7 +159,7 @@ def surroundings(documents: DataFrame, places: DataFrame) -> DataFrame:
             for row in range(0, len(batch), 200):
                 part = batch.slice(row, 200)
                 out = [(i, at, min(at, PASSAGE - GRAM), len(text), text[max(at - PASSAGE + GRAM, 0):at + PASSAGE])
-                       for i, text, ats in zip(part.column(0).to_pylist(), _binaries(part.column(1)), part.column(2).to_pylist())
+                       for i, text, ats in zip(part.column(0).to_pylist(), judged_bytes(part.column(1), in_words), part.column(2).to_pylist())
                        for at in ats]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary()))],
@@ -195,9 +195,12 @@ def smaller_cells(around: DataFrame, parents: DataFrame, width: int, parent_widt
     return around.join(lists, ["id", "at"]).mapInArrow(divide, CELLS + ", settled boolean")
 
 
-def repeated_ranges(documents: DataFrame) -> DataFrame:
-    """(id, low, high): byte ranges of (id, text) rows that repeated passages cover; ranges may overlap."""
-    level = staged(first_cells(documents).withColumn("settled", F.lit(False)), "passages")
+def repeated_ranges(documents: DataFrame, in_words: bool = False) -> DataFrame:
+    """(id, low, high): byte ranges of (id, text) rows that repeated passages cover; ranges may overlap.
+
+    With ``in_words`` the ranges are those of the hashes that stand for the words.
+    """
+    level = staged(first_cells(documents, in_words).withColumn("settled", F.lit(False)), "passages")
     found, around = [], None
     for n, width in enumerate(WIDTHS):
         groups = staged(level.groupBy("c", "u").agg(F.count(F.lit(1)).alias("n"),
@@ -213,7 +216,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
             "one.id", "one.at", "one.x", (F.col("one.settled") | (F.col("n") > 1)).alias("settled")), "passages")
         discard(groups, level)
         if around is None:
-            around = staged(surroundings(documents, parents), "passages")
+            around = staged(surroundings(documents, parents, in_words), "passages")
         level = staged(smaller_cells(around, parents, WIDTHS[n + 1], width), "passages")
         discard(parents)
     if around is not None:
@@ -245,7 +248,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     identify the documents.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
-    found = repeated_ranges(as_word_hashes(texts) if in_words else texts)
+    found = repeated_ranges(texts, in_words)
     ranges = staged(found.groupBy("id").agg(F.collect_set(F.struct("low", "high")).alias("ranges")), "passages")
     discard(found)
 
