@@ -84,6 +84,8 @@ def anchors(texts: list[bytes]) -> tuple[np.ndarray, ...]:
     base = np.cumsum(sizes) - sizes
     if len(codes) < PASSAGE:
         return tuple(np.zeros(0, dtype=np.int64) for _ in range(6))
+    if len(codes) >> _PLACE_BITS:
+        raise ValueError(f"a text of {max(sizes)} bytes is too long to look for passages in; split it first")
     hashes = Substrings(codes)
     start = np.arange(len(codes) - GRAM + 1)
     grams = hashes(start, start + GRAM)
@@ -245,7 +247,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     ``in_words`` it is each word inside a run of ``PASSAGE // WORD_BYTES`` words
     that also starts anywhere else, however it is spaced or capitalised, with
     the white space up to the next word.  A null text is empty.  ``key`` has to
-    identify the documents.
+    identify the documents.  A text of 256 MiB or more is an error.
     """
     texts = documents.select(F.col(key).cast("long").alias("id"), F.col(text).cast("binary").alias("text"))
     found = repeated_ranges(texts, in_words)

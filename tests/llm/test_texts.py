@@ -120,6 +120,12 @@ def test_passages_in_words_equal_every_window(spark, documents):
     assert got == expected and [len(texts[i]) > len(got[i]) for i in range(9000, 9004)] == [True, False, True, False]
 
 
+def test_texts_beyond_the_place_bits_are_an_error(monkeypatch):
+    monkeypatch.setattr(passages, "_PLACE_BITS", 10)
+    with pytest.raises(ValueError, match="2000 bytes"):
+        passages.anchors([b"a" * 2000])
+
+
 def test_repeated_rows_and_keys_give_a_row_each(spark):
     """Made-up rows: one twice, and one id with two texts."""
     rng = random.Random(13)
