@@ -63,6 +63,36 @@ def test_links_of_vectors_with_a_common_direction(spark):
     assert sum(got[i] >= 1 for i in range(400)) >= 398
 
 
+def test_work_per_vector_grows_slower_than_the_table():
+    unit = np.random.default_rng(3).normal(size=(2000, 64))
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+
+    def work(count):
+        width, tables = near_vectors.search_plan(unit, count, 0.9)
+        return tables * count / 2 ** width
+
+    assert work(10_000_000) < 20 * work(100_000)
+
+
+def test_links_of_vectors_that_are_nearly_parallel(spark):
+    """A mean of squared length 0.9: most pairs are near the threshold, on either side."""
+    rows = np.random.default_rng(6).normal(0, 1 / 24, size=(300, 64))
+    rows[:, 0] = 1
+    table = spark.createDataFrame([(i, [float(x) for x in r], 1, "x") for i, r in enumerate(rows)], SCHEMA)
+    unit = rows.astype(np.float32).astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    assert 0 < expected.sum() < 300 * 299
+    assert {r.vec_id: r.n_links for r in near_vectors.link(table).collect()} == dict(enumerate(expected.tolist()))
+
+
+def test_large_buckets_are_compared_in_parts(vectors, monkeypatch):
+    whole = sorted(tuple(r) for r in near_vectors.link(vectors).collect())
+    monkeypatch.setattr(near_vectors, "PART_ROWS", 7)
+    monkeypatch.setattr(near_vectors, "BLOCK", 10)
+    assert sorted(tuple(r) for r in near_vectors.link(vectors).collect()) == whole
+
+
 def test_neighbours_equal_all_pairs(vectors, monkeypatch):
     monkeypatch.setattr(neighbours, "ROWS_PER_CELL", 50)
     monkeypatch.setattr(neighbours, "LEAF", 8)
