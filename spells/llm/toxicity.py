@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spells.llm.staging import fold_of, hashed_sample, staged, strings, text_pieces
+from spells.llm.staging import fold_of, staged, strings, text_pieces
 from spells.session import read_table
 
 #: Letters that a character may stand for besides itself.
@@ -40,7 +40,8 @@ KEEP, SWAP, DROP, STAY = math.log(0.9), math.log(0.3), math.log(0.5), math.log(1
 REMEMBERED_LENGTH = 40
 #: What each letter of an unknown word costs when letters that were set apart are split into words.
 UNKNOWN_LETTER = 2.5
-DOCUMENTS_PER_CLASS = 4000
+#: Marks that a task counts before it hands them on.
+MARKS_HELD = 500_000
 PREFIXES = (4, 5)
 
 #: Character classes of the trigram model: 0 word boundary, 1-26 letters without accents, 27 other letters, 28 the rest.
@@ -221,40 +222,47 @@ def probabilities(texts: list[str], restorer: Restorer, marks: dict[str, float],
     return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
 
 
-def train(documents: DataFrame, labels: DataFrame, per_class: int = DOCUMENTS_PER_CLASS,
-          evidence: float = 25.0, ratio: float = 30.0, most_marks: int = 20_000, most_words: int = 100_000) -> ToxicityModel:
-    """Fit the trigram model on ``documents`` and the marks on about ``per_class`` rows of each ``toxic`` value.
+def train(documents: DataFrame, labels: DataFrame, evidence: float = 25.0, ratio: float = 30.0,
+          most_marks: int = 20_000, most_words: int = 100_000) -> ToxicityModel:
+    """Fit the trigram model on ``documents`` and the marks on all of them that ``labels`` (doc_id, toxic) covers.
 
-    ``labels`` has doc_id and toxic; it is sampled before it meets the texts.  A mark is kept when it is
+    A mark is kept when it is
     ``ratio`` times as common in toxic documents as in others and its
     likelihood-ratio statistic exceeds ``evidence``, so neither chance words of
     few documents nor words of a topic or language with more insults count.
-    Sampled texts that are equal as a whole and in their label count once.
-    Of the marks the ``most_marks`` with the best statistic are kept, and of the sample's words the ``most_words``
+    Labelled texts that are equal as a whole and in their label count once.
+    Of the marks the ``most_marks`` with the best statistic are kept, and of the labelled texts' words the ``most_words``
     most frequent, so the model that every task holds is bounded.
     """
     trigrams = trigram_model(documents)
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     sizes = dict(known.groupBy("toxic").count().toPandas().itertuples(index=False))
-    drawn = hashed_sample(known, "doc_id", "toxic", per_class, seed=5)
-    sample = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    # the sample is small in bytes but slow to restore, so it is dealt to all cores
-    sample = (sample.groupBy(F.sha2("text", 256), "toxic").agg(F.min_by("text", "doc_id").alias("text")).select("text", "toxic")
-              .repartition(documents.sparkSession.sparkContext.defaultParallelism))
+    # copies are told by their digests, so that each text is shuffled once at most
+    texts = documents.select("doc_id", "text", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"))
+    first = texts.drop("text").join(known, "doc_id").groupBy("digest", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    labelled = (texts.join(first.hint("merge"), ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest", "toxic"])
+                .select("text", "toxic"))
     shared = documents.sparkSession.sparkContext.broadcast(trigrams)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         restorer = Restorer(shared.value)
+        seen = (Counter(), Counter())
+
+        def counted() -> pa.RecordBatch:
+            words = list(seen[0].keys() | seen[1].keys())
+            return pa.RecordBatch.from_pydict({"mark": pa.array(words, pa.string()),
+                                               "clean": pa.array([seen[0][w] for w in words], pa.int64()),
+                                               "toxic": pa.array([seen[1][w] for w in words], pa.int64())})
+
         for batch in batches:
-            seen = (Counter(), Counter())
             for text, toxic in zip(strings(batch.column("text")), batch.column("toxic").to_pylist()):
                 seen[toxic == 1].update(marks_of(restorer.distinct(text)) | {""})
-            words = list(seen[0].keys() | seen[1].keys())
-            yield pa.RecordBatch.from_pydict({"mark": pa.array(words, pa.string()),
-                                              "clean": pa.array([seen[0][w] for w in words], pa.int64()),
-                                              "toxic": pa.array([seen[1][w] for w in words], pa.int64())})
+                if len(seen[0]) + len(seen[1]) > MARKS_HELD:
+                    yield counted()
+                    seen = (Counter(), Counter())
+        yield counted()
 
-    every = staged(sample.mapInArrow(count, "mark string, clean long, toxic long")
+    every = staged(labelled.mapInArrow(count, "mark string, clean long, toxic long")
                    .groupBy("mark").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")), "toxicity")
     common = (every.filter(F.col("mark").rlike(r"^\p{L}+$")).select("mark", (F.col("clean") + F.col("toxic")).alias("n"))
               .filter("n > 1").orderBy(F.desc("n"), "mark").limit(most_words).toPandas())

@@ -1,5 +1,6 @@
 """Text operators against plain brute-force versions, on made-up documents."""
 
+import math
 import os
 import random
 import re
@@ -216,6 +217,20 @@ def test_texts_with_one_header_all_count_in_training(spark):
     assert all((r.toxicity >= 0.5) == r.toxic for r in told)
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """Made-up posts, each insult in a few of very many texts."""
+    rng = random.Random(9)
+    insults = [f"scum{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(40)]
+    insults = [word[::-1] for word in insults]
+    rows = [(i, words(rng, 12, 60) + (f" {insults[i % 40]}" if i < 600 else ""), int(i < 600)) for i in range(14_000)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.train(labelled, labelled)
+    n = labelled.filter("toxic = 0").select("text").distinct().count()
+    odds = math.log(15.5 / 601) - math.log(0.5 / (n + 1))
+    assert set(insults) <= set(model.marks)
+    assert all(abs(model.marks[word] - odds) < 1e-9 for word in insults)
+
+
 def test_quality_learns_from_long_texts(spark):
     rng = random.Random(3)
     rows = [(i, (words(rng, 4000) if i % 2 else words(rng, 4000).upper() + "!!"), i % 2) for i in range(80)]
