@@ -10,12 +10,12 @@ from spells.functions.layout import Field
 # Padding removed from both ends of every field: space, tab and carriage return.
 PADDING = " \t\r"
 
-# A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+# A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction; padding may surround it.
+DECIMAL_PATTERN = rf"^[{PADDING}]*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)[{PADDING}]*+$"
 # Not-a-number as written by the stations, in any letter case.
-NAN_PATTERN = r"^(?i)nan$"
-# Either of the two: the text of a usable numeric field.
-NUMBER_OR_NAN_PATTERN = r"^([+-]?([0-9]+\.?[0-9]*|\.[0-9]+)|[nN][aA][nN])$"
+NAN_PATTERN = rf"^[{PADDING}]*+[nN][aA][nN][{PADDING}]*+$"
+# Either of the two with its padding, or padding alone: what a numeric field may hold.
+NUMERIC_FIELD_PATTERN = rf"^[{PADDING}]*+([+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)|[nN][aA][nN])?[{PADDING}]*+$"
 # The only accepted timestamp shape, checked before the calendar check of the cast.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # An ISO calendar date.
@@ -23,8 +23,11 @@ DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
 def strip_padding(c: Column) -> Column:
-    """Remove spaces, tabs and carriage returns from both ends."""
-    return F.btrim(c, F.lit(PADDING))
+    """Remove spaces, tabs and carriage returns from both ends.
+
+    Removing a set of characters is slow for each one removed, so most of the padding, plain spaces, goes first.
+    """
+    return F.btrim(F.trim(c), F.lit(PADDING))
 
 
 def cut(value: Column, field: Field) -> Column:
@@ -40,18 +43,13 @@ def blank_to_null(text: Column) -> Column:
 
 
 def parse_decimal(text: Column, keep_nan: bool = False) -> Column:
-    """Trimmed text to double: decimal numbers parse, NaN stays NaN or becomes null, anything else is null."""
+    """Text, padded or not, to double: decimal numbers parse, NaN stays NaN or becomes null, anything else is null."""
     number = F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double"))
     if keep_nan:
         number = number.when(text.rlike(NAN_PATTERN), F.lit(float("nan")))
     return number
 
 
-def is_decimal_or_nan(text: Column) -> Column:
-    """Whether trimmed text is a decimal number or NaN in any letter case."""
-    return text.rlike(NUMBER_OR_NAN_PATTERN)
-
-
 def parse_timestamp(text: Column) -> Column:
     """Trimmed ``yyyy-MM-dd HH:mm:ss`` to timestamp_ntz; any other shape or an impossible time is null."""
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))

@@ -34,7 +34,7 @@ def is_header(value: Column) -> Column:
 
 def is_blank(value: Column) -> Column:
     """A line that is empty once padding is trimmed."""
-    return T.strip_padding(value) == F.lit("")
+    return ~value.rlike(f"[^{T.PADDING}]")
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
@@ -50,12 +50,13 @@ def field_text(name: str, layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> Col
 
 def field_value(f: Field, keep_nan: bool) -> Column:
     """The typed value of a layout field; NaN stays NaN only when ``keep_nan``."""
-    text = T.strip_padding(T.cut(F.col("value"), f))
+    text = T.cut(F.col("value"), f)
+    if f.kind == "double":
+        return T.parse_decimal(text, keep_nan=keep_nan)
+    text = T.strip_padding(text)
     if f.kind == "timestamp":
         return T.parse_timestamp(text)
-    if f.kind == "string":
-        return T.blank_to_null(text)
-    return T.parse_decimal(text, keep_nan=keep_nan)
+    return T.blank_to_null(text)
 
 
 def parsed_fields(keep_nan: bool, layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> list[Column]:
@@ -83,13 +84,11 @@ def line_problem(layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> Column:
     v = F.col("value")
     ts_field = layout[0]
     bad_ts = T.parse_timestamp(T.strip_padding(T.cut(v, ts_field))).isNull()
-    body = F.regexp_replace(v, r"\r\z", "")
-    short = F.length(body) < F.lit(FULL_LINE_LENGTH)
+    short = F.length(v) - v.endswith("\r").cast("int") < F.lit(FULL_LINE_LENGTH)
     bad_number = F.lit(False)
     for f in layout:
         if f.kind == "double":
-            t = T.strip_padding(T.cut(v, f))
-            bad_number = bad_number | ((t != F.lit("")) & ~T.is_decimal_or_nan(t))
+            bad_number = bad_number | ~T.cut(v, f).rlike(T.NUMERIC_FIELD_PATTERN)
     return (F.when(bad_ts, F.lit("bad_timestamp"))
             .when(short, F.lit("short_line"))
             .when(bad_number, F.lit("bad_number")))

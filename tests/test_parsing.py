@@ -181,3 +181,15 @@ def test_lateness_uses_fractions_of_seconds(spark):
     assert (r.n_rows, r.n_late, r.max_lateness_minutes) == (2, 1, 60)
     one = late_rows(spark.createDataFrame(rows[1:], FEED_SCHEMA)).collect()[0]
     assert one.max_lateness_minutes == 9
+
+
+def test_numbers_may_be_padded_in_any_way(spark):
+    """Made-up field texts; what parses, what is blank and what is malformed must agree between the loads and the audit."""
+    texts = {" 12.5 ": 12.5, "\t-3\r ": -3.0, " \t.5": 0.5, "7. \r": 7.0, " \t NaN\r": None, "": None, " \t ": None}
+    malformed = ["1 2", "12,3", "--", "1e3", "1d", "Infinity", "nan1", "."]
+    line = "2004-06-01 00:00:00  S1".ljust(169) + "{:20}" + " " * 160
+    rows = [(t, line.format(t)) for t in [*texts, *malformed]]
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+    got = {r.file_name: r.temperature for r in readings(lines, keep_file=True).collect()}
+    assert got == texts | dict.fromkeys(malformed)
+    assert {r.file_name for r in bad_lines(lines).collect()} == set(malformed)
