@@ -16,6 +16,8 @@ DECIMAL_PATTERN = rf"^[{PADDING}]*+[+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)[{PADDING}]
 NAN_PATTERN = rf"^[{PADDING}]*+[nN][aA][nN][{PADDING}]*+$"
 # Either of the two with its padding, or padding alone: what a numeric field may hold.
 NUMERIC_FIELD_PATTERN = rf"^[{PADDING}]*+([+-]?([0-9]++\.?[0-9]*+|\.[0-9]++)|[nN][aA][nN])?[{PADDING}]*+$"
+# A character that is neither part of a plain decimal number nor padding.
+NOT_PLAIN_PATTERN = rf"[^0-9.+\-{PADDING}]"
 # The only accepted timestamp shape, checked before the calendar check of the cast.
 TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 # An ISO calendar date.
@@ -30,11 +32,11 @@ def strip_padding(c: Column) -> Column:
     return F.btrim(F.trim(c), F.lit(PADDING))
 
 
-def cut(value: Column, field: Field) -> Column:
-    """The padded text of ``field``; empty when the line ends before it."""
+def cut(value: Column, field: Field, start: int = 0) -> Column:
+    """The padded text of ``field`` in a line given from character ``start`` on; empty when the line ends before it."""
     if field.end is None:
-        return F.substr(value, F.lit(field.start + 1))
-    return F.substring(value, field.start + 1, field.end - field.start)
+        return F.substr(value, F.lit(field.start - start + 1))
+    return F.substring(value, field.start - start + 1, field.end - field.start)
 
 
 def blank_to_null(text: Column) -> Column:
@@ -50,6 +52,14 @@ def parse_decimal(text: Column, keep_nan: bool = False) -> Column:
     return number
 
 
+def parse_checked_decimal(text: Column, plain: Column) -> Column:
+    """Like ``parse_decimal`` with NaN kept, for text without outer spaces; where ``plain``, it has no characters but those of numbers.
+
+    Such text is a decimal number whenever it can be cast; an empty one is not tried, since failing is slow.
+    """
+    return F.when((text != "") & (plain | text.rlike(NUMERIC_FIELD_PATTERN)), text.try_cast("double"))
+
+
 def parse_timestamp(text: Column) -> Column:
     """Trimmed ``yyyy-MM-dd HH:mm:ss`` to timestamp_ntz; any other shape or an impossible time is null."""
     return F.when(text.rlike(TIMESTAMP_PATTERN), text.try_cast("timestamp_ntz"))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spells.functions.layout import OBSERVATION_LAYOUT
-from spells.sources.observations import data_lines, parsed_fields
+from spells.sources.observations import data_lines, typed_fields
 
 LINES = "lines"
 
@@ -46,7 +46,7 @@ def ingest(lines: DataFrame, table: str, checkpoint: str) -> None:
     ``table`` receives ``lines/`` partitioned by kind and month; ``checkpoint``
     holds the query's progress.  Run it again whenever new files have landed.
     """
-    parsed = data_lines(lines).select("file_name", "value", *parsed_fields(True))
+    parsed = typed_fields(data_lines(lines), ["file_name", "value"])
     bad = F.col("dtg").isNull()
     out = with_month(parsed).select(
         "file_name", *[f.name for f in OBSERVATION_LAYOUT],

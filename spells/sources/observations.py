@@ -48,9 +48,9 @@ def field_text(name: str, layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> Col
     return T.strip_padding(T.cut(F.col("value"), field_by_name(name, layout)))
 
 
-def field_value(f: Field, keep_nan: bool) -> Column:
-    """The typed value of a layout field; NaN stays NaN only when ``keep_nan``."""
-    text = T.cut(F.col("value"), f)
+def field_value(f: Field, keep_nan: bool, line: str = "value") -> Column:
+    """The typed value of a layout field of column ``line``; NaN stays NaN only when ``keep_nan``."""
+    text = T.cut(F.col(line), f)
     if f.kind == "double":
         return T.parse_decimal(text, keep_nan=keep_nan)
     text = T.strip_padding(text)
@@ -59,9 +59,28 @@ def field_value(f: Field, keep_nan: bool) -> Column:
     return T.blank_to_null(text)
 
 
-def parsed_fields(keep_nan: bool, layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> list[Column]:
-    """Typed columns for every field of a layout."""
-    return [field_value(f, keep_nan).alias(f.name) for f in layout]
+def typed_fields(lines: DataFrame, keep: list[str], layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> DataFrame:
+    """The columns ``keep`` and every field of a layout with its type; NaN stays NaN.
+
+    Finding a character means walking through the line, so the part with the
+    numbers is turned into one byte per character first.  Where it holds
+    nothing but digits, signs, points and padding, as in nearly every line, no
+    number needs a check of its own.
+    """
+    numbers = [f for f in layout if f.kind == "double"]
+    if not numbers:
+        return lines.select(*keep, *[field_value(f, True).alias(f.name) for f in layout])
+    start = min(f.start for f in numbers)
+    texts = [f for f in layout if f.kind != "double"]
+    split = lines.select(*keep, *[F.col("value").alias("_line")] * bool(texts), F.substr("value", F.lit(start + 1)).alias("_rest"))
+    judged = split.withColumn("_plain", ~F.col("_rest").rlike(T.NOT_PLAIN_PATTERN))
+    one_byte = F.when(F.col("_plain"), F.col("_rest")).otherwise(F.regexp_replace("_rest", r"[^\x00-\x7F]", "?"))
+    cut = (judged.withColumn("_rest", one_byte.cast("binary"))
+           .select(*keep, *["_line"] * bool(texts), "_plain",
+                   *[F.trim(T.cut(F.col("_rest"), f, start).cast("string")).alias(f"_{f.name}") for f in numbers]))
+    return cut.select(*keep, *[
+        (T.parse_checked_decimal(F.col(f"_{f.name}"), F.col("_plain")) if f.kind == "double"
+         else field_value(f, True, "_line")).alias(f.name) for f in layout])
 
 
 def parse_observations(lines: DataFrame, layout: tuple[Field, ...] = OBSERVATION_LAYOUT) -> DataFrame:
@@ -70,7 +89,7 @@ def parse_observations(lines: DataFrame, layout: tuple[Field, ...] = OBSERVATION
     Blank or absent numbers are null, malformed numbers are null and NaN stays
     NaN.  Lines with an invalid timestamp are left out; ``bad_lines`` lists them.
     """
-    parsed = data_lines(lines).select("file_name", *parsed_fields(True, layout))
+    parsed = typed_fields(data_lines(lines), ["file_name"], layout)
     return parsed.where(F.col(layout[0].name).isNotNull())
 
 

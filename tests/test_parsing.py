@@ -11,7 +11,7 @@ from spells.operators.waves import waves_from_readings
 from spells.rules import HEAT
 from spells.sources import listings as L
 from spells.sources.ingest import ingest, landing_lines, read_ingested, read_quarantine
-from spells.sources.observations import bad_lines, parse_observations, parse_readings, readings
+from spells.sources.observations import bad_lines, field_value, parse_observations, parse_readings, readings
 from spells.sources.report import read_report, write_report
 
 
@@ -193,3 +193,18 @@ def test_numbers_may_be_padded_in_any_way(spark):
     got = {r.file_name: r.temperature for r in readings(lines, keep_file=True).collect()}
     assert got == texts | dict.fromkeys(malformed)
     assert {r.file_name for r in bad_lines(lines).collect()} == set(malformed)
+
+
+def test_numbers_are_cut_once_and_parsed_like_single_fields(spark):
+    # made-up field texts, valid and not, also beside characters of several bytes
+    texts = ["12,3", "--", "NaN", "nan", "-NaN", "1e5", "1d", "Infinity", "5.", "-.5", ".", "+7", "\t8\r", "1 2", "é", "5-", "3f", "4", ""]
+    head = "2004-06-01 00:00:00  S1".ljust(89)
+    rows = [("f", head + "".join(texts[(i + j) % len(texts)].ljust(20) for j in range(14))) for i in range(len(texts))]
+    rows += [("f", head[:60] + "éß" + head[62:] + "1.5".rjust(20) * 13 + "7\r"), ("f", head + "1.5"), ("f", head[:50])]
+    lines = spark.createDataFrame(rows, "file_name string, value string")
+    parsed = parse_observations(lines)
+    alone = lines.select("file_name", *[field_value(f, True).alias(f.name) for f in OBSERVATION_LAYOUT])
+    assert sorted(map(str, parsed.collect())) == sorted(map(str, alone.collect()))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    numbers = sum(f.kind == "double" for f in OBSERVATION_LAYOUT)
+    assert plan.count("substring(") + plan.count("substr(") <= numbers + 8  # texts and the time are cut a few times
