@@ -86,6 +86,30 @@ def test_texts_around_the_threshold_equal_all_pairs(spark):
     assert got == expected and 1 < len({c for _, c in expected.values()}) < 60
 
 
+def test_near_copies_around_the_threshold_are_not_paired_up(spark, monkeypatch):
+    """Made-up copies of one text with one to nine words changed, most into words that a few other copies have too."""
+    rng = random.Random(21)
+    base = words(rng, 150, 5000).split()
+    texts = [" ".join(base)]
+    for i in range(240):
+        near = list(base)
+        for at in rng.sample(range(150), 1 + i % 9):
+            near[at] = f"new{rng.randrange(3)}"
+        texts.append(" ".join(near))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared = []
+    similar = near_texts.similar
+
+    def counted(documents, members, pairs):
+        compared.append(pairs.count())
+        return similar(documents, members, pairs)
+
+    monkeypatch.setattr(near_texts, "similar", counted)
+    got = {i: (r.n_shingles, r.component_id) for i, r in by_key(near_texts.components(table)).items()}
+    assert got == jaccard_components(table.collect())
+    assert sum(compared) < 10 * len(texts)
+
+
 def test_passages_equal_every_window(documents):
     rows = {r.doc_id: (r.text or "").encode() for r in documents.collect()}
     seen = Counter(t[i:i + 400] for t in rows.values() for i in range(len(t) - 399))
