@@ -6,10 +6,12 @@ many others takes a longer prefix and in return asks for more shared tokens
 before a pair is compared.  Tokens of a prefix that no other document lists bound
 what its document can share with any other, so most documents that merely have a
 passage in common, or differ a little too much, are told apart without being paired.
+Tokens that the same documents list, such as those of one passage, are handled as one.
 Sets are compared in two steps: first every document with the one that has fewest
 tokens of its own among those sharing a token, which is the closest to what a group
 of near copies has in common and settles the group without pairing it up; then the
-pairs that are still in different components.
+pairs that are still in different components, unless sketches of their whole sets
+already differ by more than the threshold allows.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spells.llm.components import connected_components
@@ -37,6 +39,8 @@ COMPARISON, RARE = 5.0, 0.05
 FEW = 8
 #: Tokens that one task sorts to find those that several documents list.
 TOKENS_PER_BUCKET = 4_000_000
+#: Bits of a set's sketch.
+SKETCH = 1024
 #: Words of the bit map that spares documents outside all pairs from being read again.
 MAP_WORDS = 1 << 18
 
@@ -54,37 +58,50 @@ def _node(tokens: np.ndarray) -> int:
     return int(_signed(np.bitwise_xor.reduce(mixed(tokens + np.uint64(len(tokens))), keepdims=True))[0])
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each of ``SKETCH`` classes of tokens, whether the set has an odd number of them, as 64-bit words."""
+    odd = np.bincount((tokens % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def may_be_similar(a: str, b: str) -> Column:
+    """Whether sketches leave room for the threshold: a token that only one of two sets has changes one bit at most."""
+    apart = sum(F.bit_count(F.col(f"{a}.bits")[i].bitwiseXOR(F.col(f"{b}.bits")[i])) for i in range(SKETCH // 64))
+    return (100 + PERCENT) * apart <= F.lit(100 - PERCENT).cast("long") * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def summarise(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """(id, node, n_shingles) per (id, text) row, and how often tokens fall on each counter, over all documents.
+    """(id, node, n_shingles, bits) per (id, text) row, and how often tokens fall on each counter, over all documents.
 
     ``node`` is a fingerprint of the whole set, so exact copies share it; it is
-    null for an empty set.
+    null for an empty set.  ``bits`` is the set's sketch.
     """
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(COUNTERS, dtype=np.int64)
-        names = ["id", "node", "n_shingles", "slice", "counts"]
+        names = ["id", "node", "n_shingles", "bits", "slice", "counts"]
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, bits = [], [], []
             for tokens in shingle_sets(_texts(batch.column(1))):
                 sizes.append(len(tokens))
                 nodes.append(_node(tokens) if len(tokens) else None)
+                bits.append(sketch(tokens))
                 np.add.at(seen, (tokens >> np.uint64(44)).astype(np.int64), 1)
             n = len(sizes)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()),
-                                              pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
+                                              pa.array(bits, pa.list_(pa.int64())), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
         parts = [p.astype("<u4").tobytes() for p in np.split(seen, SLICES)]
-        yield pa.RecordBatch.from_arrays([pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()), pa.nulls(SLICES, pa.int64()),
+        yield pa.RecordBatch.from_arrays([*(pa.nulls(SLICES, pa.int64()) for _ in range(3)), pa.nulls(SLICES, pa.list_(pa.int64())),
                                           pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=names)
 
     def add(rows: pd.DataFrame) -> pd.DataFrame:
         total = sum(np.frombuffer(c, dtype="<u4").astype(np.int64) for c in rows["counts"])
         return pd.DataFrame({"slice": rows["slice"][:1], "counts": [total.tobytes()]})
 
-    table = staged(documents.mapInArrow(read, "id long, node long, n_shingles long, slice int, counts binary"), "near-texts")
+    table = staged(documents.mapInArrow(read, "id long, node long, n_shingles long, bits array<long>, slice int, counts binary"), "near-texts")
     slices = (table.filter("slice is not null").groupBy("slice").applyInPandas(add, "slice int, counts binary")
               .toPandas().sort_values("slice"))
     seen = np.concatenate([np.frombuffer(c, dtype=np.int64) for c in slices["counts"]]) if len(slices) else np.zeros(COUNTERS, np.int64)
-    return table.filter("slice is null").select("id", "node", "n_shingles"), seen
+    return table.filter("slice is null").select("id", "node", "n_shingles", "bits"), seen
 
 
 def extra_documents(seen: np.ndarray) -> np.ndarray:
@@ -169,6 +186,9 @@ def shared_tokens(lists: DataFrame, buckets: int) -> DataFrame:
 def bounded(lists: DataFrame) -> DataFrame:
     """``lists`` with ``largest``, the size of the largest set that can be similar when met at the row's token.
 
+    Tokens of one ``group`` are listed by the same sets, so who meets at one meets
+    at all; they become one row per set, and ``tokens`` counts them.
+
     Sets that meet at a token both list all their tokens before it.  Those that
     nobody else lists are therefore missing in the other set.  At a ``frequent``
     token so are those that few sets list, unless the two also meet at one of
@@ -180,21 +200,23 @@ def bounded(lists: DataFrame) -> DataFrame:
     missing = F.col("place") - F.when(F.col("frequent"), F.count_if("frequent").over(before)).otherwise(F.count(F.lit(1)).over(before))
     most = F.floor((F.col("n") - F.col("missing")) * F.lit(100 + PERCENT).cast("long") / PERCENT)
     return (lists.withColumn("missing", missing)
-            .select("token", "node", "n", "needed", "frequent", F.count_if("frequent").over(node).alias("common"),
-                    F.max("missing").over(node).alias("own"), (most - F.col("n")).alias("largest")))
+            .select("group", "node", "n", "needed", "frequent", F.count_if("frequent").over(node).alias("common"),
+                    F.max("missing").over(node).alias("own"), (most - F.col("n")).alias("largest"))
+            .groupBy("group", "node", "n", "needed", "frequent", "common", "own")
+            .agg(F.min("largest").alias("largest"), F.count(F.lit(1)).alias("tokens")))
 
 
 def undecided(lists: DataFrame) -> DataFrame:
     """Rows of ``lists`` that can still meet a similar set of another component.
 
-    Those that are not in the component of the token's centre are marked ``outside``;
+    Those that are not in the component of the group's centre are marked ``outside``;
     a pair has at least one of them.
     """
-    sizes = lists.groupBy("token").agg(F.min("n").alias("least"), F.max("largest").alias("most"))
-    able = lists.join(sizes, "token").filter("least <= largest and n <= most").drop("least", "most")
-    apart = (able.groupBy("token").agg(F.min("component").alias("c1"), F.max("component").alias("c2"),
+    sizes = lists.groupBy("group").agg(F.min("n").alias("least"), F.max("largest").alias("most"))
+    able = lists.join(sizes, "group").filter("least <= largest and n <= most").drop("least", "most")
+    apart = (able.groupBy("group").agg(F.min("component").alias("c1"), F.max("component").alias("c2"),
                                        F.min(F.struct("own", "component")).alias("centre")).filter("c1 < c2"))
-    return (able.join(apart.select("token", "centre.component").withColumnRenamed("component", "main"), "token")
+    return (able.join(apart.select("group", "centre.component").withColumnRenamed("component", "main"), "group")
             .withColumn("outside", F.col("component") != F.col("main")).drop("own", "main"))
 
 
@@ -249,27 +271,30 @@ def components(documents: DataFrame, key: str = "doc_id", text: str = "text") ->
     common = shared_tokens(lists, max(1, int(seen.sum()) // TOKENS_PER_BUCKET))
     shared = staged(lists.join(common, "token").distinct(), "near-texts")
     discard(lists)
-    several = (shared.groupBy("token").agg(F.min("node").alias("n1"), F.max("node").alias("n2"), (F.count(F.lit(1)) > FEW).alias("frequent"))
-               .filter("n1 < n2").drop("n1", "n2"))
+    several = (shared.groupBy("token").agg(F.min("node").alias("n1"), F.max("node").alias("n2"), F.count(F.lit(1)).alias("sets"),
+                                           F.bit_xor(F.xxhash64("node")).alias("mix"))
+               .filter("n1 < n2").select("token", F.xxhash64("n1", "n2", "sets", "mix").alias("group"), (F.col("sets") > FEW).alias("frequent")))
     meeting = staged(bounded(shared.join(several, "token")), "near-texts")
     discard(shared)
-    centres = meeting.groupBy("token").agg(F.min(F.struct("own", "node")).alias("centre"))
-    stars = staged(meeting.join(centres, "token")
+    centres = meeting.groupBy("group").agg(F.min(F.struct("own", "node")).alias("centre"))
+    stars = staged(meeting.join(centres, "group")
                    .filter("node <> centre.node")
-                   .groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b"), "needed").agg(F.count(F.lit(1)).alias("shared"))
+                   .groupBy(F.col("node").alias("a"), F.col("centre.node").alias("b"), "needed").agg(F.sum("tokens").alias("shared"))
                    .filter("shared >= needed").select("a", "b").distinct(), "near-texts")
     links = similar(texts, members, stars)
     found = connected_components(links)
 
     placed = meeting.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    open_lists = staged(undecided(placed), "near-texts")
+    sketches = members.groupBy("node").agg(F.first("bits").alias("bits"))
+    open_lists = staged(undecided(placed).join(sketches, "node"), "near-texts")
     discard(meeting)
     a, b = open_lists.filter("outside").alias("a"), open_lists.alias("b")
-    rest = (a.join(b, (F.col("a.token") == F.col("b.token")) & (~F.col("b.outside") | (F.col("a.node") < F.col("b.node")))
+    rest = (a.join(b, (F.col("a.group") == F.col("b.group")) & (~F.col("b.outside") | (F.col("a.node") < F.col("b.node")))
                    & (F.col("a.component") != F.col("b.component"))
-                   & (F.col("a.n") <= F.col("b.largest")) & (F.col("b.n") <= F.col("a.largest")))
+                   & (F.col("a.n") <= F.col("b.largest")) & (F.col("b.n") <= F.col("a.largest")) & may_be_similar("a", "b"))
             .groupBy(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b"))
-            .agg(F.count_if("a.frequent").alias("frequent"), F.count_if(~F.col("a.frequent")).alias("rare"),
+            .agg(F.sum(F.when(F.col("a.frequent"), F.col("a.tokens")).otherwise(0)).alias("frequent"),
+                 F.sum(F.when(F.col("a.frequent"), 0).otherwise(F.col("a.tokens"))).alias("rare"),
                  F.first(F.least("a.common", "b.common")).alias("common"), F.first(F.least("a.needed", "b.needed")).alias("needed"))
             # sets that share a rare token may share frequent ones that were left out
             .filter("frequent >= needed or rare > 0 and rare + common >= needed").select("a", "b"))

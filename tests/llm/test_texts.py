@@ -110,6 +110,30 @@ def test_near_copies_around_the_threshold_are_not_paired_up(spark, monkeypatch):
     assert sum(compared) < 10 * len(texts)
 
 
+def test_copies_just_below_the_threshold_are_not_compared_whole(spark, monkeypatch):
+    """Made-up copies of one text that each have five of twenty changes, so most differ a little too much."""
+    rng = random.Random(5)
+    base = words(rng, 150, 5000).split()
+    texts = []
+    for _ in range(160):
+        near = list(base)
+        for at in rng.sample(range(5, 145, 7), 5):
+            near[at] = "changed"
+        texts.append(" ".join(near))
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    compared = []
+    similar = near_texts.similar
+
+    def counted(documents, members, pairs):
+        compared.append(pairs.count())
+        return similar(documents, members, pairs)
+
+    monkeypatch.setattr(near_texts, "similar", counted)
+    got = {i: (r.n_shingles, r.component_id) for i, r in by_key(near_texts.components(table)).items()}
+    assert got == jaccard_components(table.collect())
+    assert sum(compared[1:]) < 10 * len(texts)
+
+
 def test_passages_equal_every_window(documents):
     rows = {r.doc_id: (r.text or "").encode() for r in documents.collect()}
     seen = Counter(t[i:i + 400] for t in rows.values() for i in range(len(t) - 399))
